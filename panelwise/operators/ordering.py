@@ -8,6 +8,12 @@ turns the position inside a partition into a position inside the group.
 Only that offsets table (at most partitions + groups rows) is combined
 across partitions, so no task ever holds more than its own partition.
 
+The ranked rows are read twice (for the counts and for the positions), and
+the range bounds come from sampling, whose outcome depends on the order rows
+arrive in.  The ranked projection is therefore checkpointed to the shared
+checkpoint folder once, so both reads see the same partitions, also after an
+executor is lost.
+
 Positions count from 0 inside each group (or the whole table without groups).
 Ties in the sort key receive distinct, consecutive positions; quantiles only
 read the values at given positions, so how ties are ordered does not matter.
@@ -20,6 +26,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelwise.session import shared_dir
+
 # A partition id sits above bit 33 of monotonically_increasing_id().
 _ID_SHIFT = 33
 
@@ -56,6 +64,8 @@ def with_group_positions(
             - F.shiftleft(F.col("_pid").cast("long"), _ID_SHIFT),
         )
     )
+    shared_dir(df.sparkSession)
+    ranked = ranked.checkpoint(eager=True)
     per_part = ranked.groupBy("_pid", *by).agg(
         F.count(F.lit(1)).alias("_cnt"), F.min("_local").alias("_first")
     )
