@@ -4,9 +4,10 @@ A ``Study`` reads one landing area and derives every result table from it:
 the current indicator store, the panel, group splits, descriptions,
 diagnostics, trajectories, the aligned inequality sample and the tests.  Each
 property is a lazy DataFrame built once per ``Study``; with ``materialize``
-the store and the panel are checkpointed to the shared checkpoint folder on
-first use, which cuts their lineage and lets every later branch read them
-instead of recomputing the shuffles that built them.
+the panel and the results many branches share (the level groups, endpoint
+growth and the aligned sample) are checkpointed to the shared checkpoint
+folder on first use, which cuts their lineage and lets every later branch
+read them instead of recomputing the shuffles that built them.
 """
 
 from __future__ import annotations
@@ -76,7 +77,7 @@ class Study:
         """Current value of every (entity, indicator, period) cell."""
         if self._store is not None:
             return self._store
-        return self._keep(ind.current_values(self.raw.indicator_raw))
+        return ind.current_values(self.raw.indicator_raw)
 
     def quarantine(self) -> DataFrame:
         return ind.quarantine(self.raw.indicator_raw, self.raw.release_log)
