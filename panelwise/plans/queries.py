@@ -19,7 +19,7 @@ from panelwise.sources.releases import apply_releases
 
 
 def _study(spark: SparkSession, root: str) -> Study:
-    return Study(spark, root)
+    return Study(spark, root, workspace=workspace(spark, root))
 
 
 def _ws(spark: SparkSession, root: str) -> str:

@@ -42,6 +42,8 @@ from panelwise.session import shared_dir
 from panelwise.sources import indicators as ind
 from panelwise.sources.industry import clean_industry, key_check
 from panelwise.sources.raw import RawTables
+from panelwise.sources.schemas import PANEL
+from panelwise.sources.tables import files_fingerprint, read_table, table_complete, write_table
 
 ENTITY = "entity_code"
 
@@ -55,11 +57,13 @@ class Study:
         materialize: bool = True,
         store: DataFrame | None = None,
         panel: DataFrame | None = None,
+        workspace: str | None = None,
     ):
         self.spark = spark
         self.raw = RawTables(spark, raw_root)
         self.design = design or StudyDesign()
         self.materialize = materialize
+        self.workspace = workspace
         self._store = store
         self._panel = panel
 
@@ -98,9 +102,22 @@ class Study:
 
     @cached_property
     def panel(self) -> DataFrame:
+        """The panel; with a workspace, the saved copy for the current inputs.
+
+        The saved panel sits under a fingerprint of the input files, so
+        every job of a session, and later sessions, read it instead of
+        rebuilding it, and changed inputs lead to a fresh build.
+        """
         if self._panel is not None:
             return self._panel
-        return self._keep(self.panel_from(self.store))
+        if self.workspace is None:
+            return self._keep(self.panel_from(self.store))
+        names = ["indicator_raw", "industry_raw", "country_meta"]
+        fp = files_fingerprint(self.spark, [self.raw.path(n) for n in names])
+        path = f"{self.workspace.rstrip('/')}/saved_panel/{fp}-{self.design.first_period}-{self.design.last_period}"
+        if not table_complete(self.spark, path):
+            write_table(self.panel_from(self.store), path)
+        return read_table(self.spark, path, PANEL)
 
     def panel_as_of(self, release: int | None = None) -> DataFrame:
         release = self.design.as_of_release if release is None else release
@@ -317,7 +334,20 @@ class Study:
             self.panel, self.level_groups, d.growth_start, d.window_first_end, d.growth_end, "gdp_pc"
         )
         out = inf.welch_test(rows, "growth_pct", "grp", (d.high, d.low), by=["end_period"], alpha=d.alpha)
-        return out.select("end_period", "n_a", "n_b", "t", "df", "p_value", "reject")
+        # Every end year gets a row, also one without any growth value.
+        ends = self.spark.range(d.window_first_end, d.growth_end + 1).select(
+            F.col("id").cast("int").alias("end_period")
+        )
+        out = F.broadcast(ends).join(out, on="end_period", how="left")
+        return out.select(
+            "end_period",
+            F.coalesce("n_a", F.lit(0)).cast("long").alias("n_a"),
+            F.coalesce("n_b", F.lit(0)).cast("long").alias("n_b"),
+            "t",
+            "df",
+            "p_value",
+            "reject",
+        )
 
     # ------------------------------------------------------------------
     # Inequality sample and regression
@@ -350,8 +380,16 @@ class Study:
         rows = expand_scenarios(self.aligned, self._scenarios())
         counts = rows.groupBy("scenario").agg(F.count(F.lit(1)).cast("long").alias("n"))
         fit = inf.ols_summary(rows, "gini", "ind_pc_idx", by=["scenario"], alpha=self.design.alpha)
-        return counts.join(fit, on="scenario", how="inner").select(
-            "scenario", "n", "n_used", "slope", "r2", "p_value"
+        # Every scenario gets a row, also an empty one.
+        names = self.spark.createDataFrame([(n,) for n in self._scenarios()], "scenario string")
+        out = F.broadcast(names).join(counts, on="scenario", how="left").join(fit, on="scenario", how="left")
+        return out.select(
+            "scenario",
+            F.coalesce("n", F.lit(0)).cast("long").alias("n"),
+            F.coalesce("n_used", F.lit(0)).cast("long").alias("n_used"),
+            "slope",
+            "r2",
+            "p_value",
         )
 
     def ols_log_band(self) -> DataFrame:

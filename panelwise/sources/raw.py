@@ -16,12 +16,15 @@ class RawTables:
     spark: SparkSession
     root: str
 
+    def path(self, name: str) -> str:
+        return f"{self.root.rstrip('/')}/{name}.parquet"
+
     def read(self, name: str) -> DataFrame:
         schema = RAW_SCHEMAS.get(name)
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(f"{self.root.rstrip('/')}/{name}.parquet")
+        return reader.parquet(self.path(name))
 
     @property
     def indicator_raw(self) -> DataFrame:

@@ -54,3 +54,27 @@ def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
+
+
+def files_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the files under ``paths`` (names, sizes, modification times).
+
+    Derived tables are stored under this digest, so a changed input gets a
+    fresh derived table instead of a stale one.
+    """
+    import hashlib
+
+    h = hashlib.sha1()
+    for path in paths:
+        fs, p = _fs_path(spark, path)
+        if not fs.exists(p):
+            h.update(f"{path}|missing".encode())
+            continue
+        it = fs.listFiles(p, True)
+        entries = []
+        while it.hasNext():
+            st = it.next()
+            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+        for e in sorted(entries):
+            h.update(e.encode())
+    return h.hexdigest()[:20]
