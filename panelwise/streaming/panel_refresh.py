@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from panelwise.operators.panel import PANEL_COLUMNS, PANEL_KEY, build_panel
 from panelwise.sources import indicators as ind
 from panelwise.sources.tables import read_table, write_table
-from panelwise.streaming.upsert import _PREFIX, read_latest, run_store_stream, store_versions
+from panelwise.streaming.upsert import _PREFIX, run_store_stream, store_versions
 
 
 def refresh_panel_rows(
@@ -69,8 +69,7 @@ def run_panel_stream(
         )
 
     run_store_stream(spark, landing, store_root, checkpoint, files_per_batch, on_batch)
-    latest = read_latest_panel(spark, panel_root)
-    return latest
+    return read_latest_panel(spark, panel_root)
 
 
 def read_latest_panel(spark: SparkSession, panel_root: str) -> DataFrame:
