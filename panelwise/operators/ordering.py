@@ -31,6 +31,23 @@ from panelwise.session import shared_dir
 # A partition id sits above bit 33 of monotonically_increasing_id().
 _ID_SHIFT = 33
 
+# Largest group (in rows) that may be ranked or summarised inside one task.
+# Groups are counted first (one small job); up to this size Spark's exact
+# in-memory aggregates and windows are used, beyond it the distributed
+# selection below, so no task ever holds more than this many values.
+IN_MEMORY_GROUP_LIMIT = 1_000_000
+
+
+def largest_group(df: DataFrame, by: Sequence[str]) -> int:
+    """Row count of the largest group (0 when empty): one aggregation job."""
+    by = list(by)
+    if by:
+        counts = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_c")).agg(F.max("_c").alias("_m"))
+    else:
+        counts = df.agg(F.count(F.lit(1)).alias("_m"))
+    m = counts.collect()[0]["_m"]
+    return int(m or 0)
+
 
 def _partitions(df: DataFrame) -> int:
     conf = df.sparkSession.conf
@@ -44,14 +61,23 @@ def with_group_positions(
     position_col: str = "_pos",
     size_col: str | None = "_n",
     num_partitions: int | None = None,
+    in_memory_limit: int | None = IN_MEMORY_GROUP_LIMIT,
 ) -> DataFrame:
     """Add the 0-based position of each row inside its group, in ``order``.
 
     ``by`` lists grouping columns (empty for one global ranking), ``order``
     the sort expressions after the grouping columns.  Adds ``position_col``
-    and, when ``size_col`` is given, the group's row count.
+    and, when ``size_col`` is given, the group's row count.  Groups no larger
+    than ``in_memory_limit`` rows are ranked with a window; otherwise (or
+    with ``in_memory_limit=None``) by the distributed method.
     """
     by = list(by)
+    if in_memory_limit and largest_group(df, by) <= in_memory_limit:
+        group = Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))
+        out = df.withColumn(position_col, (F.row_number().over(group.orderBy(*order)) - 1).cast("long"))
+        if size_col:
+            out = out.withColumn(size_col, F.count(F.lit(1)).over(group).cast("long"))
+        return out
     n_parts = num_partitions or _partitions(df)
     keys = [F.col(c).asc() for c in by] + list(order)
     ranked = (
@@ -83,9 +109,15 @@ def with_group_positions(
     return out.drop("_pid", "_local", "_first", "_off")
 
 
-def with_positions(df: DataFrame, order: Sequence[Column], position_col: str = "position") -> DataFrame:
-    """Number all rows 1..N in ``order`` without a single-partition sort."""
-    out = with_group_positions(df, [], order, position_col="_p0", size_col=None)
+def with_positions(
+    df: DataFrame,
+    order: Sequence[Column],
+    position_col: str = "position",
+    in_memory_limit: int | None = IN_MEMORY_GROUP_LIMIT,
+) -> DataFrame:
+    """Number all rows 1..N in ``order``; beyond ``in_memory_limit`` rows
+    without a single-partition sort."""
+    out = with_group_positions(df, [], order, position_col="_p0", size_col=None, in_memory_limit=in_memory_limit)
     return out.withColumn(position_col, (F.col("_p0") + 1).cast("long")).drop("_p0")
 
 
@@ -94,6 +126,7 @@ def exact_quantiles(
     value: str,
     probs: dict[str, float],
     by: Sequence[str] = (),
+    in_memory_limit: int | None = IN_MEMORY_GROUP_LIMIT,
 ) -> DataFrame:
     """Exact quantiles of ``value`` per group, by linear interpolation.
 
@@ -102,7 +135,9 @@ def exact_quantiles(
     and lo = floor(h), positions counted from 0 (the "type 7" definition,
     which averages the middle pair for the median).  Returns one row per
     group with at least one value: the ``by`` columns, ``n`` and one column
-    per entry of ``probs``.
+    per entry of ``probs``.  Groups up to ``in_memory_limit`` values use
+    Spark's exact ``percentile`` (same definition); larger ones the
+    distributed selection.
     """
     by = list(by)
     for name, p in probs.items():
@@ -111,7 +146,14 @@ def exact_quantiles(
     vals = df.select(*by, F.col(value).cast("double").alias("_v")).where(
         F.col("_v").isNotNull() & ~F.isnan("_v")
     )
-    ranked = with_group_positions(vals, by, [F.col("_v").asc()], "_pos", "_n")
+    if in_memory_limit and largest_group(vals, by) <= in_memory_limit:
+        names = list(probs)
+        agg = vals.groupBy(*by).agg(
+            F.count(F.lit(1)).alias("n"),
+            F.percentile("_v", [float(probs[k]) for k in names]).alias("_q"),
+        )
+        return agg.select(*by, "n", *[F.col("_q")[i].alias(k) for i, k in enumerate(names)])
+    ranked = with_group_positions(vals, by, [F.col("_v").asc()], "_pos", "_n", in_memory_limit=None)
     wanted = []
     for p in probs.values():
         h = (F.col("_n") - 1).cast("double") * F.lit(float(p))

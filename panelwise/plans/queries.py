@@ -16,6 +16,7 @@ from panelwise.plans.study import Study
 from panelwise.session import workspace
 from panelwise.sources.raw import RawTables
 from panelwise.sources.releases import apply_releases
+from panelwise.sources.tables import files_fingerprint
 
 
 def _study(spark: SparkSession, root: str) -> Study:
@@ -42,7 +43,8 @@ def quarantine_indicator_rows(spark: SparkSession, root: str) -> DataFrame:
 def incremental_release_merge(spark: SparkSession, root: str) -> DataFrame:
     """The store after applying every release in order; resumes after a stop."""
     raw = RawTables(spark, root)
-    store_root = f"{_ws(spark, root)}/release_store"
+    fp = files_fingerprint(spark, [raw.path("indicator_raw"), raw.path("release_log")])
+    store_root = f"{_ws(spark, root)}/release_store/{fp}"
     return apply_releases(spark, raw.indicator_raw, raw.release_log, store_root)
 
 

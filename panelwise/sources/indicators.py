@@ -79,27 +79,31 @@ def deliveries(indicator_raw: DataFrame) -> DataFrame:
     )
 
 
-def reduce_to_current(rows: DataFrame, count_col: str | None = "n_deliveries") -> DataFrame:
+def reduce_to_current(
+    rows: DataFrame, count_col: str | None = "n_deliveries", combine_map_side: bool = True
+) -> DataFrame:
     """Reduce delivery rows to one current row per cell.
 
     ``rows`` holds the cell key, value, release_id, loaded_at and, when it is
     itself a store, a ``count_col`` column whose values are summed; rows
     without it count one each.
 
-    The rows are hash-partitioned on the full cell key first and reduced on
-    the reducer side.  Restatements of a cell arrive in different releases,
-    so in different files and map tasks: a map-side combine would find
-    almost nothing to merge, yet the struct-valued maximum would make every
-    map task sort its whole input for it.  The full key keeps a busy entity
-    (such as a world aggregate restated in every release) spread over all
-    of its indicators and periods.
+    By default Spark combines rows map-side before the shuffle (a partial
+    sort-based aggregation, since the winner is a struct maximum), so even a
+    delivery repeated millions of times leaves each map task as one row per
+    cell and no reducer receives a hot cell's copies.  With
+    ``combine_map_side=False`` the rows are hash-partitioned on the full cell
+    key first and reduced only on the reducer side, which skips the map-side
+    sort; that suits inputs known to hold few repeats per file.
     """
     has_count = count_col is not None and count_col in rows.columns
     aggs = [F.max(_winner_struct(F.col("value"))).alias("_w")]
     if count_col is not None:
         n = F.sum(count_col) if has_count else F.count(F.lit(1))
         aggs.append(n.cast("long").alias(count_col))
-    out = rows.repartition(*CELL_KEY).groupBy(*CELL_KEY).agg(*aggs)
+    if not combine_map_side:
+        rows = rows.repartition(*CELL_KEY)
+    out = rows.groupBy(*CELL_KEY).agg(*aggs)
     cols = [
         *CELL_KEY,
         F.col("_w.value").alias("value"),

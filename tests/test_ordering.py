@@ -1,18 +1,26 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from panelwise.operators.ordering import approx_quantiles, exact_quantiles, with_group_positions, with_positions
 
 
-def test_quartiles_interpolate(spark):
+# Both ways: Spark's in-memory aggregates under the size limit, and the
+# distributed selection (limit switched off).
+LIMITS = [1_000_000, None]
+
+
+@pytest.mark.parametrize("limit", LIMITS)
+def test_quartiles_interpolate(spark, limit):
     df = spark.createDataFrame([(1.0,), (2.0,), (4.0,), (10.0,), (None,)], "v double")
-    r = exact_quantiles(df, "v", {"q1": 0.25, "med": 0.5, "q3": 0.75}).collect()[0]
+    r = exact_quantiles(df, "v", {"q1": 0.25, "med": 0.5, "q3": 0.75}, in_memory_limit=limit).collect()[0]
     assert (r.n, r.q1, r.med, r.q3) == (4, 1.75, 3.0, 5.5)
 
 
-def test_grouped_quantiles_match_numpy_after_repartition(spark):
+@pytest.mark.parametrize("limit", LIMITS)
+def test_grouped_quantiles_match_numpy_after_repartition(spark, limit):
     rng = random.Random(7)
     rows = []
     for g in ["a", "b", "c"]:
@@ -20,7 +28,7 @@ def test_grouped_quantiles_match_numpy_after_repartition(spark):
         # repeated values are deliberate: ties must not change the result
         rows += [(g, float(rng.choice([1, 2, 2, 3, rng.random() * 100]))) for _ in range(n)]
     df = spark.createDataFrame(rows, "g string, v double").repartition(5)
-    got = {r.g: r for r in exact_quantiles(df, "v", {"p10": 0.1, "med": 0.5, "p90": 0.9}, ["g"]).collect()}
+    got = {r.g: r for r in exact_quantiles(df, "v", {"p10": 0.1, "med": 0.5, "p90": 0.9}, ["g"], limit).collect()}
     for g in ["a", "b", "c"]:
         vals = np.array([v for k, v in rows if k == g])
         assert got[g].n == len(vals)
@@ -28,25 +36,28 @@ def test_grouped_quantiles_match_numpy_after_repartition(spark):
             assert abs(getattr(got[g], name) - np.quantile(vals, p)) < 1e-9
 
 
-def test_group_without_values_has_no_row(spark):
+@pytest.mark.parametrize("limit", LIMITS)
+def test_group_without_values_has_no_row(spark, limit):
     df = spark.createDataFrame([("a", 1.0), ("b", None)], "g string, v double")
-    got = exact_quantiles(df, "v", {"med": 0.5}, ["g"]).collect()
+    got = exact_quantiles(df, "v", {"med": 0.5}, ["g"], limit).collect()
     assert [r.g for r in got] == ["a"]
 
 
-def test_positions_are_a_permutation_in_order(spark):
+@pytest.mark.parametrize("limit", LIMITS)
+def test_positions_are_a_permutation_in_order(spark, limit):
     rows = [(i % 7, float((i * 37) % 11)) for i in range(200)]
     df = spark.createDataFrame(rows, "k int, v double").repartition(6)
-    out = with_positions(df, [F.col("v").asc(), F.col("k").desc()]).collect()
+    out = with_positions(df, [F.col("v").asc(), F.col("k").desc()], in_memory_limit=limit).collect()
     pos = sorted(r.position for r in out)
     assert pos == list(range(1, 201))
     ordered = [(r.v, -r.k) for r in sorted(out, key=lambda r: r.position)]
     assert ordered == sorted(ordered)
 
 
-def test_group_positions_restart_per_group(spark):
+@pytest.mark.parametrize("limit", LIMITS)
+def test_group_positions_restart_per_group(spark, limit):
     df = spark.createDataFrame([("a", 3.0), ("a", 1.0), ("b", 5.0), ("a", 2.0)], "g string, v double")
-    out = with_group_positions(df, ["g"], [F.col("v").asc()]).collect()
+    out = with_group_positions(df, ["g"], [F.col("v").asc()], in_memory_limit=limit).collect()
     got = sorted((r.g, r.v, r._pos, r._n) for r in out)
     assert got == [("a", 1.0, 0, 3), ("a", 2.0, 1, 3), ("a", 3.0, 2, 3), ("b", 5.0, 0, 1)]
 
