@@ -7,12 +7,13 @@ u = (x - x0) / h, and the weighted least-squares quadratic in u gives the
 trend at x0 (its intercept).  There are no robustness iterations.
 
 The q nearest points of x0 lie within q - 1 ranks of it, so each point only
-needs the 2q - 1 points around it in rank order.  Each point is copied to the
-targets within that rank distance (a bounded explode), the copies are
-grouped per target on the series partitioning that ranking already created,
-and the 3 x 3 normal equations are solved in column expressions.  The work
-is spread over (series, point) groups, so many long series still parallelise;
-the cost per series is about 2 s n^2 rows, inherent in exact LOESS.
+needs the 2q - 1 points around it in rank order.  One sliding window frame
+over the rank order collects them, the bandwidth is taken from their sorted
+distances once per point, and the neighbours are exploded and summed in one
+hash aggregation on the series partitioning the ranking already created;
+the 3 x 3 normal equations are solved in column expressions.  A series is
+processed in one task (panel series are bounded by the number of periods);
+the cost per series is about 2 s n^2 neighbour rows, inherent in exact LOESS.
 """
 
 from __future__ import annotations
@@ -56,41 +57,42 @@ def loess_decompose(
     )
     q = F.floor(F.lit(float(span)) * F.col("_n") + F.lit(1e-5)).cast("int")
     pts = pts.withColumn("_q", q)
-    lo = F.greatest(F.lit(0), F.col("_i") - F.col("_q") + 1)
-    hi = F.least(F.col("_n") - 1, F.col("_i") + F.col("_q") - 1)
-    targets = F.when(F.col("_q") >= 1, F.sequence(lo, hi)).otherwise(F.array(F.col("_i")))
-    copies = pts.withColumn("_target", F.explode(targets))
-    # Per (series, target): the target's own x and y, each copy's distance and
-    # its distance rank; h is the distance of rank q.  These windows and the
-    # aggregation below reuse the series partitioning, so nothing reshuffles.
-    point = Window.partitionBy(*by, "_target")
-    own = F.col("_i") == F.col("_target")
-    copies = copies.withColumn("_x0", F.max(F.when(own, F.col("_x"))).over(point)).withColumn(
-        "_y0", F.max(F.when(own, F.col("_y"))).over(point)
-    )
-    copies = copies.withColumn("_d", F.abs(F.col("_x") - F.col("_x0")).cast("double"))
-    copies = copies.withColumn("_r", F.row_number().over(point.orderBy("_d", "_i")))
-    copies = copies.withColumn(
-        "_h", F.max(F.when(F.col("_r") == F.col("_q"), F.col("_d"))).over(point)
+    # The frame must be a literal: size it for the longest series (one small job).
+    q_max = pts.agg(F.max("_q").alias("m")).collect()[0]["m"] or 0
+    reach = max(int(q_max) - 1, 0)
+    frame = series.orderBy("_i").rowsBetween(-reach, reach)
+    pts = pts.withColumn(
+        "_nb",
+        F.collect_list(F.struct(F.col("_i").alias("i"), F.col("_x").cast("double").alias("x"), F.col("_y").alias("y"))).over(frame),
     )
+    x0 = F.col("_x").cast("double")
+    own = F.filter("_nb", lambda e: F.abs(e["i"] - F.col("_i")) <= F.col("_q") - 1)
+    dists = F.array_sort(F.transform(own, lambda e: F.abs(e["x"] - x0)))
+    pts = pts.withColumn("_h", F.when(F.col("_q") >= 1, F.element_at(dists, F.col("_q"))))
+    weighted = F.filter(own, lambda e: F.abs(e["x"] - x0) < F.col("_h"))
+    pts = pts.withColumn("_m", F.size(F.array_distinct(F.transform(weighted, lambda e: e["x"]))))
+    # One row per (point, neighbour); the bandwidth is already a column.
+    copies = pts.select(*by, "_i", "_x", "_y", "_q", "_h", "_m", F.explode("_nb").alias("_e"))
     h = F.col("_h")
-    inside = (F.col("_q") >= 1) & (h > 0) & (F.col("_d") < h)
-    u = (F.col("_x") - F.col("_x0")).cast("double") / h
+    d = F.abs(F.col("_e.x") - F.col("_x").cast("double"))
+    inside = (
+        (F.col("_q") >= 1)
+        & (h > 0)
+        & (F.abs(F.col("_e.i") - F.col("_i")) <= F.col("_q") - 1)
+        & (d < h)
+    )
+    u = (F.col("_e.x") - F.col("_x").cast("double")) / h
     copies = copies.withColumn("_u", F.when(inside, u)).withColumn(
         "_w", F.when(inside, F.pow(F.lit(1.0) - F.pow(F.abs(u), 3), 3))
     )
     uu, w = F.col("_u"), F.col("_w")
-    dy = F.col("_y") - F.col("_y0")
+    dy = F.col("_e.y") - F.col("_y")
     sums = [F.sum(w * F.pow(uu, k)).alias(f"_s{k}") for k in range(5)]
     sums += [F.sum(w * F.pow(uu, k) * dy).alias(f"_t{k}") for k in range(3)]
-    grouped = copies.groupBy(*by, "_target").agg(
-        F.max("_x0").alias("_x0"),
-        F.max("_y0").alias("_y0"),
-        F.count_distinct(F.when(inside, F.col("_x"))).alias("_m"),
-        *sums,
-    )
+    grouped = copies.groupBy(*by, "_i", "_x", "_y").agg(F.max("_m").alias("_m"), *sums)
     s_cols = [F.col(f"_s{k}") for k in range(5)]
     t_cols = [F.col(f"_t{k}") for k in range(3)]
-    trend = F.when(F.col("_m") >= 3, F.col("_y0") + _solve_intercept(s_cols, t_cols))
-    out = grouped.select(*by, F.col("_x0").alias(x), F.col("_y0").alias(y), trend.alias(trend_col))
+    fit_ok = (F.col("_m") >= 3) & F.col("_s0").isNotNull()
+    trend = F.when(fit_ok, F.col("_y") + _solve_intercept(s_cols, t_cols))
+    out = grouped.select(*by, F.col("_x").alias(x), F.col("_y").alias(y), trend.alias(trend_col))
     return out.withColumn(residual_col, F.col(y) - F.col(trend_col))
