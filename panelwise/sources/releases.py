@@ -1,9 +1,10 @@
 """Apply indicator releases one at a time to a stored current table.
 
 The store lives in a folder of versions, ``v=<release_id>``, each a complete
-table written after applying that release; the highest committed version
-records the last applied release, so a stopped run resumes with the next
-release.  Rows that were landed after their release had been applied are
+table written after applying that release (``v=<release_id>.<n>`` when a
+later run only merged late rows); the highest committed version records the
+last applied release, so a stopped run resumes with the next release.
+Versions are only ever added, never rewritten.  Rows that were landed after their release had been applied are
 picked up on the next run: every run first re-merges the delivery rows of
 already applied releases loaded after the newest ``loaded_at`` the store has
 seen.  Because the winner rule is a maximum under a total order, re-applying
@@ -27,26 +28,33 @@ _VERSION_PREFIX = "v="
 STORE_COLUMNS = [f.name for f in STORE.fields if f.name != "n_deliveries"]
 
 
-def _versions(spark: SparkSession, store_root: str) -> list[int]:
+def _versions(spark: SparkSession, store_root: str) -> list[tuple[int, int]]:
+    """Committed versions as (release_id, late-merge number), ascending."""
     out = []
     for name in list_subfolders(spark, store_root):
         if name.startswith(_VERSION_PREFIX):
-            rid = int(name[len(_VERSION_PREFIX):])
+            rid, _, late = name[len(_VERSION_PREFIX):].partition(".")
             if table_complete(spark, f"{store_root}/{name}"):
-                out.append(rid)
+                out.append((int(rid), int(late or 0)))
     return sorted(out)
 
 
+def _folder(store_root: str, version: tuple[int, int]) -> str:
+    rid, late = version
+    suffix = f".{late}" if late else ""
+    return f"{store_root}/{_VERSION_PREFIX}{rid}{suffix}"
+
+
 def last_applied_release(spark: SparkSession, store_root: str) -> int | None:
     v = _versions(spark, store_root)
-    return v[-1] if v else None
+    return v[-1][0] if v else None
 
 
 def read_store(spark: SparkSession, store_root: str) -> DataFrame:
-    last = last_applied_release(spark, store_root)
-    if last is None:
+    v = _versions(spark, store_root)
+    if not v:
         raise FileNotFoundError(f"no applied release under {store_root}")
-    return read_table(spark, f"{store_root}/{_VERSION_PREFIX}{last}").select(*STORE_COLUMNS)
+    return read_table(spark, _folder(store_root, v[-1])).select(*STORE_COLUMNS)
 
 
 def apply_releases(
@@ -88,16 +96,13 @@ def apply_releases(
         path = f"{store_root}/{_VERSION_PREFIX}{rid}"
         write_table(merged.select(*STORE_COLUMNS), path)
         store = read_table(spark, path).select(*STORE_COLUMNS)
-    if not pending and late is not None:
-        # No new release: still merge late rows of applied releases.
-        merged = ind.merge_into_store(store, late, None)
-        changed = merged.exceptAll(store).limit(1).count() > 0
-        if changed:
-            path = f"{store_root}/{_VERSION_PREFIX}{last}"
-            tmp = f"{store_root}/_late_{last}"
-            write_table(merged.select(*STORE_COLUMNS), tmp)
-            write_table(read_table(spark, tmp).select(*STORE_COLUMNS), path)
-            store = read_table(spark, path).select(*STORE_COLUMNS)
+    if not pending and late is not None and late.limit(1).count() > 0:
+        # No new release: merge late rows of applied releases into a new
+        # sub-version of the last release; earlier versions stay untouched.
+        rid, n = _versions(spark, store_root)[-1]
+        path = _folder(store_root, (rid, n + 1))
+        write_table(ind.merge_into_store(store, late, None).select(*STORE_COLUMNS), path)
+        store = read_table(spark, path).select(*STORE_COLUMNS)
     if store is None:
         return spark.createDataFrame([], STORE).select(*STORE_COLUMNS)
     return store

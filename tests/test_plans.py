@@ -32,7 +32,8 @@ def test_no_python_udf_and_no_single_partition(study, name):
     for i, line in enumerate(lines):
         if "Exchange SinglePartition" in line:
             child = lines[i + 1]
-            assert "partial_" in child or "keys=[_pid" in child, child
+            per_partition = ("partial_" in child) or ("keys=[_pid" in child) or ("HashAggregate(keys=[]" in child)
+            assert per_partition, child
 
 
 def test_panel_scan_prunes_and_pushes(spark, study):

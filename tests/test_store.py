@@ -90,6 +90,22 @@ def test_release_merge_resumes_and_takes_late_rows(spark, scratch):
     assert sorted(map(tuple, rerun.collect())) == sorted(map(tuple, expect.collect()))
 
 
+def test_release_merge_takes_late_rows_without_new_release(spark, scratch):
+    rows = [r for r in ROWS if r[0] is not None]
+    df = raw(spark, rows)
+    log = releases(spark, [1, 2, 3])
+    root = f"{scratch}/store"
+    early = df.where(F.col("loaded_at") < T0 + dt.timedelta(days=10))
+    apply_releases(spark, early, log, root)
+    # A late row of release 2 arrives after every release was applied.
+    late_row = raw(spark, [("AAA", "X", 2000, 8.0, 2, 60)])
+    out = apply_releases(spark, early.unionByName(late_row), log, root)
+    got = {(r.entity_code, r.period): r.value for r in out.collect()}
+    assert got[("AAA", 2000)] == 8.0
+    expect = ind.current_values(early.unionByName(late_row)).drop("n_deliveries")
+    assert sorted(map(tuple, out.collect())) == sorted(map(tuple, expect.collect()))
+
+
 def test_revision_history(spark):
     out = {(r.period): r for r in ind.revision_history(raw(spark, ROWS)).collect()}
     r = out[2000]
