@@ -46,7 +46,7 @@ def test_welch_undefined_with_one_row(spark):
     assert r.mean_a == 1.0 and r.mean_b == 2.5
 
 
-def test_t_distribution_reference_values(spark):
+def test_t_distribution_known_values(spark):
     df = spark.createDataFrame([(58.0,), (54.0,)], "dof double")
     got = [r.q for r in df.select(t_quantile(0.975, F.col("dof")).alias("q")).collect()]
     assert got[0] == pytest.approx(2.001717484, rel=1e-9)

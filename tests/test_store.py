@@ -23,6 +23,7 @@ def releases(spark, ids):
     )
 
 
+# Made-up deliveries covering each rule of the winner order.
 ROWS = [
     # (entity, code, period, value, release, day)
     ("AAA", "X", 2000, 1.0, 1, 0),
