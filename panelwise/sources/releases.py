@@ -17,12 +17,20 @@ scan of the landing table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwise.sources import indicators as ind
 from panelwise.sources.schemas import STORE
-from panelwise.sources.tables import list_subfolders, read_table, table_complete, write_table
+from panelwise.sources.tables import (
+    list_subfolders,
+    read_table,
+    remove_own_folder,
+    table_complete,
+    write_table,
+)
 
 _VERSION_PREFIX = "v="
 STORE_COLUMNS = [f.name for f in STORE.fields if f.name != "n_deliveries"]
@@ -63,10 +71,16 @@ def apply_releases(
     release_log: DataFrame,
     store_root: str,
     until_release: int | None = None,
+    stage: bool = True,
 ) -> DataFrame:
     """Merge every not yet applied release, in ascending release id, and return the store.
 
     ``until_release`` stops after that release (used to resume in steps).
+    With ``stage`` the deliveries of the pending releases are first written
+    once, partitioned by release, into a scratch folder of this run, so each
+    release step reads only its own partition instead of scanning the whole
+    landing table again; the scratch folder is removed at the end.  Switch
+    it off when the landing table is already partitioned by release.
     """
     rows = ind.deliveries(indicator_raw)
     release_ids = [
@@ -84,8 +98,15 @@ def apply_releases(
         late = rows.where(F.col("release_id") <= last)
         if seen is not None:
             late = late.where(F.col("loaded_at") > F.lit(seen))
+    staged_path = None
+    if stage and pending:
+        staged_path = f"{store_root}/_staging/run-{uuid.uuid4().hex[:12]}"
+        rows.where(F.col("release_id").isin(pending)).write.partitionBy("release_id").parquet(staged_path)
+        source = spark.read.parquet(staged_path)
+    else:
+        source = rows
     for i, rid in enumerate(pending):
-        incoming = rows.where(F.col("release_id") == rid)
+        incoming = source.where(F.col("release_id") == rid).select(*rows.columns)
         if i == 0 and late is not None:
             incoming = incoming.unionByName(late)
         merged = (
@@ -103,6 +124,8 @@ def apply_releases(
         path = _folder(store_root, (rid, n + 1))
         write_table(ind.merge_into_store(store, late, None).select(*STORE_COLUMNS), path)
         store = read_table(spark, path).select(*STORE_COLUMNS)
+    if staged_path is not None:
+        remove_own_folder(spark, staged_path)
     if store is None:
         return spark.createDataFrame([], STORE).select(*STORE_COLUMNS)
     return store
