@@ -1,0 +1,154 @@
+"""A keyed table kept as a full base plus small delta layers.
+
+Rewriting a large table for every small update costs one pass over the whole
+table per update.  A ``LayeredTable`` instead writes each update as a delta
+layer ``d=<version>`` holding only the update's own rows, one per key.  Every
+``compact_every``-th layer is written as a full base ``v=<version>`` instead:
+the newest base, the deltas after it and the update, resolved into one row
+per key.  A reader resolves the newest base with the deltas after it, so a
+read touches one base and fewer than ``compact_every`` deltas, and an update
+costs its own size plus, amortised, ``1/compact_every`` of a rewrite.
+
+Versions are pairs ``(major, minor)`` written as ``v=12`` or ``d=12.1``.
+Layers are only ever added.  A folder without the commit marker is ignored,
+so a stopped write is redone by the next run; whether the layer at a version
+is a base or a delta follows from the committed layers before it, so a
+rerun writes the same layer again.
+
+``resolve`` turns a union of layers into one row per key.  The union carries
+a ``_layer`` struct column (major, minor) that orders the layers, for rules
+such as "the newest layer wins"; order-free rules like a maximum ignore it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from panelwise.sources.tables import list_subfolders, read_table, table_complete, write_table
+
+BASE_PREFIX = "v="
+DELTA_PREFIX = "d="
+LAYER_COL = "_layer"
+
+Version = tuple[int, int]
+
+
+def parse_version(text: str) -> Version:
+    major, _, minor = text.partition(".")
+    return int(major), int(minor or 0)
+
+
+def format_version(version: Version) -> str:
+    major, minor = version
+    return f"{major}.{minor}" if minor else f"{major}"
+
+
+def with_layer(df: DataFrame, version: Version) -> DataFrame:
+    return df.withColumn(
+        LAYER_COL,
+        F.struct(F.lit(version[0]).cast("long").alias("major"), F.lit(version[1]).cast("long").alias("minor")),
+    )
+
+
+def newest_row_per_key(key: Sequence[str], columns: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """Resolve rule: the row of the newest layer wins for each key."""
+    payload = [c for c in columns if c not in key]
+
+    def resolve(df: DataFrame) -> DataFrame:
+        best = df.groupBy(*key).agg(
+            F.max(F.struct(F.col(LAYER_COL).alias("l"), F.struct(*payload).alias("r"))).alias("_m")
+        )
+        return best.select(*key, *[F.col(f"_m.r.{c}").alias(c) for c in payload]).select(*columns)
+
+    return resolve
+
+
+class LayeredTable:
+    """Base-plus-deltas table under ``root`` with columns ``columns``."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        columns: Sequence[str],
+        resolve: Callable[[DataFrame], DataFrame],
+        compact_every: int = 8,
+    ) -> None:
+        if compact_every < 1:
+            raise ValueError("compact_every must be at least 1")
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.columns = list(columns)
+        self._resolve = resolve
+        self.compact_every = compact_every
+
+    def _folder(self, kind: str, version: Version) -> str:
+        return f"{self.root}/{kind}{format_version(version)}"
+
+    def layers(self, before: Version | None = None) -> list[tuple[Version, str]]:
+        """Committed layers as (version, kind prefix), ascending by version."""
+        out = []
+        for name in list_subfolders(self.spark, self.root):
+            for kind in (BASE_PREFIX, DELTA_PREFIX):
+                if name.startswith(kind) and table_complete(self.spark, f"{self.root}/{name}"):
+                    version = parse_version(name[len(kind):])
+                    if before is None or version < before:
+                        out.append((version, kind))
+        return sorted(out)
+
+    def last_version(self) -> Version | None:
+        layers = self.layers()
+        return layers[-1][0] if layers else None
+
+    def _live(self, before: Version | None) -> list[tuple[Version, str]]:
+        """The newest base and the deltas after it."""
+        layers = self.layers(before)
+        bases = [i for i, (_, kind) in enumerate(layers) if kind == BASE_PREFIX]
+        return layers[bases[-1]:] if bases else layers
+
+    def _read_layers(self, live: list[tuple[Version, str]]) -> DataFrame:
+        parts = [
+            with_layer(read_table(self.spark, self._folder(kind, v)).select(*self.columns), v)
+            for v, kind in live
+        ]
+        return reduce(DataFrame.unionByName, parts)
+
+    def unresolved(self, before: Version | None = None) -> DataFrame | None:
+        """The live layers stacked with their ``_layer`` column, without resolving keys.
+
+        Enough for aggregates that resolving cannot change, such as the
+        newest load time ever merged, and it needs no shuffle.
+        """
+        live = self._live(before)
+        return self._read_layers(live) if live else None
+
+    def read(self, before: Version | None = None) -> DataFrame | None:
+        """The current table (one row per key), or None when nothing is committed."""
+        live = self._live(before)
+        if not live:
+            return None
+        if len(live) == 1 and live[0][1] == BASE_PREFIX:
+            return read_table(self.spark, self._folder(BASE_PREFIX, live[0][0])).select(*self.columns)
+        return self._resolve(self._read_layers(live)).select(*self.columns)
+
+    def append(self, version: Version, rows: DataFrame) -> str:
+        """Commit ``rows`` (an update, any number of rows per key) as layer ``version``.
+
+        Returns the kind prefix of the layer written.
+        """
+        live = self._live(version)
+        update = with_layer(rows.select(*self.columns), version)
+        deltas = sum(1 for _, kind in live if kind == DELTA_PREFIX)
+        has_base = any(kind == BASE_PREFIX for _, kind in live)
+        if not has_base or deltas + 1 >= self.compact_every:
+            merged = update if not live else self._read_layers(live).unionByName(update)
+            kind = BASE_PREFIX
+        else:
+            merged = update
+            kind = DELTA_PREFIX
+        write_table(self._resolve(merged).select(*self.columns), self._folder(kind, version))
+        return kind

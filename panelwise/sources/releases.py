@@ -1,18 +1,21 @@
 """Apply indicator releases one at a time to a stored current table.
 
-The store lives in a folder of versions, ``v=<release_id>``, each a complete
-table written after applying that release (``v=<release_id>.<n>`` when a
-later run only merged late rows); the highest committed version records the
-last applied release, so a stopped run resumes with the next release.
-Versions are only ever added, never rewritten.  Rows that were landed after their release had been applied are
-picked up on the next run: every run first re-merges the delivery rows of
-already applied releases loaded after the newest ``loaded_at`` the store has
-seen.  Because the winner rule is a maximum under a total order, re-applying
-a release or a late row that loses changes nothing.
-
-Each version rewrites the store, so the cost per release is one pass over
-the store plus that release's rows; the release filter reaches the Parquet
-scan of the landing table.
+The store is a ``LayeredTable`` (see ``layers``): each applied release adds
+a layer at version ``(release_id, 0)`` holding only that release's cells,
+reduced to one row per cell; every few releases the layer is a full
+compacted base instead.  A late-only merge (no new release) adds version
+``(release_id, n)`` after the last release.  The newest committed version
+records the last applied release, so a stopped run resumes with the next
+release, and layers are only ever added.  Rows landed after their release
+had been applied are picked up on the next run: every run first re-merges
+the delivery rows of already applied releases loaded after the newest
+``loaded_at`` the store has seen.  Because the winner rule is a maximum
+under a total order, re-applying a release or a late row that loses changes
+nothing, and the order in which layers are resolved does not matter.
+
+A release costs a pass over its own rows plus, amortised, a fraction of one
+store rewrite; the release filter reaches the Parquet scan of the landing
+table.
 """
 
 from __future__ import annotations
@@ -23,46 +26,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwise.sources import indicators as ind
+from panelwise.sources.layers import LayeredTable
 from panelwise.sources.schemas import STORE
-from panelwise.sources.tables import (
-    list_subfolders,
-    read_table,
-    remove_own_folder,
-    table_complete,
-    write_table,
-)
-
-_VERSION_PREFIX = "v="
-STORE_COLUMNS = [f.name for f in STORE.fields if f.name != "n_deliveries"]
-
+from panelwise.sources.tables import remove_own_folder
 
-def _versions(spark: SparkSession, store_root: str) -> list[tuple[int, int]]:
-    """Committed versions as (release_id, late-merge number), ascending."""
-    out = []
-    for name in list_subfolders(spark, store_root):
-        if name.startswith(_VERSION_PREFIX):
-            rid, _, late = name[len(_VERSION_PREFIX):].partition(".")
-            if table_complete(spark, f"{store_root}/{name}"):
-                out.append((int(rid), int(late or 0)))
-    return sorted(out)
+STORE_COLUMNS = [f.name for f in STORE.fields if f.name != "n_deliveries"]
+COMPACT_EVERY = 8
 
 
-def _folder(store_root: str, version: tuple[int, int]) -> str:
-    rid, late = version
-    suffix = f".{late}" if late else ""
-    return f"{store_root}/{_VERSION_PREFIX}{rid}{suffix}"
+def release_store(spark: SparkSession, store_root: str, compact_every: int = COMPACT_EVERY) -> LayeredTable:
+    """The layered current store of a release merge under ``store_root``."""
+    return LayeredTable(
+        spark, store_root, STORE_COLUMNS, lambda df: ind.reduce_to_current(df, None), compact_every
+    )
 
 
 def last_applied_release(spark: SparkSession, store_root: str) -> int | None:
-    v = _versions(spark, store_root)
-    return v[-1][0] if v else None
+    v = release_store(spark, store_root).last_version()
+    return v[0] if v else None
 
 
 def read_store(spark: SparkSession, store_root: str) -> DataFrame:
-    v = _versions(spark, store_root)
-    if not v:
+    store = release_store(spark, store_root).read()
+    if store is None:
         raise FileNotFoundError(f"no applied release under {store_root}")
-    return read_table(spark, _folder(store_root, v[-1])).select(*STORE_COLUMNS)
+    return store
 
 
 def apply_releases(
@@ -72,6 +60,7 @@ def apply_releases(
     store_root: str,
     until_release: int | None = None,
     stage: bool = True,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Merge every not yet applied release, in ascending release id, and return the store.
 
@@ -81,20 +70,23 @@ def apply_releases(
     release step reads only its own partition instead of scanning the whole
     landing table again; the scratch folder is removed at the end.  Switch
     it off when the landing table is already partitioned by release.
+    ``compact_every`` sets how often a full base is written.
     """
+    table = release_store(spark, store_root, compact_every)
     rows = ind.deliveries(indicator_raw)
     release_ids = [
         int(r.release_id)
         for r in release_log.select("release_id").distinct().orderBy("release_id").collect()
     ]
-    last = last_applied_release(spark, store_root)
-    store = read_store(spark, store_root) if last is not None else None
+    last_version = table.last_version()
+    last = last_version[0] if last_version else None
     pending = [r for r in release_ids if last is None or r > last]
     if until_release is not None:
         pending = [r for r in pending if r <= until_release]
     late = None
-    if store is not None:
-        seen = store.agg(F.max("loaded_at").alias("m")).collect()[0]["m"]
+    if last is not None:
+        # The newest load time merged so far; a late row lands after it.
+        seen = table.unresolved().agg(F.max("loaded_at").alias("m")).collect()[0]["m"]
         late = rows.where(F.col("release_id") <= last)
         if seen is not None:
             late = late.where(F.col("loaded_at") > F.lit(seen))
@@ -109,23 +101,15 @@ def apply_releases(
         incoming = source.where(F.col("release_id") == rid).select(*rows.columns)
         if i == 0 and late is not None:
             incoming = incoming.unionByName(late)
-        merged = (
-            ind.reduce_to_current(incoming, None)
-            if store is None
-            else ind.merge_into_store(store, incoming, None)
-        )
-        path = f"{store_root}/{_VERSION_PREFIX}{rid}"
-        write_table(merged.select(*STORE_COLUMNS), path)
-        store = read_table(spark, path).select(*STORE_COLUMNS)
+        table.append((rid, 0), incoming)
     if not pending and late is not None and late.limit(1).count() > 0:
-        # No new release: merge late rows of applied releases into a new
-        # sub-version of the last release; earlier versions stay untouched.
-        rid, n = _versions(spark, store_root)[-1]
-        path = _folder(store_root, (rid, n + 1))
-        write_table(ind.merge_into_store(store, late, None).select(*STORE_COLUMNS), path)
-        store = read_table(spark, path).select(*STORE_COLUMNS)
+        # No new release: merge late rows of applied releases as a new
+        # sub-version of the last release; earlier layers stay untouched.
+        rid, n = last_version
+        table.append((rid, n + 1), late)
     if staged_path is not None:
         remove_own_folder(spark, staged_path)
+    store = table.read()
     if store is None:
         return spark.createDataFrame([], STORE).select(*STORE_COLUMNS)
     return store

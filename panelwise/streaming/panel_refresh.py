@@ -3,9 +3,11 @@
 Each micro-batch updates the indicator store (see ``upsert``) and then
 rebuilds only the panel rows of the (entity, period) cells the batch
 touched: those rows are recomputed from the new store, the second source and
-the entity attributes, and replace the old rows in a new panel version
-``batch=<batch_id>``.  A replayed batch rewrites the same version from the
-same inputs, so restarts neither lose nor repeat updates.
+the entity attributes, and are added as layer ``batch_id`` of a layered
+panel (see ``sources.layers``) in which the newest layer wins per
+(entity, period): a batch writes only its own rows, and every few batches a
+compacted full panel.  A replayed batch writes the same layer from the same
+inputs, so restarts neither lose nor repeat updates.
 """
 
 from __future__ import annotations
@@ -15,8 +17,14 @@ from pyspark.sql import functions as F
 
 from panelwise.operators.panel import PANEL_COLUMNS, PANEL_KEY, build_panel
 from panelwise.sources import indicators as ind
-from panelwise.sources.tables import read_table, write_table
-from panelwise.streaming.upsert import _PREFIX, run_store_stream, store_versions
+from panelwise.sources.layers import LayeredTable, newest_row_per_key
+from panelwise.streaming.upsert import COMPACT_EVERY, run_store_stream
+
+
+def layered_panel(spark: SparkSession, panel_root: str, compact_every: int = COMPACT_EVERY) -> LayeredTable:
+    return LayeredTable(
+        spark, panel_root, PANEL_COLUMNS, newest_row_per_key(PANEL_KEY, PANEL_COLUMNS), compact_every
+    )
 
 
 def refresh_panel_rows(
@@ -37,16 +45,9 @@ def refresh_panel_rows(
     )
     affected_store = store.join(touched, on=PANEL_KEY, how="left_semi")
     fresh = build_panel(ind.wide_pivot(affected_store), entities, secondary, first_period, last_period)
-    versions = [v for v in store_versions(spark, panel_root) if v < batch_id]
-    if versions:
-        prev = read_table(spark, f"{panel_root}/{_PREFIX}{versions[-1]}").select(*PANEL_COLUMNS)
-        kept = prev.join(touched, on=PANEL_KEY, how="left_anti")
-        panel = kept.unionByName(fresh.select(*PANEL_COLUMNS))
-    else:
-        panel = fresh
-    path = f"{panel_root}/{_PREFIX}{batch_id}"
-    write_table(panel.select(*PANEL_COLUMNS), path)
-    return read_table(spark, path)
+    panel = layered_panel(spark, panel_root)
+    panel.append((batch_id, 0), fresh)
+    return panel.read()
 
 
 def run_panel_stream(
@@ -73,7 +74,7 @@ def run_panel_stream(
 
 
 def read_latest_panel(spark: SparkSession, panel_root: str) -> DataFrame:
-    versions = store_versions(spark, panel_root)
-    if not versions:
+    panel = layered_panel(spark, panel_root).read()
+    if panel is None:
         raise FileNotFoundError(f"no panel version under {panel_root}")
-    return read_table(spark, f"{panel_root}/{_PREFIX}{versions[-1]}").select(*PANEL_COLUMNS)
+    return panel

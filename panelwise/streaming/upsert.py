@@ -1,13 +1,15 @@
-"""Upsert streamed indicator deliveries into a versioned current store.
+"""Upsert streamed indicator deliveries into a layered current store.
 
 The landing folder is read as a file stream.  Each micro-batch is merged into
 the store by the winner rule (a maximum under a total order), so arrival order
 never decides and late rows are never dropped: no watermark is used.  The
-merge runs in ``foreachBatch`` and writes the store as version
-``batch=<batch_id>`` from the version before it; Structured Streaming replays
-an unfinished batch with the same id after a restart, which rewrites the same
-version from the same input, so a batch is applied exactly once.  Progress
-(the files already read) lives in the stream's checkpoint.
+merge runs in ``foreachBatch`` and adds the batch as layer ``batch_id`` of a
+``LayeredTable``: a delta holding only the batch's cells, or every few
+batches a compacted full base, so a batch costs its own size rather than a
+store rewrite.  Structured Streaming replays an unfinished batch with the
+same id after a restart, which writes the same layer from the same input, so
+a batch is applied exactly once.  Progress (the files already read) lives in
+the stream's checkpoint.
 """
 
 from __future__ import annotations
@@ -18,26 +20,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwise.sources import indicators as ind
+from panelwise.sources.layers import LayeredTable
 from panelwise.sources.schemas import INDICATOR_RAW, STORE
-from panelwise.sources.tables import list_subfolders, read_table, table_complete, write_table
 
-_PREFIX = "batch="
 STORE_COLUMNS = [f.name for f in STORE.fields]
+COMPACT_EVERY = 8
 
 
-def store_versions(spark: SparkSession, store_root: str) -> list[int]:
-    out = []
-    for name in list_subfolders(spark, store_root):
-        if name.startswith(_PREFIX) and table_complete(spark, f"{store_root}/{name}"):
-            out.append(int(name[len(_PREFIX):]))
-    return sorted(out)
+def stream_store(spark: SparkSession, store_root: str, compact_every: int = COMPACT_EVERY) -> LayeredTable:
+    """The layered store fed by the stream, keeping the delivery count per cell."""
+    return LayeredTable(
+        spark, store_root, STORE_COLUMNS, lambda df: ind.reduce_to_current(df, "n_deliveries"), compact_every
+    )
 
 
 def read_latest(spark: SparkSession, store_root: str, before: int | None = None) -> DataFrame | None:
-    versions = [v for v in store_versions(spark, store_root) if before is None or v < before]
-    if not versions:
-        return None
-    return read_table(spark, f"{store_root}/{_PREFIX}{versions[-1]}").select(*STORE_COLUMNS)
+    return stream_store(spark, store_root).read(None if before is None else (before, 0))
 
 
 def merge_batch(
@@ -45,18 +43,13 @@ def merge_batch(
     batch: DataFrame,
     batch_id: int,
     store_root: str,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
-    """Merge one batch of raw delivery rows into the store version before it."""
+    """Merge one batch of raw delivery rows into the store and return the store."""
     rows = ind.deliveries(batch).withColumn("n_deliveries", F.lit(1).cast("long"))
-    prev = read_latest(spark, store_root, before=batch_id)
-    merged = (
-        ind.reduce_to_current(rows, "n_deliveries")
-        if prev is None
-        else ind.merge_into_store(prev, rows, "n_deliveries")
-    )
-    path = f"{store_root}/{_PREFIX}{batch_id}"
-    write_table(merged.select(*STORE_COLUMNS), path)
-    return read_table(spark, path).select(*STORE_COLUMNS)
+    table = stream_store(spark, store_root, compact_every)
+    table.append((batch_id, 0), rows)
+    return table.read()
 
 
 def run_store_stream(
@@ -66,6 +59,7 @@ def run_store_stream(
     checkpoint: str,
     files_per_batch: int = 1,
     on_batch: Callable[[DataFrame, DataFrame, int], None] | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Process every file now in ``landing`` and return the current store.
 
@@ -75,7 +69,7 @@ def run_store_stream(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store = merge_batch(spark, batch, batch_id, store_root)
+        store = merge_batch(spark, batch, batch_id, store_root, compact_every)
         if on_batch is not None:
             on_batch(batch, store, batch_id)
 

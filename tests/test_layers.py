@@ -1,0 +1,76 @@
+import datetime as dt
+
+from pyspark.sql import functions as F
+
+from panelwise.sources import indicators as ind
+from panelwise.sources.layers import BASE_PREFIX, DELTA_PREFIX, LayeredTable, newest_row_per_key
+from panelwise.sources.releases import apply_releases, release_store
+from panelwise.sources.schemas import INDICATOR_RAW, RELEASE_LOG
+
+T0 = dt.datetime(2020, 1, 1)
+
+
+def _raw(spark, rows):
+    full = [(e, "Name", c, p, v, r, T0 + dt.timedelta(days=d), None) for (e, c, p, v, r, d) in rows]
+    return spark.createDataFrame(full, INDICATOR_RAW)
+
+
+def _log(spark, ids):
+    return spark.createDataFrame(
+        [(i, T0 + dt.timedelta(days=30 * k), f"r{i}", "scheduled", None) for k, i in enumerate(ids)], RELEASE_LOG
+    )
+
+
+def _release_rows():
+    # Made-up deliveries over seven releases: restatements, repeats, withdrawn
+    # figures, NaN, a late row of an old release and cells that appear once.
+    rows = []
+    for rid in range(1, 8):
+        for period in range(2000, 2006):
+            if (period + rid) % 3 == 0:
+                continue
+            value = None if (period, rid) == (2002, 5) else float(rid * 10 + period % 7)
+            rows.append(("AAA", "X", period, value, rid, rid))
+            rows.append(("BBB", "Y", period, float("nan") if rid == 4 else value, rid, rid))
+        rows.append(("AAA", "X", 2000, 99.0, rid, rid))  # same release and load: largest value wins
+    rows.append(("AAA", "X", 2001, 500.0, 2, 300))       # late row of release 2
+    rows.append(("CCC", "X", 1999, 1.0, 3, 3))           # a cell delivered once
+    return rows
+
+
+def test_release_layers_match_full_reduce_and_compact(spark, scratch):
+    df = _raw(spark, _release_rows())
+    log = _log(spark, list(range(1, 8)))
+    root = f"{scratch}/store"
+    early = df.where(F.col("loaded_at") < T0 + dt.timedelta(days=100))
+    apply_releases(spark, early.where(F.col("release_id") <= 3), log, root, until_release=3, compact_every=3)
+    apply_releases(spark, early, log, root, compact_every=3)
+    out = apply_releases(spark, df, log, root, compact_every=3)
+    expect = ind.current_values(df).drop("n_deliveries")
+    assert sorted(map(tuple, out.collect())) == sorted(map(tuple, expect.collect()))
+    kinds = [kind for _, kind in release_store(spark, root, 3).layers()]
+    # Release 1 is a base, then two deltas, a compacted base, and so on; the
+    # late row of release 2 arrives after release 7 as a sub-version.
+    assert kinds == [BASE_PREFIX, DELTA_PREFIX, DELTA_PREFIX, BASE_PREFIX, DELTA_PREFIX, DELTA_PREFIX,
+                     BASE_PREFIX, DELTA_PREFIX]
+    assert release_store(spark, root, 3).layers()[-1][0] == (7, 1)
+
+
+def test_newest_layer_wins_per_key(spark, scratch):
+    cols = ["k", "p", "x"]
+    table = LayeredTable(spark, f"{scratch}/t", cols, newest_row_per_key(["k", "p"], cols), compact_every=4)
+
+    def mk(rows):
+        return spark.createDataFrame(rows, "k string, p int, x double")
+
+    table.append((1, 0), mk([("a", 1, 1.0), ("b", 1, 2.0)]))
+    table.append((2, 0), mk([("a", 1, None)]))
+    table.append((10, 0), mk([("b", 1, 5.0), ("c", 2, 3.0)]))
+    got = sorted(map(tuple, table.read().collect()), key=str)
+    assert got == sorted([("a", 1, None), ("b", 1, 5.0), ("c", 2, 3.0)], key=str)
+    assert sorted(map(tuple, table.read(before=(10, 0)).collect()), key=str) == sorted(
+        [("a", 1, None), ("b", 1, 2.0)], key=str
+    )
+    # Rewriting a committed layer from the same input changes nothing.
+    table.append((2, 0), mk([("a", 1, None)]))
+    assert sorted(map(tuple, table.read().collect()), key=str) == got
