@@ -7,7 +7,7 @@ These helpers make that choice explicit and keep it inside whole-stage codegen.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -34,3 +34,16 @@ def safe_div(num: Column | str, den: Column | str) -> Column:
 def round_half_even(c: Column | str, digits: int) -> Column:
     """Round to ``digits`` decimals, exact halves to the even digit."""
     return F.bround(_col(c), digits)
+
+
+def one_row_values(one_row: DataFrame) -> dict[str, Column]:
+    """The columns of a one-row DataFrame as values for any row's expressions.
+
+    The row becomes a single scalar subquery that Spark runs once before the
+    main query and inlines as a constant, so a whole-table statistic (a cut,
+    fitted coefficients, totals) reaches every row without a join, a
+    broadcast or a window over all rows in one partition.  No rows gives
+    NULLs; more than one row is an error.
+    """
+    packed = one_row.select(F.struct(*one_row.columns).alias("_row")).scalar()
+    return {c: packed.getField(c) for c in one_row.columns}

@@ -1,8 +1,8 @@
 """Split entities into a high and a low group at a median.
 
 The cut is a whole-table statistic.  It is computed once as a one-row table
-and broadcast to every row (its size is one row by construction), which
-avoids a window over all rows in a single partition.
+and reaches every row as a scalar subquery (``one_row_values``), which
+avoids both a join and a window over all rows in a single partition.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelwise.functions.columns import one_row_values
 from panelwise.operators.ordering import approx_quantiles, exact_quantiles
 from panelwise.operators.reshape import pivot_periods
 
@@ -52,11 +53,8 @@ def classify_by_level(
     """
     rows = panel.where((F.col("period") == period) & F.col(value).isNotNull() & ~F.isnan(value))
     rows = rows.select(entity, *keep, value)
-    cut = median_cut(rows, value, approximate=approximate)
-    out = rows.crossJoin(F.broadcast(cut))
-    return out.select(
-        entity, *keep, value, _label(F.col(value), F.col("_cut"), *labels).alias(group_col)
-    )
+    cut = one_row_values(median_cut(rows, value, approximate=approximate))["_cut"]
+    return rows.select(entity, *keep, value, _label(F.col(value), cut, *labels).alias(group_col))
 
 
 def classify_by_change(
@@ -82,10 +80,9 @@ def classify_by_change(
         F.col(f"_v{end}").alias("idx_end"),
         change.alias("change"),
     )
-    cut = median_cut(wide, "change")
-    out = wide.join(F.broadcast(cut), F.lit(True), "left")
-    return out.select(
-        entity, "idx_start", "idx_end", "change", _label(F.col("change"), F.col("_cut"), *labels).alias(group_col)
+    cut = one_row_values(median_cut(wide, "change"))["_cut"]
+    return wide.select(
+        entity, "idx_start", "idx_end", "change", _label(F.col("change"), cut, *labels).alias(group_col)
     )
 
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelwise.functions.columns import one_row_values
 from panelwise.operators.ordering import exact_quantiles
 from panelwise.operators.reshape import unpivot_measures
 
@@ -38,7 +39,8 @@ def describe_values(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFr
             med.alias("q"), on=[F.col(f"m.{c}").eqNullSafe(F.col(f"q.{c}")) for c in by], how="left"
         ).select(*[F.col(f"m.{c}") for c in by], "m.n", "m.mean", "q.median", "m.sd", "m.min", "m.max")
     else:
-        out = moments.crossJoin(med).select("n", "mean", "median", "sd", "min", "max")
+        median = one_row_values(med.select("median"))["median"]
+        out = moments.select("n", "mean", median.alias("median"), "sd", "min", "max")
     return out
 
 

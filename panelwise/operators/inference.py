@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelwise.functions.columns import one_row_values
 from panelwise.functions.distributions import (
     normal_quantile,
     normal_upper_tail,
@@ -277,19 +278,15 @@ def ols_residuals(
 ) -> DataFrame:
     """Fitted values and residuals of the line, flagging the largest |residual|.
 
-    The coefficients are a one-row table, broadcast by construction.  The
+    The coefficients reach every row as one scalar subquery.  The
     ``n_extreme`` largest absolute residuals (ties by ``key`` ascending) come
     from a distributed top-k (per-partition limits, then a merge of at most
     partitions x k rows) and are joined back as a broadcast of k rows.
     """
     key = list(key)
     used = df.where(F.col(y).isNotNull() & F.col(x).isNotNull() & ~F.isnan(y) & ~F.isnan(x))
-    coef = ols_from_moments(ols_moments(used, y, x), []).select(
-        F.col("intercept").alias("_b0"), F.col("slope").alias("_b1")
-    )
-    fitted = used.crossJoin(F.broadcast(coef)).withColumn(
-        "fitted", F.col("_b0") + F.col("_b1") * F.col(x)
-    )
+    coef = one_row_values(ols_from_moments(ols_moments(used, y, x), []).select("intercept", "slope"))
+    fitted = used.withColumn("fitted", coef["intercept"] + coef["slope"] * F.col(x))
     fitted = fitted.withColumn("residual", F.col(y) - F.col("fitted"))
     order = [F.abs(F.col("residual")).desc_nulls_last(), *[F.col(k).asc() for k in key]]
     top = fitted.orderBy(*order).limit(n_extreme).select(*key, F.lit(True).alias("_top"))
@@ -313,7 +310,6 @@ def ols_log_band(
     holds ``points`` values of u = log10(x) evenly spaced over the fitted
     range, ends included; no rows when the fit is undefined.
     """
-    spark = df.sparkSession
     rows = df.where(F.col(x).isNotNull() & F.col(y).isNotNull() & (F.col(x) > 0) & ~F.isnan(y))
     if y_limits is not None:
         rows = rows.where(F.col(y).between(y_limits[0], y_limits[1]))
@@ -328,13 +324,10 @@ def ols_log_band(
         F.min("_u").alias("_umin"),
         F.max("_u").alias("_umax"),
     )
-    fit = ols_from_moments(m.select("n_used", "_mx", "_my", "_sxx", "_syy", "_sxy"), [], alpha)
-    fit = fit.crossJoin(m.select("_umin", "_umax")).where(
-        (F.col("n_used") >= 3) & (F.col("_sxx") > 0)
-    )
-    grid = spark.range(1, points + 1).select(F.col("id").cast("int").alias("point"))
+    fit = ols_from_moments(m, ["_umin", "_umax"], alpha).where((F.col("n_used") >= 3) & (F.col("_sxx") > 0))
     step = (F.col("_umax") - F.col("_umin")) / F.lit(float(points - 1))
-    band = F.broadcast(fit).crossJoin(grid)
+    # The fit is at most one row; the grid is generated from it in place.
+    band = fit.withColumn("point", F.explode(F.sequence(F.lit(1), F.lit(points))))
     u = F.when(F.col("point") == points, F.col("_umax")).otherwise(
         F.col("_umin") + (F.col("point") - 1).cast("double") * step
     )
@@ -362,7 +355,7 @@ def leave_one_out_ols(df: DataFrame, y: str, x: str, unit: str, alpha: float = 0
     One aggregation gives each unit's count, means and centred co-moments,
     a second the totals; removing a unit from the totals inverts the
     pairwise combination of co-moments (Chan et al.), so no refit scans the
-    data again.  The totals are one row, broadcast by construction.
+    data again.  The totals reach every unit's row as one scalar subquery.
     """
     used = df.where(F.col(y).isNotNull() & F.col(x).isNotNull() & ~F.isnan(y) & ~F.isnan(x))
     per = used.groupBy(unit).agg(
@@ -373,16 +366,17 @@ def leave_one_out_ols(df: DataFrame, y: str, x: str, unit: str, alpha: float = 0
         (F.var_pop(y) * F.count(F.lit(1))).alias("_syyb"),
         (F.covar_pop(x, y) * F.count(F.lit(1))).alias("_sxyb"),
     )
-    tot = ols_moments(used, y, x).select(
+    # Totals and the all-unit slope from one aggregation.
+    tot = ols_from_moments(ols_moments(used, y, x), ["_my", "_syy", "_sxy"]).select(
         F.col("n_used").alias("_nt"),
         F.col("_mx").alias("_mxt"),
         F.col("_my").alias("_myt"),
         F.col("_sxx").alias("_sxxt"),
         F.col("_syy").alias("_syyt"),
         F.col("_sxy").alias("_sxyt"),
+        F.col("slope").alias("_slope_all"),
     )
-    all_fit = ols_from_moments(ols_moments(used, y, x), []).select(F.col("slope").alias("_slope_all"))
-    j = per.crossJoin(F.broadcast(tot)).crossJoin(F.broadcast(all_fit))
+    j = per.select("*", *[v.alias(k) for k, v in one_row_values(tot).items()])
     na = F.col("_nt") - F.col("_nb")
     naf = na.cast("double")
     nb = F.col("_nb").cast("double")

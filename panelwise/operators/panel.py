@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelwise.functions.columns import one_row_values
 from panelwise.sources.schemas import PANEL
 
 PANEL_KEY = ["entity_code", "period"]
@@ -85,8 +86,9 @@ def coverage(panel: DataFrame, secondary_col: str = "ind_pc") -> DataFrame:
         F.count_if(F.col("_has")).cast("long").alias("n_entities_with_secondary"),
     )
     periods = panel.select("period").distinct().agg(F.count(F.lit(1)).cast("long").alias("n_periods"))
-    out = ent.crossJoin(periods)
-    return out.select(
+    return ent.select(
+        "*", one_row_values(periods)["n_periods"].alias("n_periods")
+    ).select(
         "n_rows",
         "n_entities",
         "n_periods",
@@ -101,17 +103,16 @@ def attribute_combinations(panel: DataFrame, attrs: Sequence[str]) -> DataFrame:
     return per_entity.groupBy(*attrs).agg(F.count(F.lit(1)).cast("long").alias("n_entities"))
 
 
-def entity_period_grid(
-    spark: SparkSession, panel: DataFrame, periods: Sequence[int], period_col: str = "ref_period"
-) -> DataFrame:
+def entity_period_grid(panel: DataFrame, periods: Sequence[int], period_col: str = "ref_period") -> DataFrame:
     """Every panel entity crossed with every reference period.
 
-    The period list is a parameter of known, small length, so it is
-    broadcast; the entity side stays distributed.
+    The period list is a parameter of known, small length; each entity row
+    is expanded by it in place, so the entity side stays distributed and
+    no join is needed.
     """
-    refs = spark.createDataFrame([(int(p),) for p in periods], f"{period_col} int")
+    refs = F.array(*[F.lit(int(p)) for p in periods]).cast("array<int>")
     entities = panel.select("entity_code").distinct()
-    return entities.crossJoin(F.broadcast(refs))
+    return entities.select("entity_code", F.explode(refs).alias(period_col))
 
 
 def value_at(panel: DataFrame, entity: str, period: int, value: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelwise.functions.columns import safe_div
+from panelwise.functions.columns import one_row_values, safe_div
 from panelwise.operators.reshape import pivot_periods
 
 
@@ -33,9 +33,8 @@ def index_to_first(df: DataFrame, period: str, value: str, mean_col: str, index_
     """100 x mean per period / the mean at the earliest period with a mean."""
     rows = df.where(F.col(value).isNotNull() & ~F.isnan(value))
     means = rows.groupBy(period).agg(F.avg(value).alias(mean_col))
-    first = means.agg(F.min_by(mean_col, period).alias("_first"))
-    out = means.crossJoin(F.broadcast(first))
-    return out.select(period, mean_col, (F.lit(100.0) * safe_div(F.col(mean_col), F.col("_first"))).alias(index_col))
+    first = one_row_values(means.agg(F.min_by(mean_col, period).alias("_first")))["_first"]
+    return means.select(period, mean_col, (F.lit(100.0) * safe_div(F.col(mean_col), first)).alias(index_col))
 
 
 def index_milestones(indexed: DataFrame, by: str, periods: Sequence[int], index_col: str = "idx", prefix: str = "idx_") -> DataFrame:

@@ -17,6 +17,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelwise.functions.columns import one_row_values
 from panelwise.operators import classify as cl
 from panelwise.operators import describe as ds
 from panelwise.operators import diagnostics as dg
@@ -169,7 +170,7 @@ class Study:
         return out
 
     def grid(self) -> DataFrame:
-        return entity_period_grid(self.spark, self.panel, self.design.ref_periods)
+        return entity_period_grid(self.panel, self.design.ref_periods)
 
     def series_value_at(self) -> DataFrame:
         d = self.design
@@ -319,7 +320,7 @@ class Study:
             F.max(F.when(F.col("grp") == d.high, F.col("p_value"))).alias("p_normal_a"),
             F.max(F.when(F.col("grp") == d.low, F.col("p_value"))).alias("p_normal_b"),
         )
-        return self.welch().crossJoin(normal)
+        return self.welch().select("*", *[v.alias(k) for k, v in one_row_values(normal).items()])
 
     def welch_by_region(self) -> DataFrame:
         d = self.design
