@@ -23,10 +23,15 @@ def _path(workspace: str, name: str) -> str:
 
 
 def write_current_store(study: Study, workspace: str) -> DataFrame:
-    """Write the current store and return it read back from the table."""
+    """Write the current store and return it read back from the table.
+
+    The table is partitioned by indicator code, so readers that need a few
+    indicators (the panel needs four of eight) skip the other folders
+    instead of filtering their rows.
+    """
     path = _path(workspace, "current_store")
-    write_table(ind.current_values(study.raw.indicator_raw), path)
-    return read_table(study.spark, path, STORE)
+    write_table(ind.current_values(study.raw.indicator_raw), path, partition_by=["indicator_code"])
+    return read_table(study.spark, path, STORE).select(*STORE.fieldNames())
 
 
 def write_quarantine(study: Study, workspace: str) -> DataFrame:
