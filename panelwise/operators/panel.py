@@ -120,3 +120,49 @@ def value_at(panel: DataFrame, entity: str, period: int, value: str) -> DataFram
     return panel.where((F.col("entity_code") == entity) & (F.col("period") == period)).select(
         "entity_code", "period", value
     )
+
+
+# Change labels of a panel value between two builds, in the order they are tested.
+DIFF_NEW_ROW = "new_row"
+DIFF_DROPPED_ROW = "dropped_row"
+DIFF_FILLED = "filled"
+DIFF_WITHDRAWN = "withdrawn"
+DIFF_REVISED = "revised"
+
+
+def panel_diff(
+    then: DataFrame, now: DataFrame, measures: Sequence[str], key: Sequence[str] = tuple(PANEL_KEY)
+) -> DataFrame:
+    """Every panel value that differs between two builds of the panel, in long form.
+
+    One row per (key, measure) whose value is not the same in ``then`` and
+    ``now`` (NULL equals NULL), with both values as doubles, the change and
+    a status: ``new_row`` or ``dropped_row`` when the row exists in one
+    build only, else ``filled`` (NULL before), ``withdrawn`` (NULL now) or
+    ``revised``.  One full outer join on the key; the measures are unpivoted
+    in place.
+    """
+    key = list(key)
+    t = then.select(*key, F.lit(True).alias("_in_then"), *[F.col(m).cast("double").alias(f"_t_{m}") for m in measures])
+    n = now.select(*key, F.lit(True).alias("_in_now"), *[F.col(m).cast("double").alias(f"_n_{m}") for m in measures])
+    cells = t.join(n, on=key, how="full")
+    pairs = F.array(
+        *[
+            F.struct(F.lit(m).alias("measure"), F.col(f"_t_{m}").alias("value_then"), F.col(f"_n_{m}").alias("value_now"))
+            for m in measures
+        ]
+    )
+    long = cells.select(*key, "_in_then", "_in_now", F.explode(pairs).alias("_c")).select(
+        *key, "_in_then", "_in_now", "_c.measure", "_c.value_then", "_c.value_now"
+    )
+    then_v, now_v = F.col("value_then"), F.col("value_now")
+    status = (
+        F.when(F.col("_in_then").isNull(), F.lit(DIFF_NEW_ROW))
+        .when(F.col("_in_now").isNull(), F.lit(DIFF_DROPPED_ROW))
+        .when(then_v.isNull(), F.lit(DIFF_FILLED))
+        .when(now_v.isNull(), F.lit(DIFF_WITHDRAWN))
+        .otherwise(F.lit(DIFF_REVISED))
+    )
+    return long.where(~then_v.eqNullSafe(now_v)).select(
+        *key, "measure", "value_then", "value_now", (now_v - then_v).alias("change"), status.alias("status")
+    )

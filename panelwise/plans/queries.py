@@ -94,6 +94,11 @@ def panel_as_of_release(spark: SparkSession, root: str) -> DataFrame:
     return _study(spark, root).panel_as_of()
 
 
+def panel_as_of_release_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Which panel values changed since the study's past release, and how."""
+    return _study(spark, root).panel_release_diff()
+
+
 def csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
     return jobs.csv_round_trip(_study(spark, root), _ws(spark, root))
 

@@ -416,6 +416,58 @@ PANEL_AS_OF_RELEASE_SQL = _with("SELECT * FROM panel").replace(
     "FROM indicator_raw WHERE entity_code IS NOT NULL AND release_id <= 120) t",
 )
 
+# Panel values that differ between the panel as of release 120 and the current panel.
+PANEL_AS_OF_RELEASE_DIFF_SQL = _with("""
+, then_store AS (
+  SELECT entity_code, indicator_code, period, value FROM (
+    SELECT entity_code, indicator_code, period,
+           CASE WHEN isnan(value) THEN NULL ELSE value END AS value,
+           row_number() OVER (PARTITION BY entity_code, indicator_code, period
+             ORDER BY release_id DESC, loaded_at DESC,
+                      CASE WHEN value IS NULL OR isnan(value) THEN 0 ELSE 1 END DESC,
+                      CASE WHEN isnan(value) THEN NULL ELSE value END DESC) AS rn
+    FROM indicator_raw WHERE entity_code IS NOT NULL AND release_id <= 120) t
+  WHERE rn = 1
+),
+then_panel AS (
+  SELECT s.entity_code, s.period,
+         max(CASE WHEN s.indicator_code = 'EC.GDP.PCK' THEN s.value END) AS gdp_pc,
+         max(CASE WHEN s.indicator_code = 'SO.INEQ.GN' THEN s.value END) AS gini,
+         CAST(round(max(CASE WHEN s.indicator_code = 'DM.POP.TOT' THEN s.value END)) AS BIGINT) AS population,
+         max(CASE WHEN s.indicator_code = 'TR.SVC.EXP' THEN s.value END) AS svc_exports
+  FROM then_store s JOIN country_meta m ON m.entity_code = s.entity_code AND m.region <> 'Aggregates'
+  WHERE s.indicator_code IN ('EC.GDP.PCK', 'SO.INEQ.GN', 'DM.POP.TOT', 'TR.SVC.EXP')
+    AND s.period BETWEEN 1970 AND 2023
+  GROUP BY s.entity_code, s.period
+),
+cells AS (
+  SELECT coalesce(n.entity_code, t.entity_code) AS entity_code, coalesce(n.period, t.period) AS period,
+         t.entity_code IS NOT NULL AS in_then, n.entity_code IS NOT NULL AS in_now,
+         t.gdp_pc AS t_gdp_pc, n.gdp_pc AS n_gdp_pc, t.gini AS t_gini, n.gini AS n_gini,
+         t.population AS t_population, n.population AS n_population,
+         t.svc_exports AS t_svc_exports, n.svc_exports AS n_svc_exports
+  FROM then_panel t FULL JOIN panel n ON n.entity_code = t.entity_code AND n.period = t.period
+),
+long AS (
+  SELECT entity_code, period, in_then, in_now, 'gdp_pc' AS measure,
+         CAST(t_gdp_pc AS DOUBLE) AS value_then, CAST(n_gdp_pc AS DOUBLE) AS value_now FROM cells
+  UNION ALL
+  SELECT entity_code, period, in_then, in_now, 'gini', CAST(t_gini AS DOUBLE), CAST(n_gini AS DOUBLE) FROM cells
+  UNION ALL
+  SELECT entity_code, period, in_then, in_now, 'population',
+         CAST(t_population AS DOUBLE), CAST(n_population AS DOUBLE) FROM cells
+  UNION ALL
+  SELECT entity_code, period, in_then, in_now, 'svc_exports',
+         CAST(t_svc_exports AS DOUBLE), CAST(n_svc_exports AS DOUBLE) FROM cells
+)
+SELECT entity_code, period, measure, value_then, value_now, value_now - value_then AS change,
+       CASE WHEN NOT in_then THEN 'new_row' WHEN NOT in_now THEN 'dropped_row'
+            WHEN value_then IS NULL THEN 'filled' WHEN value_now IS NULL THEN 'withdrawn'
+            ELSE 'revised' END AS status
+FROM long
+WHERE value_then IS DISTINCT FROM value_now
+""")
+
 INCREMENTAL_RELEASE_MERGE_SQL = _with(
     "SELECT entity_code, indicator_code, period, value, release_id, loaded_at FROM store"
 )

@@ -34,6 +34,7 @@ from panelwise.operators.panel import (
     panel_entities,
     source_match,
     value_at,
+    panel_diff,
 )
 from panelwise.operators.reshape import expand_scenarios, pivot_periods, unpivot_measures
 from panelwise.operators.scenarios import scenario_means
@@ -125,6 +126,10 @@ class Study:
         store = ind.current_values(self.raw.indicator_raw, max_release=release)
         return self.panel_from(store)
 
+    def panel_release_diff(self, release: int | None = None) -> DataFrame:
+        """Panel values that differ between the panel as of ``release`` and now."""
+        return panel_diff(self.panel_as_of(release), self.panel, list(ind.STUDY_INDICATORS.values()))
+
     def secondary_key_check(self) -> DataFrame:
         return key_check(self.raw.industry_raw)
 

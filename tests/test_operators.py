@@ -177,3 +177,29 @@ def test_csv_round_trip_keeps_awkward_values(spark, scratch):
     back = read_csv(spark, path, PANEL)
     assert back.schema == PANEL
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+
+
+def test_panel_diff_labels_every_kind_of_change(spark):
+    from panelwise.operators.panel import panel_diff
+
+    schema = "entity_code string, period int, a double, b long"
+    then = spark.createDataFrame(
+        [("AAA", 2000, 1.0, 5), ("AAA", 2001, None, 5), ("AAA", 2002, 2.0, None), ("BBB", 2000, 3.0, 7),
+         ("CCC", 2000, None, None)],
+        schema,
+    )
+    now = spark.createDataFrame(
+        [("AAA", 2000, 1.5, 5), ("AAA", 2001, 4.0, 5), ("AAA", 2002, None, None), ("DDD", 2000, 9.0, None),
+         ("CCC", 2000, None, None)],
+        schema,
+    )
+    got = {(r.entity_code, r.period, r.measure): (r.value_then, r.value_now, r.change, r.status)
+           for r in panel_diff(then, now, ["a", "b"]).collect()}
+    assert got == {
+        ("AAA", 2000, "a"): (1.0, 1.5, 0.5, "revised"),
+        ("AAA", 2001, "a"): (None, 4.0, None, "filled"),
+        ("AAA", 2002, "a"): (2.0, None, None, "withdrawn"),
+        ("BBB", 2000, "a"): (3.0, None, None, "dropped_row"),
+        ("BBB", 2000, "b"): (7.0, None, None, "dropped_row"),
+        ("DDD", 2000, "a"): (None, 9.0, None, "new_row"),
+    }
