@@ -52,6 +52,11 @@ def revision_history(spark: SparkSession, root: str) -> DataFrame:
     return _study(spark, root).revision_history()
 
 
+def release_impact_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per release, how many cells it added, revised, left unchanged, filled or withdrew."""
+    return _study(spark, root).release_impact()
+
+
 def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
     return _study(spark, root).late_arrivals()
 

@@ -468,6 +468,54 @@ FROM long
 WHERE value_then IS DISTINCT FROM value_now
 """)
 
+# Per release: cells delivered and their effect against the figure before the release.
+RELEASE_IMPACT_REPORT_SQL = """
+WITH per AS (
+  SELECT entity_code, indicator_code, period, release_id, value FROM (
+    SELECT entity_code, indicator_code, period, release_id,
+           CASE WHEN isnan(value) THEN NULL ELSE value END AS value,
+           row_number() OVER (PARTITION BY entity_code, indicator_code, period, release_id
+             ORDER BY loaded_at DESC,
+                      CASE WHEN value IS NULL OR isnan(value) THEN 0 ELSE 1 END DESC,
+                      CASE WHEN isnan(value) THEN NULL ELSE value END DESC) AS rn
+    FROM indicator_raw WHERE entity_code IS NOT NULL) t
+  WHERE rn = 1
+),
+seq AS (
+  SELECT release_id, value,
+         lag(value) OVER (PARTITION BY entity_code, indicator_code, period ORDER BY release_id) AS prev,
+         row_number() OVER (PARTITION BY entity_code, indicator_code, period ORDER BY release_id) AS k
+  FROM per
+),
+cls AS (
+  SELECT release_id, value, prev,
+         CASE WHEN k = 1 THEN 'new'
+              WHEN prev IS NULL AND value IS NULL THEN 'unchanged'
+              WHEN prev IS NULL THEN 'filled'
+              WHEN value IS NULL THEN 'withdrawn'
+              WHEN value = prev THEN 'unchanged'
+              ELSE 'revised' END AS status
+  FROM seq
+),
+stats AS (
+  SELECT release_id, count(*) AS n_cells,
+         count(*) FILTER (WHERE status = 'new') AS n_new,
+         count(*) FILTER (WHERE status = 'revised') AS n_revised,
+         count(*) FILTER (WHERE status = 'unchanged') AS n_unchanged,
+         count(*) FILTER (WHERE status = 'filled') AS n_filled,
+         count(*) FILTER (WHERE status = 'withdrawn') AS n_withdrawn,
+         avg(CASE WHEN status = 'revised' AND prev <> 0 THEN 100 * abs(value - prev) / abs(prev) END)
+           AS mean_abs_pct_revision
+  FROM cls GROUP BY release_id
+)
+SELECT coalesce(l.release_id, s.release_id) AS release_id, l.label,
+       coalesce(s.n_cells, 0) AS n_cells, coalesce(s.n_new, 0) AS n_new,
+       coalesce(s.n_revised, 0) AS n_revised, coalesce(s.n_unchanged, 0) AS n_unchanged,
+       coalesce(s.n_filled, 0) AS n_filled, coalesce(s.n_withdrawn, 0) AS n_withdrawn,
+       s.mean_abs_pct_revision
+FROM release_log l FULL JOIN stats s ON s.release_id = l.release_id
+"""
+
 INCREMENTAL_RELEASE_MERGE_SQL = _with(
     "SELECT entity_code, indicator_code, period, value, release_id, loaded_at FROM store"
 )

@@ -136,6 +136,9 @@ class Study:
     def revision_history(self) -> DataFrame:
         return ind.revision_history(self.raw.indicator_raw)
 
+    def release_impact(self) -> DataFrame:
+        return ind.release_impact(self.raw.indicator_raw, self.raw.release_log)
+
     def late_arrivals(self) -> DataFrame:
         return ind.late_arrivals(self.raw.indicator_raw, self.raw.release_log)
 

@@ -257,6 +257,74 @@ def late_arrivals(indicator_raw: DataFrame, release_log: DataFrame) -> DataFrame
     )
 
 
+# Effect of a release on a cell, against the cell's figure before that release.
+IMPACT_NEW = "new"
+IMPACT_REVISED = "revised"
+IMPACT_UNCHANGED = "unchanged"
+IMPACT_FILLED = "filled"
+IMPACT_WITHDRAWN = "withdrawn"
+
+
+def release_cell_changes(indicator_raw: DataFrame) -> DataFrame:
+    """One row per cell and release that delivered it, with the figure before.
+
+    Within a release the winner rule picks the release's figure; the figure
+    before is that of the latest earlier release delivering the cell, i.e.
+    the cell's current value just before the release.  The rows are
+    partitioned once by the cell key: the per-release reduction and the
+    ordered window over a cell's releases then need no further shuffle, and
+    a cell holds at most one row per release, so even a cell restated in
+    every release stays small.
+    """
+    rows = deliveries(indicator_raw).repartition(*CELL_KEY)
+    per = rows.groupBy(*CELL_KEY, "release_id").agg(F.max(_winner_struct(F.col("value"))).alias("_w"))
+    w = Window.partitionBy(*CELL_KEY).orderBy("release_id")
+    value = F.col("_w.value")
+    prev = F.lag(value).over(w)
+    first = F.row_number().over(w) == 1
+    status = (
+        F.when(first, F.lit(IMPACT_NEW))
+        .when(prev.isNull() & value.isNull(), F.lit(IMPACT_UNCHANGED))
+        .when(prev.isNull(), F.lit(IMPACT_FILLED))
+        .when(value.isNull(), F.lit(IMPACT_WITHDRAWN))
+        .when(value == prev, F.lit(IMPACT_UNCHANGED))
+        .otherwise(F.lit(IMPACT_REVISED))
+    )
+    return per.select(
+        *CELL_KEY, "release_id", prev.alias("value_before"), value.alias("value"), status.alias("status")
+    )
+
+
+def release_impact(indicator_raw: DataFrame, release_log: DataFrame) -> DataFrame:
+    """Per release: cells delivered and how many were new, revised, unchanged, filled or withdrawn.
+
+    ``mean_abs_pct_revision`` averages |value - before| / |before| x 100 over
+    the revised cells with a non-zero figure before.  Every release of the
+    log gets a row (zeros when it delivered nothing); releases missing from
+    the log keep their row with a NULL label.
+    """
+    changes = release_cell_changes(indicator_raw)
+    status = F.col("status")
+    before = F.col("value_before")
+    pct = F.when(
+        (status == IMPACT_REVISED) & (before != 0),
+        F.lit(100.0) * F.abs(F.col("value") - before) / F.abs(before),
+    )
+    counts = [(f"n_{s}", F.count_if(status == s)) for s in
+              (IMPACT_NEW, IMPACT_REVISED, IMPACT_UNCHANGED, IMPACT_FILLED, IMPACT_WITHDRAWN)]
+    per_release = changes.groupBy("release_id").agg(
+        F.count(F.lit(1)).alias("n_cells"), *[c.alias(n) for n, c in counts], F.avg(pct).alias("mean_abs_pct_revision")
+    )
+    log = release_log.select("release_id", "label")
+    out = log.join(per_release, on="release_id", how="full")
+    return out.select(
+        "release_id",
+        "label",
+        *[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in ["n_cells", *[n for n, _ in counts]]],
+        F.col("mean_abs_pct_revision").cast("double").alias("mean_abs_pct_revision"),
+    )
+
+
 def inventory(store: DataFrame) -> DataFrame:
     """Coverage of each indicator in the store: cells, entities, periods, gaps.
 

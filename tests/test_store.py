@@ -114,3 +114,32 @@ def test_revision_history(spark):
     assert r.first_value == 9.0 and r.last_value == 2.0
     assert abs(r.pct_change - 100 * (2.0 - 9.0) / 9.0) < 1e-12
     assert 2003 not in out
+
+
+def test_release_impact_labels_each_cell(spark):
+    # Made-up deliveries: one cell per kind of effect, with a repeat and a NaN.
+    rows = [
+        ("AAA", "X", 2000, 1.0, 1, 0),
+        ("AAA", "X", 2000, 1.5, 2, 1),           # revised by 50%
+        ("AAA", "X", 2001, 2.0, 1, 0),
+        ("AAA", "X", 2001, 2.0, 2, 1),           # unchanged restatement
+        ("AAA", "X", 2001, 2.0, 2, 1),           # exact repeat of it
+        ("AAA", "X", 2002, None, 1, 0),
+        ("AAA", "X", 2002, 3.0, 2, 1),           # filled
+        ("AAA", "X", 2003, 4.0, 1, 0),
+        ("AAA", "X", 2003, float("nan"), 2, 1),  # withdrawn (NaN counts as missing)
+        ("AAA", "X", 2004, 5.0, 2, 1),           # new in release 2
+    ]
+    got = {(r.period, r.release_id): r.status for r in ind.release_cell_changes(raw(spark, rows)).collect()}
+    assert got == {
+        (2000, 1): "new", (2000, 2): "revised",
+        (2001, 1): "new", (2001, 2): "unchanged",
+        (2002, 1): "new", (2002, 2): "filled",
+        (2003, 1): "new", (2003, 2): "withdrawn",
+        (2004, 2): "new",
+    }
+    report = {r.release_id: r for r in ind.release_impact(raw(spark, rows), releases(spark, [1, 2, 3])).collect()}
+    r2 = report[2]
+    assert (r2.n_cells, r2.n_new, r2.n_revised, r2.n_unchanged, r2.n_filled, r2.n_withdrawn) == (5, 1, 1, 1, 1, 1)
+    assert abs(r2.mean_abs_pct_revision - 50.0) < 1e-12
+    assert report[3].n_cells == 0 and report[3].mean_abs_pct_revision is None
