@@ -18,6 +18,7 @@ the cost per series is about 2 s n^2 neighbour rows, inherent in exact LOESS.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -48,17 +49,19 @@ def loess_decompose(
     The trend is NULL where fewer than three distinct x carry weight or q < 1.
     """
     by = list(by)
-    pts = df.where(F.col(y).isNotNull() & ~F.isnan(y) & F.col(x).isNotNull()).select(
-        *by, F.col(x).alias("_x"), F.col(y).cast("double").alias("_y")
-    )
+    raw = df.where(F.col(y).isNotNull() & ~F.isnan(y) & F.col(x).isNotNull())
+    pts = raw.select(*by, F.col(x).alias("_x"), F.col(y).cast("double").alias("_y"))
     series = Window.partitionBy(*by)
     pts = pts.withColumn("_i", F.row_number().over(series.orderBy("_x")) - 1).withColumn(
         "_n", F.count(F.lit(1)).over(series)
     )
     q = F.floor(F.lit(float(span)) * F.col("_n") + F.lit(1e-5)).cast("int")
     pts = pts.withColumn("_q", q)
-    # The frame must be a literal: size it for the longest series (one small job).
-    q_max = pts.agg(F.max("_q").alias("m")).collect()[0]["m"] or 0
+    # The frame must be a literal: size it for the longest series.  The
+    # lengths come from a hash aggregation with a map-side step (one small
+    # job) rather than from the ranked rows, which would repeat their sort.
+    n_max = raw.groupBy(*by).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n").alias("m")).collect()[0]["m"] or 0
+    q_max = math.floor(float(span) * n_max + 1e-5)
     reach = max(int(q_max) - 1, 0)
     frame = series.orderBy("_i").rowsBetween(-reach, reach)
     pts = pts.withColumn(
