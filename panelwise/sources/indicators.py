@@ -189,9 +189,13 @@ def wide_pivot(store: DataFrame, indicators: dict[str, str] | None = None) -> Da
 def revision_history(indicator_raw: DataFrame) -> DataFrame:
     """How each cell was revised: releases, first and current figure.
 
-    One aggregation per cell: the first figure is the winner inside the
-    lowest release (latest load, then largest value), found as the minimum
-    of an ordering struct; the current figure is the store's winner.
+    The first figure is the winner inside the lowest release (latest load,
+    then largest value), found as the minimum of an ordering struct; the
+    current figure is the store's winner.  The rows are reduced in two
+    steps, first per (cell, release), combined map-side before the shuffle,
+    then per cell over at most one row per release, so counting releases
+    needs no set of release ids and even a cell delivered millions of times
+    reaches its reducer as one row per release and map task.
     """
     rows = deliveries(indicator_raw)
     value = F.col("value")
@@ -202,12 +206,15 @@ def revision_history(indicator_raw: DataFrame) -> DataFrame:
         (-value).alias("neg_v"),
         value.alias("v"),
     )
-    agg = rows.groupBy(*CELL_KEY).agg(
-        F.size(F.collect_set("release_id")).cast("long").alias("n_releases"),
+    per_release = rows.groupBy(*CELL_KEY, "release_id").agg(
+        F.min(first_order).alias("_f"), F.max(_winner_struct(value)).alias("_l")
+    )
+    agg = per_release.groupBy(*CELL_KEY).agg(
+        F.count(F.lit(1)).cast("long").alias("n_releases"),
         F.min("release_id").alias("first_release"),
         F.max("release_id").alias("last_release"),
-        F.min(first_order).alias("_first"),
-        F.max(_winner_struct(value)).alias("_last"),
+        F.min("_f").alias("_first"),
+        F.max("_l").alias("_last"),
     )
     first_v = F.col("_first.v")
     last_v = F.col("_last.value")
@@ -270,13 +277,13 @@ def release_cell_changes(indicator_raw: DataFrame) -> DataFrame:
 
     Within a release the winner rule picks the release's figure; the figure
     before is that of the latest earlier release delivering the cell, i.e.
-    the cell's current value just before the release.  The rows are
-    partitioned once by the cell key: the per-release reduction and the
-    ordered window over a cell's releases then need no further shuffle, and
-    a cell holds at most one row per release, so even a cell restated in
-    every release stays small.
+    the cell's current value just before the release.  The per-release
+    reduction is combined map-side before its shuffle, so even a cell
+    delivered millions of times leaves each map task as one row per
+    release; the ordered window over a cell's releases then shuffles only
+    those reduced rows, at most one per release and cell.
     """
-    rows = deliveries(indicator_raw).repartition(*CELL_KEY)
+    rows = deliveries(indicator_raw)
     per = rows.groupBy(*CELL_KEY, "release_id").agg(F.max(_winner_struct(F.col("value"))).alias("_w"))
     w = Window.partitionBy(*CELL_KEY).orderBy("release_id")
     value = F.col("_w.value")
