@@ -54,12 +54,6 @@ REASON_NAN_VALUE = "nan_value"
 REASON_NEGATIVE_VALUE = "negative_value"
 
 
-def _ntz_micros(ts: Column) -> Column:
-    """Microseconds since 1970-01-01 of a zone-free timestamp, without a time zone."""
-    epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
-    return F.timestamp_diff("MICROSECOND", epoch, ts)
-
-
 def _winner_struct(value: Column) -> Column:
     """Ordering struct of a delivery: max() over it picks the current row."""
     return F.struct(
@@ -189,34 +183,23 @@ def wide_pivot(store: DataFrame, indicators: dict[str, str] | None = None) -> Da
 def revision_history(indicator_raw: DataFrame) -> DataFrame:
     """How each cell was revised: releases, first and current figure.
 
-    The first figure is the winner inside the lowest release (latest load,
-    then largest value), found as the minimum of an ordering struct; the
-    current figure is the store's winner.  The rows are reduced in two
-    steps, first per (cell, release), combined map-side before the shuffle,
-    then per cell over at most one row per release, so counting releases
-    needs no set of release ids and even a cell delivered millions of times
-    reaches its reducer as one row per release and map task.
+    The rows are reduced in two steps: first to the winner of each (cell,
+    release), combined map-side before the shuffle, then per cell over at
+    most one row per release.  The first figure is the winner of the lowest
+    release, the current figure the winner of the highest.  Counting
+    releases needs no set of release ids, and even a cell delivered millions
+    of times reaches its reducer as one row per release and map task.
     """
     rows = deliveries(indicator_raw)
-    value = F.col("value")
-    first_order = F.struct(
-        F.col("release_id").alias("r"),
-        (-_ntz_micros(F.col("loaded_at"))).alias("neg_ts"),
-        value.isNull().alias("is_null"),
-        (-value).alias("neg_v"),
-        value.alias("v"),
-    )
-    per_release = rows.groupBy(*CELL_KEY, "release_id").agg(
-        F.min(first_order).alias("_f"), F.max(_winner_struct(value)).alias("_l")
-    )
+    per_release = rows.groupBy(*CELL_KEY, "release_id").agg(F.max(_winner_struct(F.col("value"))).alias("_w"))
     agg = per_release.groupBy(*CELL_KEY).agg(
         F.count(F.lit(1)).cast("long").alias("n_releases"),
         F.min("release_id").alias("first_release"),
         F.max("release_id").alias("last_release"),
-        F.min("_f").alias("_first"),
-        F.max("_l").alias("_last"),
+        F.min("_w").alias("_first"),
+        F.max("_w").alias("_last"),
     )
-    first_v = F.col("_first.v")
+    first_v = F.col("_first.value")
     last_v = F.col("_last.value")
     change = last_v - first_v
     return agg.where(F.col("n_releases") >= 2).select(
