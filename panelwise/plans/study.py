@@ -31,10 +31,10 @@ from panelwise.operators.panel import (
     build_panel,
     coverage,
     entity_period_grid,
+    panel_diff,
     panel_entities,
     source_match,
     value_at,
-    panel_diff,
 )
 from panelwise.operators.reshape import expand_scenarios, pivot_periods, unpivot_measures
 from panelwise.operators.scenarios import scenario_means
