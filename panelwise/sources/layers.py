@@ -18,6 +18,13 @@ rerun writes the same layer again.
 ``resolve`` turns a union of layers into one row per key.  The union carries
 a ``_layer`` struct column (major, minor) that orders the layers, for rules
 such as "the newest layer wins"; order-free rules like a maximum ignore it.
+
+With ``key`` given, only the base rows whose key occurs in a later layer
+take part in resolving; the other base rows pass through as they are.  The
+touched keys are found with an anti and a semi join against the distinct
+keys of the later layers, which adaptive execution broadcasts when they are
+small by measured size, so a read or a compaction scans the base without
+shuffling it; when many keys changed the joins fall back to shuffles.
 """
 
 from __future__ import annotations
@@ -77,6 +84,7 @@ class LayeredTable:
         columns: Sequence[str],
         resolve: Callable[[DataFrame], DataFrame],
         compact_every: int = 8,
+        key: Sequence[str] = (),
     ) -> None:
         if compact_every < 1:
             raise ValueError("compact_every must be at least 1")
@@ -85,6 +93,7 @@ class LayeredTable:
         self.columns = list(columns)
         self._resolve = resolve
         self.compact_every = compact_every
+        self.key = list(key)
 
     def _folder(self, kind: str, version: Version) -> str:
         return f"{self.root}/{kind}{format_version(version)}"
@@ -110,6 +119,28 @@ class LayeredTable:
         bases = [i for i, (_, kind) in enumerate(layers) if kind == BASE_PREFIX]
         return layers[bases[-1]:] if bases else layers
 
+    def _merge_onto_base(self, live: list[tuple[Version, str]], changes: DataFrame | None) -> DataFrame:
+        """Resolve the live layers, or the live layers plus ``changes`` (layer-tagged rows)."""
+        deltas = [layer for layer in live if layer[1] == DELTA_PREFIX]
+        later = self._read_layers(deltas) if deltas else None
+        if changes is not None:
+            later = changes if later is None else later.unionByName(changes)
+        base = [layer for layer in live if layer[1] == BASE_PREFIX]
+        if not base:
+            return self._resolve(later)
+        base_version = base[-1][0]
+        base_rows = read_table(self.spark, self._folder(BASE_PREFIX, base_version)).select(*self.columns)
+        if later is None:
+            return base_rows
+        if not self.key:
+            return self._resolve(with_layer(base_rows, base_version).unionByName(later))
+        touched = later.select(*self.key).distinct()
+        on = [F.col(f"_b.{k}").eqNullSafe(F.col(f"_t.{k}")) for k in self.key]
+        untouched = base_rows.alias("_b").join(touched.alias("_t"), on, "left_anti")
+        hit = base_rows.alias("_b").join(touched.alias("_t"), on, "left_semi")
+        resolved = self._resolve(with_layer(hit.select(*self.columns), base_version).unionByName(later))
+        return untouched.select(*self.columns).unionByName(resolved.select(*self.columns))
+
     def _read_layers(self, live: list[tuple[Version, str]]) -> DataFrame:
         parts = [
             with_layer(read_table(self.spark, self._folder(kind, v)).select(*self.columns), v)
@@ -131,9 +162,7 @@ class LayeredTable:
         live = self._live(before)
         if not live:
             return None
-        if len(live) == 1 and live[0][1] == BASE_PREFIX:
-            return read_table(self.spark, self._folder(BASE_PREFIX, live[0][0])).select(*self.columns)
-        return self._resolve(self._read_layers(live)).select(*self.columns)
+        return self._merge_onto_base(live, None).select(*self.columns)
 
     def append(self, version: Version, rows: DataFrame) -> str:
         """Commit ``rows`` (an update, any number of rows per key) as layer ``version``.
@@ -145,10 +174,10 @@ class LayeredTable:
         deltas = sum(1 for _, kind in live if kind == DELTA_PREFIX)
         has_base = any(kind == BASE_PREFIX for _, kind in live)
         if not has_base or deltas + 1 >= self.compact_every:
-            merged = update if not live else self._read_layers(live).unionByName(update)
+            merged = self._merge_onto_base(live, update)
             kind = BASE_PREFIX
         else:
-            merged = update
+            merged = self._resolve(update)
             kind = DELTA_PREFIX
-        write_table(self._resolve(merged).select(*self.columns), self._folder(kind, version))
+        write_table(merged.select(*self.columns), self._folder(kind, version))
         return kind

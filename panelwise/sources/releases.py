@@ -37,7 +37,7 @@ COMPACT_EVERY = 8
 def release_store(spark: SparkSession, store_root: str, compact_every: int = COMPACT_EVERY) -> LayeredTable:
     """The layered current store of a release merge under ``store_root``."""
     return LayeredTable(
-        spark, store_root, STORE_COLUMNS, lambda df: ind.reduce_to_current(df, None), compact_every
+        spark, store_root, STORE_COLUMNS, lambda df: ind.reduce_to_current(df, None), compact_every, ind.CELL_KEY
     )
 
 

@@ -23,7 +23,7 @@ from panelwise.streaming.upsert import COMPACT_EVERY, run_store_stream
 
 def layered_panel(spark: SparkSession, panel_root: str, compact_every: int = COMPACT_EVERY) -> LayeredTable:
     return LayeredTable(
-        spark, panel_root, PANEL_COLUMNS, newest_row_per_key(PANEL_KEY, PANEL_COLUMNS), compact_every
+        spark, panel_root, PANEL_COLUMNS, newest_row_per_key(PANEL_KEY, PANEL_COLUMNS), compact_every, PANEL_KEY
     )
 
 

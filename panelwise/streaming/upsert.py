@@ -30,7 +30,12 @@ COMPACT_EVERY = 8
 def stream_store(spark: SparkSession, store_root: str, compact_every: int = COMPACT_EVERY) -> LayeredTable:
     """The layered store fed by the stream, keeping the delivery count per cell."""
     return LayeredTable(
-        spark, store_root, STORE_COLUMNS, lambda df: ind.reduce_to_current(df, "n_deliveries"), compact_every
+        spark,
+        store_root,
+        STORE_COLUMNS,
+        lambda df: ind.reduce_to_current(df, "n_deliveries"),
+        compact_every,
+        ind.CELL_KEY,
     )
 
 

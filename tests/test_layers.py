@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from panelwise.sources import indicators as ind
@@ -56,9 +57,10 @@ def test_release_layers_match_full_reduce_and_compact(spark, scratch):
     assert release_store(spark, root, 3).layers()[-1][0] == (7, 1)
 
 
-def test_newest_layer_wins_per_key(spark, scratch):
+@pytest.mark.parametrize("key", [(), ("k", "p")])
+def test_newest_layer_wins_per_key(spark, scratch, key):
     cols = ["k", "p", "x"]
-    table = LayeredTable(spark, f"{scratch}/t", cols, newest_row_per_key(["k", "p"], cols), compact_every=4)
+    table = LayeredTable(spark, f"{scratch}/t", cols, newest_row_per_key(["k", "p"], cols), compact_every=4, key=key)
 
     def mk(rows):
         return spark.createDataFrame(rows, "k string, p int, x double")
@@ -74,3 +76,23 @@ def test_newest_layer_wins_per_key(spark, scratch):
     # Rewriting a committed layer from the same input changes nothing.
     table.append((2, 0), mk([("a", 1, None)]))
     assert sorted(map(tuple, table.read().collect()), key=str) == got
+
+
+def test_keyed_read_passes_untouched_base_rows_through(spark, scratch):
+    cols = ["k", "p", "x"]
+    table = LayeredTable(spark, f"{scratch}/t", cols, newest_row_per_key(["k", "p"], cols), compact_every=3,
+                         key=["k", "p"])
+
+    def mk(rows):
+        return spark.createDataFrame(rows, "k string, p int, x double")
+
+    # A null key part is a key like any other.
+    table.append((1, 0), mk([("a", 1, 1.0), ("b", 1, 2.0), (None, 1, 3.0), ("c", None, 4.0)]))
+    table.append((2, 0), mk([("b", 1, 20.0), (None, 1, 30.0)]))
+    table.append((3, 0), mk([("d", 2, 5.0), ("c", None, None)]))
+    before = [("a", 1, 1.0), ("b", 1, 20.0), (None, 1, 30.0), ("c", None, None), ("d", 2, 5.0)]
+    assert sorted(map(tuple, table.read().collect()), key=str) == sorted(before, key=str)
+    table.append((4, 0), mk([("a", 1, 10.0)]))  # fourth layer: compacted base
+    after = [("a", 1, 10.0)] + before[1:]
+    assert sorted(map(tuple, table.read().collect()), key=str) == sorted(after, key=str)
+    assert [kind for _, kind in table.layers()] == [BASE_PREFIX, DELTA_PREFIX, DELTA_PREFIX, BASE_PREFIX]
