@@ -203,3 +203,16 @@ def test_panel_diff_labels_every_kind_of_change(spark):
         ("BBB", 2000, "b"): (7.0, None, None, "dropped_row"),
         ("DDD", 2000, "a"): (None, 9.0, None, "new_row"),
     }
+
+
+def test_one_row_values_reach_every_row_and_empty_gives_null(spark):
+    from panelwise.functions.columns import one_row_values
+
+    rows = spark.createDataFrame([(1, 2.0), (2, 4.0), (3, None)], "k int, x double")
+    stats = one_row_values(rows.agg(F.avg("x").alias("m"), F.max("k").alias("top")))
+    got = {r.k: (r.d, r.top) for r in rows.select("k", (F.col("x") - stats["m"]).alias("d"), stats["top"].alias("top")).collect()}
+    assert got == {1: (-1.0, 3), 2: (1.0, 3), 3: (None, 3)}
+    empty = one_row_values(rows.where(F.col("k") > 9).select("x"))
+    assert rows.select(empty["x"].alias("e")).distinct().collect()[0].e is None
+    with pytest.raises(Exception):
+        rows.select(one_row_values(rows.select("x"))["x"].alias("e")).collect()
