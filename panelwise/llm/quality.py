@@ -62,7 +62,7 @@ def train(texts: list[str], labels: list[int], size: int = 8, epochs: int = 6, r
     layer, bias = rng.normal(0, 0.1, (size, 2)), np.zeros(2)
     if len(set(labels)) < 2:
         return np.zeros(BUCKETS, np.float32), 0.0
-    data = [document_features(t.encode()) for t in texts]
+    data = [(ids.astype(np.int32), weight.astype(np.float32)) for ids, weight in (document_features(t.encode()) for t in texts)]
     share = np.bincount(labels, minlength=2) / len(labels)
     for epoch in range(epochs):
         step = rate * (1 - epoch / epochs)

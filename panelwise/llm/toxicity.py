@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import math
 import re
+from array import array
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -48,20 +50,25 @@ def train(texts: list[str], labels: list[int], epochs: int = 200, rate: float =
     Features of fewer than ``min_texts`` training texts are left out.  Without
     both classes in the sample every sentence gets a probability of nearly 0.
     """
-    bags = [[sentence_features(s) for s in SENTENCE.findall(t.encode())] for t in texts]
-    spread = Counter(w for bag in bags for w in set().union(*bag))
+    # Sentences are cut twice, since the features of all texts at once would fill the driver's memory.
+    def bag(text: str) -> Iterator[set[bytes]]:
+        return map(sentence_features, SENTENCE.findall(text.encode()))
+
+    spread = Counter(w for t in texts for w in set().union(*bag(t)))
     vocabulary = {w: i for i, w in enumerate(sorted(w for w, n in spread.items() if n >= min_texts))}
+    del spread
     y = np.array(labels, dtype=float)
     if not vocabulary or y.min(initial=1) == y.max(initial=0):
         return SentenceModel({}, -12.0)
-    word, sentence, document = [], [], []
-    for d, bag in enumerate(bags):
-        for s in bag:
-            ids = [vocabulary[w] for w in s if w in vocabulary]
-            word += ids
-            sentence += [len(document)] * len(ids)
+    word, sizes, document = array("i"), array("i"), array("i")
+    for d, text in enumerate(texts):
+        for features in bag(text):
+            ids = [vocabulary[w] for w in features if w in vocabulary]
+            word.extend(ids)
+            sizes.append(len(ids))
             document.append(d)
-    word, sentence, document = (np.array(x, dtype=np.int64) for x in (word, sentence, document))
+    word, document = np.array(word), np.array(document)
+    sentence = np.repeat(np.arange(len(sizes)), sizes)
     theta = np.zeros(len(vocabulary) + 1)
     theta[-1] = -5.0
     mean, square = np.zeros_like(theta), np.zeros_like(theta)
@@ -118,7 +125,7 @@ def toxicity(text: Column | str, model: SentenceModel) -> Column:
     return scored(text)
 
 
-def fit(documents: DataFrame, labels: DataFrame, per_class: int = 3000) -> SentenceModel:
+def fit(documents: DataFrame, labels: DataFrame, per_class: int = 2000) -> SentenceModel:
     """Train on at most ``per_class`` toxic and as many clean documents, of ids whose crc32 modulo 3 is not 1."""
     return train(*labelled_sample(documents, labels, "toxic", remainder("doc_id", 3) != 1, per_class))
 
