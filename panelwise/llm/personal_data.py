@@ -110,14 +110,17 @@ def disclosing_terms(documents: DataFrame, found: DataFrame) -> DataFrame:
     places = F.concat(_terms(F.col("before"), F.col("start") - F.char_length("before")), _terms(F.col("after"), F.col("stop")))
     near = stored(near.select("row", "doc_id", "digest", "value", F.xxhash64("before", "after").alias("context"), F.inline(places)), "entity-terms")
     pairs = near.groupBy("value", "term").agg(F.count_distinct("row").alias("together"), F.count_distinct("context").alias("contexts"))
-    pairs = stored(pairs.where(F.col("contexts") >= LEAST_CONTEXTS), "entity-term-pairs")
+    # A term is in at least as many documents as it stands near entities in: common words drop out here.
+    around = near.groupBy("term").agg(F.count_distinct("row").alias("documents"))
+    doubt = -F.log2(F.col("together") / F.greatest("documents", "together"))
+    pairs = pairs.where(F.col("contexts") >= LEAST_CONTEXTS).join(around, "term").where(doubt <= DOUBT_BITS).drop("documents")
+    pairs = stored(pairs, "entity-term-pairs")
     terms = pairs.select("term").distinct()
     few = pairs.count() <= SENT_ROWS
     if few:
         terms = F.broadcast(terms)
     words = documents.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
     known = words.join(terms, "term", "left_semi").groupBy("term").agg(F.count("*").alias("documents"))
-    doubt = -F.log2(F.col("together") / F.greatest("documents", "together"))
     telling = stored(pairs.join(known, "term").where(doubt <= DOUBT_BITS).select("value", "term"), "disclosing-terms")
     return near.join(F.broadcast(telling) if few else telling, ["value", "term"], "left_semi").select("row", "doc_id", "digest", "start", "stop").distinct()
 
