@@ -3,8 +3,9 @@
 An archive is read in splits.  Tasks cut their splits at every record mark and
 emit, for each mark, where the record after it would begin according to the
 length in its header.  A mark may also stand inside a payload, with a header
-that looks right.  Pointer jumping from the start of each file therefore keeps
-only the marks that the chain of records reaches.
+that looks right.  Marks that lead from one to the next are joined to runs, and
+pointer jumping over the runs, from the start of each file, keeps only the marks
+that the chain of records reaches.
 """
 
 from __future__ import annotations
@@ -128,19 +129,34 @@ def _placed(parsed: DataFrame) -> DataFrame:
     return placed.withColumn("offset", F.col("offset") + F.col("earlier") - len(MARK)).drop("earlier").where("offset >= 0")
 
 
+def chains(links: DataFrame) -> DataFrame:
+    """Adds ``chain`` to candidates: the first of a run in which each leads to the one after it.
+
+    ``links`` has ``file``, ``split``, ``offset`` and ``next``.  Runs end with
+    their split, and before every place that a jump from elsewhere leads to, so
+    a run is reached as a whole or not at all.
+    """
+    order = Window.partitionBy("file", "split").orderBy("offset")
+    ordered = links.withColumns({"led": F.coalesce(F.lag("next").over(order) == F.col("offset"), F.lit(False)), "leads": F.coalesce(F.lead("offset").over(order) == F.col("next"), F.lit(False))})
+    ordered = stored(ordered, "archive-links")
+    jumped = ordered.where("not leads and next is not null").select("file", F.col("next").alias("offset")).distinct().withColumn("target", F.lit(True))
+    marked = ordered.join(jumped, ["file", "offset"], "left")
+    first = F.when(~F.col("led") | F.col("target").isNotNull(), F.col("offset"))
+    return marked.withColumn("chain", F.last(first, ignorenulls=True).over(order)).drop("led", "leads", "target")
+
+
 def reachable(links: DataFrame) -> DataFrame:
-    """``file`` and ``offset`` of the records that the chain from each file's start reaches.
+    """``file`` and ``offset`` of the nodes that can be reached from offset 0 of their file.
 
-    ``links`` has ``file``, ``offset`` and ``next`` of every candidate.  Each
-    round doubles the length of the jumps, so a file of n records takes about
-    log2(n) rounds.
+    ``links`` has ``file``, ``offset`` and ``next`` of every node.  Each round
+    doubles the length of the jumps, so n nodes take about log2(n) rounds.
     """
-    jumps = links.where("next is not null").checkpoint()
-    reached = links.where("offset = 0").select("file", "offset").checkpoint()
+    links = links.checkpoint()
+    jumps, reached = links, links.where("offset = 0").select("file", "offset")
     count = reached.count()
     while True:
         landed = reached.join(jumps, ["file", "offset"]).select("file", F.col("next").alias("offset"))
-        reached = reached.unionAll(landed.join(links.select("file", "offset"), ["file", "offset"], "left_semi")).distinct().checkpoint()
+        reached = reached.unionAll(landed.join(links, ["file", "offset"], "left_semi")).distinct().checkpoint()
         if (now := reached.count()) == count:
             return reached
         count = now
@@ -156,7 +172,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     Archives may be plain or compressed; plain ones are read in splits.
     """
     parsed = stored(_placed(_parsed(_pieces(spark, path))), "archive-records")
-    kept = reachable(parsed.select("file", "offset", (F.col("offset") + F.col("record_length")).alias("next")))
+    runs = stored(chains(parsed.select("file", "split", "offset", (F.col("offset") + F.col("record_length")).alias("next"))), "archive-chains")
+    ends = runs.groupBy("file", F.col("chain").alias("offset")).agg(F.max_by("next", "offset").alias("next"))
+    kept = runs.join(reachable(ends).withColumnRenamed("offset", "chain"), ["file", "chain"], "left_semi").select("file", "offset")
     records = parsed.join(kept, ["file", "offset"], "left_semi")
     whole = records.where("digest is not null")
     if not records.where("digest is null").isEmpty():
