@@ -147,6 +147,8 @@ def one_of_each(spark: SparkSession, documents: DataFrame, root: str) -> DataFra
 
     Of rows that repeat this id one stays.
     """
-    kept = near_duplicates(documents).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept")).distinct()
-    rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"))
-    return rows.join(kept, rows.id.eqNullSafe(kept.kept), "left_semi").dropDuplicates(["id"]).select("row.*")
+    # A null id gets a key of its own, so that one plain equality deals the texts out once for both steps.
+    key = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
+    kept = near_duplicates(documents).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(key.alias("key")).distinct()
+    rows = documents.select(F.struct("*").alias("row"), key.alias("key"))
+    return rows.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
