@@ -102,14 +102,14 @@ def classify_every_period(
 ) -> DataFrame:
     """Apply the level split at every period and count how often each entity is high.
 
-    One grouped median per period (distributed selection), joined back by
-    period, then one aggregation per entity.
+    One grouped median per period, sent to all rows (the window bounds the
+    number of periods), then one aggregation per entity.
     """
     rows = panel.where(
         F.col("period").between(first_period, last_period) & F.col(value).isNotNull() & ~F.isnan(value)
     ).select(entity, "period", value)
     cuts = median_cut(rows, value, ["period"])
-    labelled = rows.join(cuts, on="period", how="inner").withColumn(
+    labelled = rows.join(F.broadcast(cuts), on="period", how="inner").withColumn(
         "_grp", _label(F.col(value), F.col("_cut"), *labels)
     )
     out = labelled.groupBy(entity).agg(

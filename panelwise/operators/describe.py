@@ -63,4 +63,4 @@ def describe_pooled(df: DataFrame, value: str) -> DataFrame:
         F.max("_x").alias("max"),
     )
     med = exact_quantiles(vals, "_x", {"median": 0.5}).select("median")
-    return moments.join(med, F.lit(True), how="left").select(*STAT_COLUMNS)
+    return moments.withColumn("median", med.scalar()).select(*STAT_COLUMNS)

@@ -70,7 +70,8 @@ def iqr_fences(
         (F.col("q1") - F.lit(k) * iqr).alias("lower"),
         (F.col("q3") + F.lit(k) * iqr).alias("upper"),
     )
-    flagged = long.join(fences.select(*keys, "lower", "upper"), on=keys, how="inner")
+    # One row per variable and group, whose number the study fixes: sent to the values, which stay where they are.
+    flagged = long.join(F.broadcast(fences.select(*keys, "lower", "upper")), on=keys, how="inner")
     counts = flagged.groupBy(*keys).agg(
         F.count_if((F.col("value") < F.col("lower")) | (F.col("value") > F.col("upper")))
         .cast("long")

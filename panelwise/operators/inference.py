@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelwise.functions.columns import one_row_values
@@ -21,7 +21,6 @@ from panelwise.functions.distributions import (
     t_quantile,
     t_two_sided_p,
 )
-from panelwise.operators.ordering import with_group_positions
 
 # --------------------------------------------------------------------------
 # Welch two-sample t test
@@ -109,26 +108,34 @@ def _poly(coefs: Sequence[float], x: Column) -> Column:
     return out
 
 
+# The approximation holds up to this many values.
+LARGEST_SAMPLE = 5000
+
+
 def shapiro_wilk(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """Shapiro-Wilk W and its p-value per group (Royston's approximation).
 
-    Values are ranked inside each group with the distributed ranking; each
-    row gets its normal score m_i = Phi^-1((i - 3/8) / (n + 1/4)), and one
+    Only groups of up to 5000 values are ranked, since larger ones have no
+    result; so ranks take one window of bounded size per group.  Each row gets its normal score m_i = Phi^-1((i - 3/8) / (n + 1/4)), and one
     grouped aggregation collects sum m_i^2, sum m_i x_i over the middle
     ranks, the two lowest and two highest values and the centred sum of
     squares.  W and p are NULL for n < 3, n > 5000 or constant values.
     """
-    by = list(by)
-    vals = df.select(*by, F.col(value).cast("double").alias("_x")).where(
+    keys = list(by) or ["_all"]
+    vals = df.select(*(by or [F.lit(0).alias("_all")]), F.col(value).cast("double").alias("_x")).where(
         F.col("_x").isNotNull() & ~F.isnan("_x")
     )
-    ranked = with_group_positions(vals, by, [F.col("_x").asc()], "_pos", "_n")
-    i = F.col("_pos") + 1
+    sizes = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    small = sizes.where(F.col("_n") <= LARGEST_SAMPLE).alias("_s")
+    same = [F.col(f"_v.{k}").eqNullSafe(F.col(f"_s.{k}")) for k in keys]
+    ranked = vals.alias("_v").join(small, same).select("_v.*", "_n").withColumn(
+        "_pos", F.row_number().over(Window.partitionBy(*keys).orderBy("_x"))
+    )
+    i = F.col("_pos")
     n = F.col("_n")
     ranked = ranked.withColumn("_m", normal_quantile((i - 0.375) / (n + 0.25)))
     middle = (i > 2) & (i < n - 1)
-    stats = ranked.groupBy(*by).agg(
-        F.max("_n").alias("n"),
+    stats = ranked.groupBy(*keys).agg(
         F.sum(F.col("_m") * F.col("_m")).alias("_S"),
         F.sum(F.when(middle, F.col("_m") * F.col("_x"))).alias("_mx_mid"),
         F.max(F.when(i == 1, F.col("_x"))).alias("_x1"),
@@ -141,7 +148,9 @@ def shapiro_wilk(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame
         F.min("_x").alias("_min"),
         F.max("_x").alias("_max"),
     )
-    return _shapiro_from_stats(stats, by)
+    same = [F.col(f"_g.{k}").eqNullSafe(F.col(f"_r.{k}")) for k in keys]
+    stats = sizes.alias("_g").join(stats.alias("_r"), same, "left").select("_g.*", *[f"_r.{c}" for c in stats.columns if c not in keys])
+    return _shapiro_from_stats(stats.withColumnRenamed("_n", "n"), by)
 
 
 def _shapiro_from_stats(stats: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -165,7 +174,7 @@ def _shapiro_from_stats(stats: DataFrame, by: Sequence[str]) -> DataFrame:
     )
     ax3 = F.lit(math.sqrt(0.5)) * (F.col("_xn") - F.col("_x1"))
     sst = F.col("_varp") * n
-    valid = (n >= 3) & (n <= 5000) & (F.col("_max") > F.col("_min"))
+    valid = (n >= 3) & (n <= LARGEST_SAMPLE) & (F.col("_max") > F.col("_min"))
     w = F.when(n == 3, ax3 * ax3 / sst).otherwise(ax * ax / sst)
     w = F.when(valid, F.least(w, F.lit(1.0)))
     out = stats.withColumn("w", w)

@@ -1,22 +1,15 @@
 """Distributed positions and exact order statistics.
 
 Sorting a whole table, or a whole group, inside one task does not scale.  The
-operators here rank rows with a range-partitioned sort instead: rows are
-range-partitioned on the sort key and sorted inside each partition, each
-partition counts its rows per group, and a small table of running offsets
-turns the position inside a partition into a position inside the group.
-Only that offsets table (at most partitions + groups rows) is combined
-across partitions, so no task ever holds more than its own partition.
-
-The ranked rows are read twice (for the counts and for the positions), and
-the range bounds come from sampling, whose outcome depends on the order rows
-arrive in.  The ranked projection is therefore checkpointed to the shared
-checkpoint folder once, so both reads see the same partitions, also after an
-executor is lost.
-
-Positions count from 0 inside each group (or the whole table without groups).
-Ties in the sort key receive distinct, consecutive positions; quantiles only
-read the values at given positions, so how ties are ordered does not matter.
+operators here range-partition the rows on the sort key and sort inside each
+partition; every partition counts its rows per group, and a small table of
+running offsets (at most partitions + groups rows) turns places inside a
+partition into places inside the group.  The same steps run at every size.
+
+The sorted rows are read twice (for the counts and for the places), and range
+bounds come from sampling, whose outcome depends on the order rows arrive in.
+They are therefore checkpointed to the shared checkpoint folder once, so both
+reads see the same partitions, also after an executor is lost.
 """
 
 from __future__ import annotations
@@ -28,106 +21,35 @@ from pyspark.sql import functions as F
 
 from panelwise.session import shared_dir
 
-# A partition id sits above bit 33 of monotonically_increasing_id().
-_ID_SHIFT = 33
 
-# Largest group (in rows) that may be ranked or summarised inside one task.
-# Groups are counted first (one small job); up to this size Spark's exact
-# in-memory aggregates and windows are used, beyond it the distributed
-# selection below, so no task ever holds more than this many values.
-IN_MEMORY_GROUP_LIMIT = 1_000_000
+def _running_counts(df: DataFrame, by: Sequence[str], order: Sequence[Column], weight: Column) -> DataFrame:
+    """Add ``_before`` and ``_n``: the weight that sorts before each row in its group, and the group's whole weight.
 
-
-def largest_group(df: DataFrame, by: Sequence[str]) -> int:
-    """Row count of the largest group (0 when empty): one aggregation job."""
-    by = list(by)
-    if by:
-        counts = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_c")).agg(F.max("_c").alias("_m"))
-    else:
-        counts = df.agg(F.count(F.lit(1)).alias("_m"))
-    m = counts.collect()[0]["_m"]
-    return int(m or 0)
-
-
-def _partitions(df: DataFrame) -> int:
-    conf = df.sparkSession.conf
-    return int(conf.get("spark.sql.shuffle.partitions", "200"))
-
-
-def with_group_positions(
-    df: DataFrame,
-    by: Sequence[str],
-    order: Sequence[Column],
-    position_col: str = "_pos",
-    size_col: str | None = "_n",
-    num_partitions: int | None = None,
-    in_memory_limit: int | None = IN_MEMORY_GROUP_LIMIT,
-) -> DataFrame:
-    """Add the 0-based position of each row inside its group, in ``order``.
-
-    ``by`` lists grouping columns (empty for one global ranking), ``order``
-    the sort expressions after the grouping columns.  Adds ``position_col``
-    and, when ``size_col`` is given, the group's row count.  Groups no larger
-    than ``in_memory_limit`` rows are ranked with a window; otherwise (or
-    with ``in_memory_limit=None``) by the distributed method.
+    Rows that are equal in ``by`` and ``order`` count in no particular order.
     """
     by = list(by)
-    if in_memory_limit and largest_group(df, by) <= in_memory_limit:
-        group = Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))
-        out = df.withColumn(position_col, (F.row_number().over(group.orderBy(*order)) - 1).cast("long"))
-        if size_col:
-            out = out.withColumn(size_col, F.count(F.lit(1)).over(group).cast("long"))
-        return out
-    n_parts = num_partitions or _partitions(df)
     keys = [F.col(c).asc() for c in by] + list(order)
-    ranked = (
-        df.repartitionByRange(n_parts, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn(
-            "_local",
-            F.monotonically_increasing_id()
-            - F.shiftleft(F.col("_pid").cast("long"), _ID_SHIFT),
-        )
-    )
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     shared_dir(df.sparkSession)
-    ranked = ranked.checkpoint(eager=True)
-    per_part = ranked.groupBy("_pid", *by).agg(
-        F.count(F.lit(1)).alias("_cnt"), F.min("_local").alias("_first")
-    )
+    ranged = df.withColumn("_w", weight.cast("long")).repartitionByRange(partitions, *keys).withColumn("_part", F.spark_partition_id()).checkpoint()
     group = Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))
-    before = group.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_part.withColumn(
-        "_off", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).cast("long")
-    )
-    if size_col:
-        offsets = offsets.withColumn(size_col, F.sum("_cnt").over(group).cast("long"))
-    offsets = offsets.drop("_cnt")
-    out = ranked.join(offsets, on=["_pid", *by], how="inner").withColumn(
-        position_col, F.col("_off") + F.col("_local") - F.col("_first")
+    earlier = group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy("_part", *by).agg(F.sum("_w").alias("_of_part")).select(
+        F.col("_part"), *by, F.coalesce(F.sum("_of_part").over(earlier), F.lit(0)).alias("_offset"), F.sum("_of_part").over(group).alias("_n")
     )
-    return out.drop("_pid", "_local", "_first", "_off")
+    within = Window.partitionBy("_part", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    counted = ranged.withColumn("_within", F.coalesce(F.sum("_w").over(within), F.lit(0)))
+    on = [F.col(f"_r.{c}").eqNullSafe(F.col(f"_o.{c}")) for c in ["_part", *by]]
+    joined = counted.alias("_r").join(offsets.alias("_o"), on)
+    return joined.select(*[F.col(f"_r.{c}") for c in [*df.columns, "_w"]], (F.col("_offset") + F.col("_within")).alias("_before"), "_n")
 
 
-def with_positions(
-    df: DataFrame,
-    order: Sequence[Column],
-    position_col: str = "position",
-    in_memory_limit: int | None = IN_MEMORY_GROUP_LIMIT,
-) -> DataFrame:
-    """Number all rows 1..N in ``order``; beyond ``in_memory_limit`` rows
-    without a single-partition sort."""
-    out = with_group_positions(df, [], order, position_col="_p0", size_col=None, in_memory_limit=in_memory_limit)
-    return out.withColumn(position_col, (F.col("_p0") + 1).cast("long")).drop("_p0")
+def with_positions(df: DataFrame, order: Sequence[Column], position_col: str = "position") -> DataFrame:
+    """Number all rows 1..N in ``order``, without sorting the table in one task."""
+    return _running_counts(df, [], order, F.lit(1)).withColumn(position_col, F.col("_before") + 1).drop("_w", "_before", "_n")
 
 
-def exact_quantiles(
-    df: DataFrame,
-    value: str,
-    probs: dict[str, float],
-    by: Sequence[str] = (),
-    in_memory_limit: int | None = IN_MEMORY_GROUP_LIMIT,
-) -> DataFrame:
+def exact_quantiles(df: DataFrame, value: str, probs: dict[str, float], by: Sequence[str] = ()) -> DataFrame:
     """Exact quantiles of ``value`` per group, by linear interpolation.
 
     For probability p over the n non-null values sorted ascending, the
@@ -135,46 +57,26 @@ def exact_quantiles(
     and lo = floor(h), positions counted from 0 (the "type 7" definition,
     which averages the middle pair for the median).  Returns one row per
     group with at least one value: the ``by`` columns, ``n`` and one column
-    per entry of ``probs``.  Groups up to ``in_memory_limit`` values use
-    Spark's exact ``percentile`` (same definition); larger ones the
-    distributed selection.
+    per entry of ``probs``.  Rows are first counted per distinct value, so a
+    value that holds most of a group is one row when values are ranked.
     """
     by = list(by)
     for name, p in probs.items():
         if not 0.0 <= p <= 1.0:
             raise ValueError(f"probability {name}={p} outside [0, 1]")
-    vals = df.select(*by, F.col(value).cast("double").alias("_v")).where(
-        F.col("_v").isNotNull() & ~F.isnan("_v")
-    )
-    if in_memory_limit and largest_group(vals, by) <= in_memory_limit:
-        names = list(probs)
-        agg = vals.groupBy(*by).agg(
-            F.count(F.lit(1)).alias("n"),
-            F.percentile("_v", [float(probs[k]) for k in names]).alias("_q"),
-        )
-        return agg.select(*by, "n", *[F.col("_q")[i].alias(k) for i, k in enumerate(names)])
-    ranked = with_group_positions(vals, by, [F.col("_v").asc()], "_pos", "_n", in_memory_limit=None)
-    wanted = []
-    for p in probs.values():
-        h = (F.col("_n") - 1).cast("double") * F.lit(float(p))
-        wanted += [F.floor(h).cast("long"), F.ceil(h).cast("long")]
-    picked = ranked.where(F.array_contains(F.array(*wanted), F.col("_pos")))
+    vals = df.select(*by, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    counts = vals.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    ranked = _running_counts(counts, by, [F.col("_v").asc()], F.col("_c"))
+
+    def at(position: Column) -> Column:
+        return F.max(F.when((F.col("_before") <= position) & (position < F.col("_before") + F.col("_w")), F.col("_v")))
+
     aggs = [F.max("_n").alias("n")]
     for name, p in probs.items():
-        h = (F.col("_n") - 1).cast("double") * F.lit(float(p))
-        lo_pos = F.floor(h).cast("long")
-        hi_pos = F.ceil(h).cast("long")
-        aggs += [
-            F.max(F.when(F.col("_pos") == lo_pos, F.col("_v"))).alias(f"_{name}_lo"),
-            F.max(F.when(F.col("_pos") == hi_pos, F.col("_v"))).alias(f"_{name}_hi"),
-            F.max(h - F.floor(h)).alias(f"_{name}_frac"),
-        ]
-    agg = picked.groupBy(*by).agg(*aggs)
-    cols = [*by, F.col("n")]
-    for name in probs:
-        lo, hi, frac = F.col(f"_{name}_lo"), F.col(f"_{name}_hi"), F.col(f"_{name}_frac")
-        cols.append(F.when(frac == 0, lo).otherwise(lo + frac * (hi - lo)).alias(name))
-    return agg.select(*cols)
+        h = (F.col("_n") - 1) * F.lit(float(p))
+        aggs += [at(F.floor(h)).alias(f"_{name}_lo"), at(F.ceil(h)).alias(f"_{name}_hi"), F.max(h - F.floor(h)).alias(f"_{name}_part")]
+    quantiles = [(F.col(f"_{q}_lo") + F.col(f"_{q}_part") * (F.col(f"_{q}_hi") - F.col(f"_{q}_lo"))).alias(q) for q in probs]
+    return ranked.groupBy(*by).agg(*aggs).select(*by, "n", *quantiles)
 
 
 def approx_quantiles(

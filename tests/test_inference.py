@@ -141,6 +141,17 @@ def test_shapiro_wilk_published_example(spark):
     assert shapiro_wilk(shifted, "v", ["grp"]).collect()[0].w == pytest.approx(r.w, rel=1e-9)
 
 
+def test_shapiro_wilk_published_larger_samples(spark):
+    heights = [float(h) for h in range(58, 73)]
+    mileage = [21, 21, 22.8, 21.4, 18.7, 18.1, 14.3, 24.4, 22.8, 19.2, 17.8, 16.4, 17.3, 15.2, 10.4, 10.4, 14.7, 32.4, 30.4, 33.9]
+    mileage += [21.5, 15.5, 15.2, 13.3, 19.2, 27.3, 26, 30.4, 15.8, 19.7, 15, 21.4]
+    rows = [("heights", v) for v in heights] + [("mileage", float(v)) for v in mileage] + [("large", float(i)) for i in range(5001)]
+    out = {r.grp: r for r in shapiro_wilk(spark.createDataFrame(rows, "grp string, v double"), "v", ["grp"]).collect()}
+    assert (round(out["heights"].w, 5), round(out["heights"].p_value, 4)) == (0.96359, 0.7545)
+    assert (round(out["mileage"].w, 5), round(out["mileage"].p_value, 4)) == (0.94756, 0.1229)
+    assert (out["large"].n, out["large"].w) == (5001, None)
+
+
 def test_shapiro_wilk_undefined_cases(spark):
     rows = [("two", 1.0), ("two", 2.0), ("const", 5.0), ("const", 5.0), ("const", 5.0)]
     df = spark.createDataFrame(rows, "grp string, v double")

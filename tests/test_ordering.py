@@ -1,26 +1,19 @@
 import random
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
-from panelwise.operators.ordering import approx_quantiles, exact_quantiles, with_group_positions, with_positions
+from panelwise.operators.ordering import approx_quantiles, exact_quantiles, with_positions
 
 
-# Both ways: Spark's in-memory aggregates under the size limit, and the
-# distributed selection (limit switched off).
-LIMITS = [1_000_000, None]
 
-
-@pytest.mark.parametrize("limit", LIMITS)
-def test_quartiles_interpolate(spark, limit):
+def test_quartiles_interpolate(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (4.0,), (10.0,), (None,)], "v double")
-    r = exact_quantiles(df, "v", {"q1": 0.25, "med": 0.5, "q3": 0.75}, in_memory_limit=limit).collect()[0]
+    r = exact_quantiles(df, "v", {"q1": 0.25, "med": 0.5, "q3": 0.75}).collect()[0]
     assert (r.n, r.q1, r.med, r.q3) == (4, 1.75, 3.0, 5.5)
 
 
-@pytest.mark.parametrize("limit", LIMITS)
-def test_grouped_quantiles_match_numpy_after_repartition(spark, limit):
+def test_grouped_quantiles_match_numpy_after_repartition(spark):
     rng = random.Random(7)
     rows = []
     for g in ["a", "b", "c"]:
@@ -28,7 +21,7 @@ def test_grouped_quantiles_match_numpy_after_repartition(spark, limit):
         # repeated values are deliberate: ties must not change the result
         rows += [(g, float(rng.choice([1, 2, 2, 3, rng.random() * 100]))) for _ in range(n)]
     df = spark.createDataFrame(rows, "g string, v double").repartition(5)
-    got = {r.g: r for r in exact_quantiles(df, "v", {"p10": 0.1, "med": 0.5, "p90": 0.9}, ["g"], limit).collect()}
+    got = {r.g: r for r in exact_quantiles(df, "v", {"p10": 0.1, "med": 0.5, "p90": 0.9}, ["g"]).collect()}
     for g in ["a", "b", "c"]:
         vals = np.array([v for k, v in rows if k == g])
         assert got[g].n == len(vals)
@@ -36,30 +29,37 @@ def test_grouped_quantiles_match_numpy_after_repartition(spark, limit):
             assert abs(getattr(got[g], name) - np.quantile(vals, p)) < 1e-9
 
 
-@pytest.mark.parametrize("limit", LIMITS)
-def test_group_without_values_has_no_row(spark, limit):
+def test_group_without_values_has_no_row(spark):
     df = spark.createDataFrame([("a", 1.0), ("b", None)], "g string, v double")
-    got = exact_quantiles(df, "v", {"med": 0.5}, ["g"], limit).collect()
+    got = exact_quantiles(df, "v", {"med": 0.5}, ["g"]).collect()
     assert [r.g for r in got] == ["a"]
 
 
-@pytest.mark.parametrize("limit", LIMITS)
-def test_positions_are_a_permutation_in_order(spark, limit):
+def test_positions_are_a_permutation_in_order(spark):
     rows = [(i % 7, float((i * 37) % 11)) for i in range(200)]
     df = spark.createDataFrame(rows, "k int, v double").repartition(6)
-    out = with_positions(df, [F.col("v").asc(), F.col("k").desc()], in_memory_limit=limit).collect()
+    out = with_positions(df, [F.col("v").asc(), F.col("k").desc()]).collect()
     pos = sorted(r.position for r in out)
     assert pos == list(range(1, 201))
     ordered = [(r.v, -r.k) for r in sorted(out, key=lambda r: r.position)]
     assert ordered == sorted(ordered)
 
 
-@pytest.mark.parametrize("limit", LIMITS)
-def test_group_positions_restart_per_group(spark, limit):
-    df = spark.createDataFrame([("a", 3.0), ("a", 1.0), ("b", 5.0), ("a", 2.0)], "g string, v double")
-    out = with_group_positions(df, ["g"], [F.col("v").asc()], in_memory_limit=limit).collect()
-    got = sorted((r.g, r.v, r._pos, r._n) for r in out)
-    assert got == [("a", 1.0, 0, 3), ("a", 2.0, 1, 3), ("a", 3.0, 2, 3), ("b", 5.0, 0, 1)]
+def test_a_value_that_holds_most_rows(spark):
+    df = spark.range(20_000).select(F.when(F.col("id") % 10 == 0, F.col("id").cast("double")).otherwise(5.0).alias("v"), (F.col("id") % 2).alias("g"))
+    vals = [float(i) if i % 10 == 0 else 5.0 for i in range(20_000)]
+    r = exact_quantiles(df, "v", {"p5": 0.05, "med": 0.5, "p95": 0.95}).first()
+    assert (r.n, r.p5, r.med, r.p95) == (20_000, *np.quantile(vals, [0.05, 0.5, 0.95]))
+    even = {r.g: r.med for r in exact_quantiles(df, "v", {"med": 0.85}, ["g"]).collect()}
+    assert even == {g: np.quantile(vals[g::2], 0.85) for g in (0, 1)}
+
+
+def test_ranking_sorts_no_table_in_one_task(spark):
+    df = spark.range(1000).select(F.col("id").cast("double").alias("v"))
+    for out in (with_positions(df, [F.col("v").asc()]), exact_quantiles(df, "v", {"med": 0.5})):
+        lines = out._jdf.queryExecution().executedPlan().toString().splitlines()
+        gathered = [lines[i + 1] for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
+        assert all("keys=[_part" in child or "partial_" in child for child in gathered), gathered
 
 
 def test_approx_quantiles_within_rank_error(spark):

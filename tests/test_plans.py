@@ -32,7 +32,7 @@ def test_no_python_udf_and_no_single_partition(study, name):
     for i, line in enumerate(lines):
         if "Exchange SinglePartition" in line:
             child = lines[i + 1]
-            per_partition = ("partial_" in child) or ("keys=[_pid" in child) or ("HashAggregate(keys=[]" in child)
+            per_partition = ("partial_" in child) or ("keys=[_part" in child) or ("HashAggregate(keys=[]" in child)
             assert per_partition, child
 
 
@@ -45,3 +45,15 @@ def test_panel_scan_prunes_and_pushes(spark, study):
     assert "footnote" not in plan
     assert "In(indicator_code" in plan
     assert "GreaterThanOrEqual(period,1970)" in plan
+
+
+@pytest.mark.parametrize("name", ["outliers", "outliers_by_region", "classification_stability"])
+def test_values_are_not_shuffled_on_few_keys(spark, study, name):
+    """With broadcasting by size switched off, fences and cuts still go to the values."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(getattr(study, name)())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    merges = [line for line in plan.splitlines() if "SortMergeJoin" in line]
+    assert not [m for m in merges if "LeftOuter" not in m and m.split("SortMergeJoin")[1].startswith((" [variable", " [region", " [period"))]
