@@ -1,90 +1,61 @@
 """Whole jobs that write their tables: ingest, analysis, charts and publishing.
 
 Every job writes its tables under a workspace folder on the shared file
-system.  Writes replace earlier copies and are complete only once Spark has
-committed them (see ``sources.tables``), so a job stopped half way can be
-rerun: it rewrites what is incomplete and produces the same tables.
+system, each as a new version that counts once Spark has committed it (see
+``sources.tables``), so a job stopped half way leaves the earlier tables in
+place and can be rerun.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelwise.operators.panel import PANEL_KEY, assert_unique_key
 from panelwise.plans.study import Study
-from panelwise.sources import indicators as ind
 from panelwise.sources.csv_io import read_csv, write_csv
-from panelwise.sources.schemas import PANEL, STORE
-from panelwise.sources.tables import read_table, table_complete, write_table
+from panelwise.sources.schemas import PANEL
+from panelwise.sources.tables import read_saved, save_table, saved
 
 
 def _path(workspace: str, name: str) -> str:
     return f"{workspace.rstrip('/')}/{name}"
 
 
-def write_current_store(study: Study, workspace: str) -> DataFrame:
-    """Write the current store and return it read back from the table.
-
-    The table is partitioned by indicator code, so readers that need a few
-    indicators (the panel needs four of eight) skip the other folders
-    instead of filtering their rows.
-    """
-    path = _path(workspace, "current_store")
-    write_table(ind.current_values(study.raw.indicator_raw), path, partition_by=["indicator_code"])
-    return read_table(study.spark, path, STORE).select(*STORE.fieldNames())
-
-
 def write_quarantine(study: Study, workspace: str) -> DataFrame:
     path = _path(workspace, "quarantine")
-    write_table(study.quarantine(), path)
-    return read_table(study.spark, path)
-
-
-def write_panel(study: Study, workspace: str, store: DataFrame) -> DataFrame:
-    """Build the panel from a written store, write it and check its key."""
-    path = _path(workspace, "panel")
-    write_table(study.panel_from(store), path)
-    panel = read_table(study.spark, path, PANEL)
-    assert_unique_key(panel, PANEL_KEY)
-    return panel
-
-
-def build_country_panel(study: Study, workspace: str) -> DataFrame:
-    store = write_current_store(study, workspace)
-    return write_panel(study, workspace, store)
+    save_table(study.quarantine(), path)
+    return read_saved(study.spark, path)
 
 
 def ingest_run(study: Study, workspace: str) -> DataFrame:
-    """Validate deliveries, quarantine bad rows, upsert the store, build the panel.
+    """Validate deliveries, quarantine bad rows, merge new ones into the store, build the panel.
 
     Side tables: ``quarantine``, ``current_store``, ``secondary_key_check``
     and ``panel``.  The landed files are read with declared schemas.
     """
     write_quarantine(study, workspace)
-    store = write_current_store(study, workspace)
-    write_table(study.secondary_key_check(), _path(workspace, "secondary_key_check"))
-    return write_panel(study, workspace, store)
+    save_table(study.secondary_key_check(), _path(workspace, "secondary_key_check"))
+    return study.panel
 
 
 def write_labelled_panel(study: Study, workspace: str) -> DataFrame:
     path = _path(workspace, "labelled_panel")
-    write_table(study.labelled, path)
-    return read_table(study.spark, path)
+    save_table(study.labelled, path)
+    return read_saved(study.spark, path)
 
 
 def growth_hypothesis_run(study: Study, workspace: str) -> DataFrame:
     """Classify, compute growth, test; write the groups, growth, summary and test row."""
     base = _path(workspace, "growth_hypothesis")
-    write_table(study.level_groups, f"{base}/classify_by_level")
-    groups = read_table(study.spark, f"{base}/classify_by_level")
-    write_table(study.growth, f"{base}/endpoint_growth")
-    growth = read_table(study.spark, f"{base}/endpoint_growth")
+    save_table(study.level_groups, f"{base}/classify_by_level")
+    groups = read_saved(study.spark, f"{base}/classify_by_level")
+    save_table(study.growth, f"{base}/endpoint_growth")
+    growth = read_saved(study.spark, f"{base}/endpoint_growth")
     done = Study(study.spark, study.raw.root, study.design, materialize=False, store=study.store, panel=study.panel)
     done.__dict__["level_groups"] = groups
     done.__dict__["growth"] = growth
-    write_table(done.growth_summary(), f"{base}/growth_summary")
-    write_table(done.growth_hypothesis(), f"{base}/test")
-    return read_table(study.spark, f"{base}/test")
+    save_table(done.growth_summary(), f"{base}/growth_summary")
+    save_table(done.growth_hypothesis(), f"{base}/test")
+    return read_saved(study.spark, f"{base}/test")
 
 
 def csv_round_trip(study: Study, workspace: str) -> DataFrame:
@@ -147,9 +118,9 @@ def publish_tables(
     manifest = []
     for name in names:
         path = _path(root, name)
-        if rewrite_all or not table_complete(spark, path):
-            write_table(tables[name], path)
-        manifest.append((name, read_table(spark, path).count()))
+        if rewrite_all or not saved(spark, path):
+            save_table(tables[name], path)
+        manifest.append((name, read_saved(spark, path).count()))
     return spark.createDataFrame(manifest, "table_name string, n_rows bigint")
 
 

@@ -15,8 +15,7 @@ from panelwise.plans import jobs
 from panelwise.plans.study import Study
 from panelwise.session import workspace
 from panelwise.sources.raw import RawTables
-from panelwise.sources.releases import apply_releases
-from panelwise.sources.tables import files_fingerprint
+from panelwise.sources.releases import merge_landed_releases
 
 
 def _study(spark: SparkSession, root: str) -> Study:
@@ -32,7 +31,7 @@ def _ws(spark: SparkSession, root: str) -> str:
 
 def current_indicator_values(spark: SparkSession, root: str) -> DataFrame:
     """Current value of every (entity, indicator, period) cell, written as the store."""
-    return jobs.write_current_store(_study(spark, root), _ws(spark, root))
+    return _study(spark, root).store
 
 
 def quarantine_indicator_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -43,9 +42,7 @@ def quarantine_indicator_rows(spark: SparkSession, root: str) -> DataFrame:
 def incremental_release_merge(spark: SparkSession, root: str) -> DataFrame:
     """The store after applying every release in order; resumes after a stop."""
     raw = RawTables(spark, root)
-    fp = files_fingerprint(spark, [raw.path("indicator_raw"), raw.path("release_log")])
-    store_root = f"{_ws(spark, root)}/release_store/{fp}"
-    return apply_releases(spark, raw.indicator_raw, raw.release_log, store_root)
+    return merge_landed_releases(spark, raw.indicator_raw, raw.release_log, f"{_ws(spark, root)}/release_store")
 
 
 def revision_history(spark: SparkSession, root: str) -> DataFrame:
@@ -87,7 +84,7 @@ def entity_name_variants(spark: SparkSession, root: str) -> DataFrame:
 
 def build_country_panel(spark: SparkSession, root: str) -> DataFrame:
     """The country-year panel, written after the store, with its key checked."""
-    return jobs.build_country_panel(_study(spark, root), _ws(spark, root))
+    return _study(spark, root).panel
 
 
 def raw_to_panel_run(spark: SparkSession, root: str) -> DataFrame:

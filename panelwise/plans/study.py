@@ -27,6 +27,8 @@ from panelwise.operators.cohorts import aligned_sample, cohort_paths, highlight_
 from panelwise.operators.nearest import nearest_period_join
 from panelwise.operators.ordering import with_positions
 from panelwise.operators.panel import (
+    PANEL_KEY,
+    assert_unique_key,
     attribute_combinations,
     build_panel,
     coverage,
@@ -42,10 +44,11 @@ from panelwise.operators.smoothing import loess_decompose
 from panelwise.plans.design import StudyDesign
 from panelwise.session import shared_dir
 from panelwise.sources import indicators as ind
+from panelwise.sources.current_store import current_store
 from panelwise.sources.industry import clean_industry, key_check
 from panelwise.sources.raw import RawTables
 from panelwise.sources.schemas import PANEL
-from panelwise.sources.tables import files_fingerprint, read_table, table_complete, write_table
+from panelwise.sources.tables import files_fingerprint, read_saved, save_table, saved
 
 ENTITY = "entity_code"
 
@@ -80,9 +83,11 @@ class Study:
 
     @cached_property
     def store(self) -> DataFrame:
-        """Current value of every (entity, indicator, period) cell."""
+        """Current value of every (entity, indicator, period) cell; with a workspace, the written store."""
         if self._store is not None:
             return self._store
+        if self.workspace is not None:
+            return current_store(self.spark, self.raw.indicator_raw, f"{self.workspace.rstrip('/')}/current_store")
         return ind.current_values(self.raw.indicator_raw)
 
     def quarantine(self) -> DataFrame:
@@ -114,12 +119,13 @@ class Study:
             return self._panel
         if self.workspace is None:
             return self._keep(self.panel_from(self.store))
-        names = ["indicator_raw", "industry_raw", "country_meta"]
-        fp = files_fingerprint(self.spark, [self.raw.path(n) for n in names])
-        path = f"{self.workspace.rstrip('/')}/saved_panel/{fp}-{self.design.first_period}-{self.design.last_period}"
-        if not table_complete(self.spark, path):
-            write_table(self.panel_from(self.store), path)
-        return read_table(self.spark, path, PANEL)
+        fp = files_fingerprint(self.raw.indicator_raw, self.raw.industry_raw, self.raw.country_meta)
+        path = f"{self.workspace.rstrip('/')}/panel/{fp}-{self.design.first_period}-{self.design.last_period}"
+        if not saved(self.spark, path):
+            built = self._keep(self.panel_from(self.store))
+            assert_unique_key(built, PANEL_KEY)
+            save_table(built, path)
+        return read_saved(self.spark, path, PANEL)
 
     def panel_as_of(self, release: int | None = None) -> DataFrame:
         release = self.design.as_of_release if release is None else release

@@ -6,10 +6,8 @@ reduced to one row per cell; every few releases the layer is a full
 compacted base instead.  A late-only merge (no new release) adds version
 ``(release_id, n)`` after the last release.  The newest committed version
 records the last applied release, so a stopped run resumes with the next
-release, and layers are only ever added.  Rows landed after their release
-had been applied are picked up on the next run: every run first re-merges
-the delivery rows of already applied releases loaded after the newest
-``loaded_at`` the store has seen.  Because the winner rule is a maximum
+release, and layers are only ever added.  Rows that land after their release
+was applied are merged by the next run.  Because the winner rule is a maximum
 under a total order, re-applying a release or a late row that loses changes
 nothing, and the order in which layers are resolved does not matter.
 
@@ -26,9 +24,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwise.sources import indicators as ind
+from panelwise.sources.current_store import landed_since
 from panelwise.sources.layers import LayeredTable
 from panelwise.sources.schemas import STORE
-from panelwise.sources.tables import remove_own_folder
+from panelwise.sources.tables import files_of, read_saved, remove_own_folder, save_table, saved
 
 STORE_COLUMNS = [f.name for f in STORE.fields if f.name != "n_deliveries"]
 COMPACT_EVERY = 8
@@ -41,18 +40,6 @@ def release_store(spark: SparkSession, store_root: str, compact_every: int = COM
     )
 
 
-def last_applied_release(spark: SparkSession, store_root: str) -> int | None:
-    v = release_store(spark, store_root).last_version()
-    return v[0] if v else None
-
-
-def read_store(spark: SparkSession, store_root: str) -> DataFrame:
-    store = release_store(spark, store_root).read()
-    if store is None:
-        raise FileNotFoundError(f"no applied release under {store_root}")
-    return store
-
-
 def apply_releases(
     spark: SparkSession,
     indicator_raw: DataFrame,
@@ -61,9 +48,15 @@ def apply_releases(
     until_release: int | None = None,
     stage: bool = True,
     compact_every: int = COMPACT_EVERY,
+    landed: DataFrame | None = None,
 ) -> DataFrame:
     """Merge every not yet applied release, in ascending release id, and return the store.
 
+    Releases are those of the log and those that the deliveries name.
+    ``landed`` holds the deliveries that have landed since the last run; those
+    of releases applied by then are merged as late rows.  Without it, late rows
+    are those loaded no earlier than the newest load time in the store.
+
     ``until_release`` stops after that release (used to resume in steps).
     With ``stage`` the deliveries of the pending releases are first written
     once, partitioned by release, into a scratch folder of this run, so each
@@ -74,10 +67,8 @@ def apply_releases(
     """
     table = release_store(spark, store_root, compact_every)
     rows = ind.deliveries(indicator_raw)
-    release_ids = [
-        int(r.release_id)
-        for r in release_log.select("release_id").distinct().orderBy("release_id").collect()
-    ]
+    named = release_log.select("release_id").unionAll(rows.select("release_id")).where("release_id is not null").distinct()
+    release_ids = sorted(int(r.release_id) for r in named.collect())
     last_version = table.last_version()
     last = last_version[0] if last_version else None
     pending = [r for r in release_ids if last is None or r > last]
@@ -85,11 +76,12 @@ def apply_releases(
         pending = [r for r in pending if r <= until_release]
     late = None
     if last is not None:
-        # The newest load time merged so far; a late row lands after it.
-        seen = table.unresolved().agg(F.max("loaded_at").alias("m")).collect()[0]["m"]
-        late = rows.where(F.col("release_id") <= last)
-        if seen is not None:
-            late = late.where(F.col("loaded_at") > F.lit(seen))
+        if landed is not None:
+            late = ind.deliveries(landed).where(F.col("release_id") <= last)
+        else:
+            # Compared in Spark, where both times are without zone.
+            seen = table.unresolved().agg(F.max("loaded_at")).scalar()
+            late = rows.where((F.col("release_id") <= last) & (F.col("loaded_at") >= seen))
     staged_path = None
     if stage and pending:
         staged_path = f"{store_root}/_staging/run-{uuid.uuid4().hex[:12]}"
@@ -98,7 +90,7 @@ def apply_releases(
     else:
         source = rows
     for i, rid in enumerate(pending):
-        incoming = source.where(F.col("release_id") == rid).select(*rows.columns)
+        incoming = source.where(F.col("release_id") == rid).select(*rows.columns).withColumn("release_id", F.lit(rid).cast("long"))
         if i == 0 and late is not None:
             incoming = incoming.unionByName(late)
         table.append((rid, 0), incoming)
@@ -113,3 +105,27 @@ def apply_releases(
     if store is None:
         return spark.createDataFrame([], STORE).select(*STORE_COLUMNS)
     return store
+
+
+def merge_landed_releases(spark: SparkSession, indicator_raw: DataFrame, release_log: DataFrame, root: str) -> DataFrame:
+    """Apply the releases of a landing area to the store kept for it under ``root``.
+
+    The store goes on as long as delivery files are only added: new files bring
+    new releases and late rows.  Where a merged file was changed or removed, a
+    new store starts, since its rows could not be taken back out.
+    """
+    files = f"{root}/files"
+    ledger = read_saved(spark, files) if saved(spark, files) else None
+    landed = landed_since(indicator_raw, ledger) if ledger is not None else None
+    new_store = landed is None
+    store_root = f"{root}/store-{uuid.uuid4().hex[:12]}" if new_store else ledger.first()["store"]
+    now = files_of(indicator_raw).withColumn("store", F.lit(store_root))
+    if new_store:
+        # Noted at once: a stopped first run goes on with the next release.
+        save_table(now, files)
+        return apply_releases(spark, indicator_raw, release_log, store_root)
+    out = apply_releases(spark, indicator_raw, release_log, store_root, landed=landed)
+    if not landed.isEmpty():
+        # Noted after the merge: a stopped run merges its late rows again, which changes nothing.
+        save_table(now, files)
+    return out

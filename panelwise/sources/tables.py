@@ -9,7 +9,10 @@ tables a stopped run did not finish.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -63,25 +66,51 @@ def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.parquet(path)
 
 
-def files_fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """A digest of the files under ``paths`` (names, sizes, modification times).
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    return sorted(int(name[2:]) for name in list_subfolders(spark, path) if name.startswith("n="))
+
+
+def saved(spark: SparkSession, path: str) -> str | None:
+    """The folder of the newest complete version of a saved table, or None."""
+    complete = (f"{path.rstrip('/')}/n={n}" for n in reversed(_versions(spark, path)))
+    return next((folder for folder in complete if table_complete(spark, folder)), None)
+
+
+def save_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Write ``df`` as the new version of the table at ``path``.
+
+    Every version has a folder of its own and counts once it is complete, so a
+    stopped rewrite leaves the version before it in place, and results that were
+    read earlier stay readable.  Superseded versions are left to the retention
+    rules of the shared folder.
+    """
+    n = max(_versions(df.sparkSession, path), default=0) + 1
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    writer.parquet(f"{path.rstrip('/')}/n={n}")
+
+
+def read_saved(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Read the newest complete version of a saved table; fail where there is none."""
+    folder = saved(spark, path)
+    if folder is None:
+        raise FileNotFoundError(f"no complete table at {path}")
+    return read_table(spark, folder, schema)
+
+
+FILE_COLUMNS = ["path", "size", "modified"]
+
+
+def files_of(table: DataFrame) -> DataFrame:
+    """The files that hold the rows of a table read from files, found by Spark tasks."""
+    names = {"path": "file_path", "size": "file_size", "modified": "file_modification_time"}
+    return table.select(*(F.col(f"_metadata.{field}").alias(name) for name, field in names.items())).distinct()
+
+
+def files_fingerprint(*tables: DataFrame) -> str:
+    """A digest of the files of some tables (names, sizes, modification times).
 
     Derived tables are stored under this digest, so a changed input gets a
     fresh derived table instead of a stale one.
     """
-    import hashlib
-
-    h = hashlib.sha1()
-    for path in paths:
-        fs, p = _fs_path(spark, path)
-        if not fs.exists(p):
-            h.update(f"{path}|missing".encode())
-            continue
-        it = fs.listFiles(p, True)
-        entries = []
-        while it.hasNext():
-            st = it.next()
-            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-        for e in sorted(entries):
-            h.update(e.encode())
-    return h.hexdigest()[:20]
+    sums = [files_of(t).agg(F.count("*"), F.sum(F.xxhash64(*FILE_COLUMNS).cast("decimal(38,0)"))).first() for t in tables]
+    return hashlib.sha1(repr([tuple(s) for s in sums]).encode()).hexdigest()[:20]
