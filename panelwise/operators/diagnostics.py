@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelwise.functions.columns import null_if_nan_or_null, round_half_even
+from panelwise.functions.columns import nan_to_null, null_if_nan_or_null, round_half_even
 from panelwise.operators.ordering import approx_quantiles, exact_quantiles
 from panelwise.operators.reshape import unpivot_measures
 
@@ -123,3 +123,42 @@ def profile_table(df: DataFrame) -> DataFrame:
         F.col("n_missing").cast("long").alias("n_missing"),
         *[F.col(c).cast("double").alias(c) for c in ["min", "q1", "median", "mean", "q3", "max"]],
     )
+
+
+def profile_source(df: DataFrame, source: str, split: dict[str, str] | None = None) -> DataFrame:
+    """One row per column of a raw table: type, rows, missing values, distinct texts and the spread of numbers.
+
+    ``split`` maps a column to one whose values it is profiled by, each under a
+    name of its own.  NaN counts as missing.  Distinct texts are counted exactly,
+    after repeats have been combined where they are read.
+    """
+    split = split or {}
+    described, types = [], []
+    for f in df.schema.fields:
+        column, text = F.col(f.name), isinstance(f.dataType, T.StringType)
+        number = nan_to_null(column) if isinstance(f.dataType, NUMERIC_TYPES) else F.lit(None).cast("double")
+        name = F.concat(F.lit(f"{f.name} "), F.coalesce(split[f.name], F.lit(""))) if f.name in split else F.lit(f.name)
+        missing = number.isNull() if isinstance(f.dataType, NUMERIC_TYPES) else column.isNull()
+        described.append(F.struct(
+            F.lit(f.name).alias("field"), name.alias("column_name"), missing.alias("missing"), number.alias("number"),
+            (column if text else F.lit(None).cast("string")).alias("text"),
+        ))
+        types.append((f.name, f.dataType.simpleString(), text, f.name in split))
+    long = df.select(F.inline(F.array(*described)))
+    key = ["field", "column_name"]
+    counts = long.groupBy(*key).agg(
+        F.count("*").alias("n_rows"), F.count_if("missing").alias("n_missing"),
+        F.min("number").alias("min"), F.avg("number").alias("mean"), F.max("number").alias("max"),
+    )
+    texts = long.where("text is not null").groupBy("field", "text").agg(F.lit(1)).groupBy("field").agg(F.count("*").alias("n_texts"))
+    quartiles = exact_quantiles(long, "number", {"q1": 0.25, "median": 0.5, "q3": 0.75}, key).drop("n")
+    fields = df.sparkSession.createDataFrame(types, "field string, type string, is_text boolean, is_split boolean")
+    joined = F.broadcast(fields).join(counts, "field", "left").join(texts, "field", "left").join(quartiles, key, "left")
+    return joined.where("column_name is not null or not is_split").select(
+        F.lit(source).alias("source"),
+        F.coalesce("column_name", "field").alias("column_name"),
+        "type",
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_rows", "n_missing")],
+        F.when(F.col("is_text"), F.coalesce("n_texts", F.lit(0))).cast("long").alias("n_distinct"),
+        "min", "q1", "median", "mean", "q3", "max",
+    )

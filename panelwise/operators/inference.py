@@ -21,6 +21,7 @@ from panelwise.functions.distributions import (
     t_quantile,
     t_two_sided_p,
 )
+from panelwise.operators.ordering import exact_quantiles
 
 # --------------------------------------------------------------------------
 # Welch two-sample t test
@@ -414,3 +415,65 @@ def leave_one_out_ols(df: DataFrame, y: str, x: str, unit: str, alpha: float = 0
         F.col("p_slope").alias("p_value"),
         (F.col("slope") - F.col("_slope_all")).alias("slope_shift"),
     )
+
+
+def regression_report(df: DataFrame, y: str, x: str) -> DataFrame:
+    """One row about the line of ``y`` on ``x``: residual quartiles, residual error, R^2 and the F test.
+
+    Rows without either value are counted as dropped.  The F test of a line
+    with one regressor is the slope's t test squared, so it has its p-value.
+    """
+    fit = ols_from_moments(ols_moments(df.where(F.col(y).isNotNull() & F.col(x).isNotNull()), y, x), [])
+    line = one_row_values(fit.select("intercept", "slope"))
+    residuals = df.select((F.col(y) - line["intercept"] - line["slope"] * F.col(x)).alias("_r"))
+    ends = residuals.agg(F.min("_r").alias("res_min"), F.max("_r").alias("res_max"))
+    quartiles = exact_quantiles(residuals, "_r", {"res_q1": 0.25, "res_median": 0.5, "res_q3": 0.75}).drop("n")
+    around = {**one_row_values(ends), **one_row_values(quartiles)}
+    rows = one_row_values(df.agg(F.count("*").alias("n")))["n"]
+    s2 = F.col("_s2")
+    return fit.select(
+        F.col("n_used").alias("n"),
+        (rows - F.col("n_used")).alias("n_dropped"),
+        "intercept",
+        "slope",
+        *[around[c].alias(c) for c in ("res_min", "res_q1", "res_median", "res_q3", "res_max")],
+        F.sqrt(s2).alias("residual_se"),
+        F.col("dof").cast("long").alias("df"),
+        "r2",
+        "adj_r2",
+        F.when(s2 > 0, F.col("slope") * F.col("slope") * F.col("_sxx") / s2).alias("f"),
+        F.when(s2 > 0, F.col("p_slope")).alias("f_p_value"),
+    )
+
+
+def grouped_slope_test(df: DataFrame, y: str, x: str, group: str, unit: str, alpha: float = 0.05) -> DataFrame:
+    """One row: the common slope of ``y`` on ``x`` within groups, with errors clustered by ``unit``.
+
+    Both values are taken relative to their group's mean, so levels that differ
+    between groups do not count; group means are sent to the rows, since the
+    groups are few.
+    """
+    used = df.where(F.col(y).isNotNull() & F.col(x).isNotNull())
+    means = used.groupBy(group).agg(F.avg(x).alias("_mx"), F.avg(y).alias("_my"), F.min(x).alias("_low"), F.max(x).alias("_high"))
+    same = F.col(f"_u.{group}").eqNullSafe(F.col(f"_g.{group}"))
+    # A group of equal values has no spread, whatever the rounding of its mean.
+    dx = F.when(F.col("_low") == F.col("_high"), 0.0).otherwise(F.col(x) - F.col("_mx"))
+    centred = used.alias("_u").join(F.broadcast(means).alias("_g"), same).select(
+        F.col(f"_u.{group}").alias("_group"), F.col(unit).alias("_unit"), dx.alias("_x"), (F.col(y) - F.col("_my")).alias("_y")
+    )
+    sums = one_row_values(centred.agg(F.sum(F.col("_x") * F.col("_y")).alias("xy"), F.sum(F.col("_x") * F.col("_x")).alias("xx")))
+    slope = F.when(sums["xx"] > 0, sums["xy"] / sums["xx"])
+    units = centred.groupBy("_unit").agg(F.sum(F.col("_x") * (F.col("_y") - slope * F.col("_x"))).alias("_s"), F.count(F.lit(1)).alias("_n"))
+    groups = one_row_values(centred.agg(F.count_distinct("_group").alias("n")))["n"]
+    total = units.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("n_used"), F.count(F.lit(1)).alias("_units"), F.sum(F.col("_s") * F.col("_s")).alias("_meat"))
+    total = total.select("*", groups.alias("_groups"), slope.alias("slope"), sums["xx"].alias("_xx"))
+    n, g, r = F.col("n_used"), F.col("_units"), F.col("_groups")
+    valid = F.col("slope").isNotNull() & (g >= 2) & (n > r + 1)
+    error = F.when(valid, F.sqrt(g / (g - 1) * (n - 1) / (n - r - 1) * F.col("_meat")) / F.col("_xx"))
+    out = total.withColumn("std_error", error).withColumn("_df", F.when(valid, (g - 1).cast("double")))
+    out = out.withColumn("t", F.when(F.col("std_error") > 0, F.col("slope") / F.col("std_error")))
+    half = t_quantile(1.0 - alpha / 2.0, F.col("_df")) * F.col("std_error")
+    return out.select(
+        n.cast("long").alias("n_used"), r.cast("long").alias("n_groups"), g.cast("long").alias("n_units"), "slope", "std_error", "t",
+        t_two_sided_p(F.col("t"), F.col("_df")).alias("p_value"), (F.col("slope") - half).alias("ci_low"), (F.col("slope") + half).alias("ci_high"),
+    )

@@ -74,20 +74,10 @@ def loess_decompose(
     pts = pts.withColumn("_h", F.when(F.col("_q") >= 1, F.element_at(dists, F.col("_q"))))
     weighted = F.filter(own, lambda e: F.abs(e["x"] - x0) < F.col("_h"))
     pts = pts.withColumn("_m", F.size(F.array_distinct(F.transform(weighted, lambda e: e["x"]))))
-    # One row per (point, neighbour); the bandwidth is already a column.
-    copies = pts.select(*by, "_i", "_x", "_y", "_q", "_h", "_m", F.explode("_nb").alias("_e"))
-    h = F.col("_h")
-    d = F.abs(F.col("_e.x") - F.col("_x").cast("double"))
-    inside = (
-        (F.col("_q") >= 1)
-        & (h > 0)
-        & (F.abs(F.col("_e.i") - F.col("_i")) <= F.col("_q") - 1)
-        & (d < h)
-    )
-    u = (F.col("_e.x") - F.col("_x").cast("double")) / h
-    copies = copies.withColumn("_u", F.when(inside, u)).withColumn(
-        "_w", F.when(inside, F.pow(F.lit(1.0) - F.pow(F.abs(u), 3), 3))
-    )
+    # One row per point and neighbour with weight; a point without any keeps one row.
+    copies = pts.select(*by, "_i", "_x", "_y", "_h", "_m", F.explode_outer(weighted).alias("_e"))
+    u = (F.col("_e.x") - F.col("_x").cast("double")) / F.col("_h")
+    copies = copies.withColumn("_u", u).withColumn("_w", F.pow(F.lit(1.0) - F.pow(F.abs("_u"), 3), 3))
     uu, w = F.col("_u"), F.col("_w")
     dy = F.col("_e.y") - F.col("_y")
     sums = [F.sum(w * F.pow(uu, k)).alias(f"_s{k}") for k in range(5)]

@@ -9,7 +9,9 @@ place and can be rerun.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from panelwise.functions.columns import one_row_values
 from panelwise.plans.study import Study
 from panelwise.sources.csv_io import read_csv, write_csv
 from panelwise.sources.schemas import PANEL
@@ -58,6 +60,38 @@ def growth_hypothesis_run(study: Study, workspace: str) -> DataFrame:
     return read_saved(study.spark, f"{base}/test")
 
 
+def inequality_hypothesis_run(study: Study, workspace: str) -> DataFrame:
+    """Match, fit and report the Gini regression; write each step's table and the report."""
+    base = _path(workspace, "inequality_hypothesis")
+    save_table(study.nearest(), f"{base}/nearest_period_join")
+    save_table(study.aligned, f"{base}/aligned_sample")
+    save_table(study.ols_fit(), f"{base}/ols_fit")
+    save_table(study.ols_scenarios(), f"{base}/ols_scenarios")
+    save_table(study.inequality_report(), f"{base}/summary")
+    return read_saved(study.spark, f"{base}/summary")
+
+
+def chosen_entities_run(study: Study, workspace: str) -> DataFrame:
+    """Both hypotheses judged within the analyst's chosen entities; writes the tables they rest on."""
+    base = _path(workspace, "chosen_entities")
+    codes = study.raw.cohort_members.select("entity_code").where("entity_code is not null").distinct()
+    chosen = study.restricted_to(codes)
+    save_table(chosen.panel, f"{base}/panel")
+    save_table(chosen.level_groups, f"{base}/classify_by_level")
+    save_table(chosen.growth, f"{base}/endpoint_growth")
+    save_table(chosen.aligned, f"{base}/aligned_sample")
+    panel = read_saved(study.spark, f"{base}/panel", PANEL)
+    listed = one_row_values(codes.agg(F.count("*").alias("n_chosen")))
+    present = one_row_values(panel.agg(F.count_distinct("entity_code").alias("n_entities")))
+    slope = one_row_values(chosen.ols_fit().where("term = 'slope'").select("n", "estimate", "r2", "p_value"))
+    growth = chosen.welch()
+    columns = ["n_a", "n_b", "mean_a", "mean_b", "t", "df", "p_value", "ci_low", "ci_high", "reject"]
+    return growth.select(
+        listed["n_chosen"].alias("n_chosen"), present["n_entities"].alias("n_entities"), *columns,
+        slope["n"].alias("n_used"), slope["estimate"].alias("slope"), slope["r2"].alias("r2"), slope["p_value"].alias("slope_p_value"),
+    )
+
+
 def csv_round_trip(study: Study, workspace: str) -> DataFrame:
     path = _path(workspace, "exports/panel_csv")
     write_csv(study.panel, path)

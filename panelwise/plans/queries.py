@@ -332,3 +332,23 @@ def publish_result_tables(spark: SparkSession, root: str) -> DataFrame:
     return jobs.publish_tables(spark, tables, out, jobs.PUBLISHED, rewrite_all=True).select(
         "table_name", F.col("n_rows").cast("long").alias("n_rows")
     )
+
+
+def raw_source_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Types, missing values, distinct texts and distributions of the raw sources."""
+    return _study(spark, root).source_profile()
+
+
+def inequality_hypothesis_test(spark: SparkSession, root: str) -> DataFrame:
+    """The Gini regression end to end, with residual error and F test."""
+    return jobs.inequality_hypothesis_run(_study(spark, root), _ws(spark, root))
+
+
+def region_adjusted_inequality_test(spark: SparkSession, root: str) -> DataFrame:
+    """The Gini slope within regions, with errors clustered by entity."""
+    return _study(spark, root).region_adjusted_slope()
+
+
+def chosen_entities_study(spark: SparkSession, root: str) -> DataFrame:
+    """Growth test and Gini regression on the entities of the cohort list alone."""
+    return jobs.chosen_entities_run(_study(spark, root), _ws(spark, root))

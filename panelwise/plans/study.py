@@ -173,6 +173,19 @@ class Study:
     def region_income_levels(self) -> DataFrame:
         return attribute_combinations(self.panel, ["region", "income_level"])
 
+    def restricted_to(self, codes: DataFrame) -> Study:
+        """The same study on the panel rows of the entities in ``codes`` alone, so that cuts are taken within them."""
+        kept = self.panel.join(codes.select(ENTITY), ENTITY, "left_semi")
+        return Study(self.spark, self.raw.root, self.design, self.materialize, panel=kept)
+
+    def source_profile(self) -> DataFrame:
+        """Profile of the raw sources before any cleaning; delivered values are profiled by indicator."""
+        raw = self.raw
+        out = dg.profile_source(raw.indicator_raw, "indicator_raw", {"value": "indicator_code"})
+        for name in ("industry_raw", "country_meta"):
+            out = out.unionByName(dg.profile_source(raw.read(name), name))
+        return out
+
     def profile(self) -> DataFrame:
         return dg.profile_table(self.panel)
 
@@ -388,6 +401,14 @@ class Study:
     def ols_fit(self) -> DataFrame:
         return inf.ols_fit(self._fit_rows(), "gini", "ind_pc_idx", alpha=self.design.alpha)
 
+    def inequality_report(self) -> DataFrame:
+        return inf.regression_report(self.aligned, "gini", "ind_pc_idx")
+
+    def region_adjusted_slope(self) -> DataFrame:
+        rows = self._fit_rows().join(self.entities().select(ENTITY, "region"), ENTITY)
+        out = inf.grouped_slope_test(rows, "gini", "ind_pc_idx", "region", ENTITY, self.design.alpha)
+        return out.withColumnsRenamed({"n_groups": "n_regions", "n_units": "n_entities"})
+
     def ols_residuals(self) -> DataFrame:
         return inf.ols_residuals(self._fit_rows(), "gini", "ind_pc_idx", [ENTITY, "ref_period"])
 
