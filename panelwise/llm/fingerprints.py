@@ -6,9 +6,9 @@ paragraph is inserted or deleted by adding or subtracting its vector.
 
 The vector has two parts.  The first holds hash words of the whole paragraph,
 summed modulo 2^32: these tell different texts apart.  The second counts, for
-each of 60 hash bits, the sentences of the paragraph that have it, three
+each of 60 hash bits, the clauses of the paragraph that have it, three
 counters of 20 bits to a number: the distance of two such sums estimates how
-many sentences the texts do not share.
+many clauses the texts do not share.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from panelwise.llm.common import tables
 
-SENTENCE_END = r"[.!?]+(?:\s+|\z)|\n"
+CLAUSE_END = r"[.!?,;:|]+(?:\s+|\z)|\n"
 COUNTERS = 1 | 1 << 20 | 1 << 40
 MIDDLE = 1 << 19
 WORD = 0xFFFFFFFF
@@ -34,8 +34,8 @@ def text_sums(texts: DataFrame, keys: list[str]) -> DataFrame:
     empty text is empty.
     """
     paragraphs = F.transform(F.split("text", "\n", -1), lambda p: F.struct(F.lit(True).alias("whole"), p.alias("part")))
-    sentences = F.transform(F.filter(F.split("text", SENTENCE_END, -1), lambda s: s != ""), lambda s: F.struct(F.lit(False).alias("whole"), s.alias("part")))
-    parts = texts.select(*keys, F.inline(F.concat(paragraphs, sentences))).select(
+    clauses = F.transform(F.filter(F.split("text", CLAUSE_END, -1), lambda s: s != ""), lambda s: F.struct(F.lit(False).alias("whole"), s.alias("part")))
+    parts = texts.select(*keys, F.inline(F.concat(paragraphs, clauses))).select(
         *keys, "whole", F.xxhash64("part").alias("h"), F.when(F.col("whole"), F.xxhash64(F.lit("second"), "part")).alias("g")
     )
     words = [F.when(F.col("whole"), w.bitwiseAND(F.lit(WORD))) for h in ("h", "g") for w in (F.col(h), F.shiftrightunsigned(h, 32))]
@@ -48,11 +48,11 @@ def text_sums(texts: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Estimated share of sentences that two fingerprint vectors have in common, 0 to 1; 1 for equal ones.
+    """Estimated share of clauses that two fingerprint vectors have in common, 0 to 1; 1 for equal ones.
 
-    A bit counter's distance from half the sentences is a random walk with one
-    step for each sentence, so the mean square of the differences estimates the
-    number of sentences in one text only.
+    A bit counter's distance from half the clauses is a random walk with one
+    step for each clause, so the mean square of the differences estimates the
+    number of clauses in one text only.
     """
     bias = F.lit(MIDDLE * COUNTERS)
     more = a[HASH_WORDS] - b[HASH_WORDS]

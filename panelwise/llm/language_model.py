@@ -1,7 +1,9 @@
 """Scoring texts with a language model: prediction by partial matching over bytes.
 
-The model is a trie of byte contexts of up to two bytes with the counts of the
-bytes that follow them in the training documents.  A byte is predicted from the
+The model is a trie of byte contexts with the counts of the bytes that follow
+them in the training documents: all contexts of up to two bytes, and those of
+three and four bytes that make up a fixed share of the text, so that the trie
+has a bounded number of nodes whatever the corpus.  A byte is predicted from the
 longest known context; when it has not followed there, the model escapes to the
 next shorter one, with a probability that grows with the number of distinct
 followers (method C), and excludes the bytes it has already ruled out.  Texts
@@ -24,13 +26,15 @@ from pyspark.sql import functions as F
 
 from panelwise.llm.common import remainder, stored, tables, text_bytes
 
-# Neither byte occurs in UTF-8: two starts precede a text, one end follows it.
+# Neither byte occurs in UTF-8: four starts precede a text, one end follows it.
 START, END = 0xFE, 0xFF
 END_TOKEN = b"\n"
 WORD, CONTEXT = 0, 1
 CHUNK = 1 << 21
 # Words with at least this share of all tokens are few enough to send to every task.
 FREQUENT_SHARE = 1 / (1 << 18)
+# Contexts of three and four bytes are kept from this share of all bytes: 16,384 of either at most.
+CONTEXT_SHARE = 1 / (1 << 14)
 
 
 def _key(word: bytes) -> int:
@@ -39,12 +43,13 @@ def _key(word: bytes) -> int:
     return h - (1 << 64) if h >> 63 else h
 
 
-def _triples(text: bytes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Context (two bytes in one number) and next byte at each place of a text, a chunk at a time."""
-    codes = np.frombuffer(bytes((START, START)) + text + bytes((END,)), np.uint8)
-    for at in range(2, len(codes), CHUNK):
-        part = codes[at - 2 : at + CHUNK].astype(np.int32)
-        yield part[:-2] << 8 | part[1:-1], part[2:]
+def _windows(text: bytes) -> Iterator[tuple[np.ndarray, ...]]:
+    """The four bytes before each place of a text, farthest first, and the byte there, a chunk at a time."""
+    codes = np.frombuffer(bytes((START,) * 4) + text + bytes((END,)), np.uint8)
+    for at in range(4, len(codes), CHUNK):
+        part = codes[at - 4 : at + CHUNK].astype(np.int64)
+        n = len(part) - 4
+        yield tuple(part[i : i + n] for i in range(5))
 
 
 def _counted(texts: Iterator[bytes]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -57,7 +62,7 @@ def _counted(texts: Iterator[bytes]) -> Iterator[tuple[int, np.ndarray, np.ndarr
     for text in texts:
         words.update(text.lower().split())
         words[END_TOKEN] += 1
-        held += [context << 8 | symbol for context, symbol in _triples(text)]
+        held += [c << 24 | b << 16 | a << 8 | symbol for _, c, b, a, symbol in _windows(text)]
         if sum(map(len, held)) > CHUNK:
             followers, held = np.concatenate([followers, *held]), []
             found, n = np.unique(followers, return_counts=True)
@@ -73,7 +78,7 @@ def _counted(texts: Iterator[bytes]) -> Iterator[tuple[int, np.ndarray, np.ndarr
 
 
 def corpus_counts(documents: DataFrame) -> DataFrame:
-    """Counts ``n`` of every word (by its 64-bit key) and of every byte after every context of two bytes."""
+    """Counts ``n`` of every word (by its 64-bit key) and of every byte after every context of three bytes."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = (t for b in batches for t in text_bytes(b.column(0)))
@@ -99,43 +104,110 @@ def _predicted(counts: list[np.ndarray], excluded: np.ndarray) -> np.ndarray:
     return np.where(seen, n / whole, escape * _predicted(counts[1:], excluded | seen))
 
 
-def byte_model(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Row of each context of two bytes, and log10 probabilities of the next byte by row.
+class Trie:
+    """Contexts as rows: counts of the bytes that follow, the row of the next shorter context, and those of longer ones.
 
-    There are 65,536 such contexts at most, whatever the corpus.  Contexts that
-    never occurred share the row of their last byte.
+    Rows 0 to 255 are the contexts of one byte; row 0 has no longer context, so
+    0 stands for none.
     """
-    context, symbol = keys >> 8, keys & 255
-    known, place = np.unique(context, return_inverse=True)
-    by_last, overall = np.zeros((256, 256)), np.zeros((1, 256))
-    np.add.at(by_last, (context & 255, symbol), n)
-    np.add.at(overall, (0, symbol), n)
-    start = np.zeros((1, 256), bool)
-    start[0, START] = True  # never predicted
-    row = np.arange(1 << 16) & 255
-    row[known] = 256 + np.arange(len(known))
-    logs = np.empty((256 + len(known), 256), np.float32)
-    logs[:256] = _logs(_predicted([by_last, np.repeat(overall, 256, 0)], np.repeat(start, 256, 0)))
-    for at in range(0, len(known), 1024):
-        own = np.zeros((min(1024, len(known) - at), 256))
-        here = (place >= at) & (place < at + len(own))
-        np.add.at(own, (place[here] - at, symbol[here]), n[here])
-        shorter = [by_last[known[at : at + len(own)] & 255], np.repeat(overall, len(own), 0)]
-        logs[256 + at : 256 + at + len(own)] = _logs(_predicted([own, *shorter], np.repeat(start, len(own), 0)))
-    return row.astype(np.int32), logs
-
-
-def _logs(p: np.ndarray) -> np.ndarray:
-    return np.log10(np.maximum(p, 1e-30))
-
-
-def text_log10(text: bytes, row: np.ndarray, logs: np.ndarray) -> float:
+
+    def __init__(self, keys: np.ndarray, n: np.ndarray):
+        """``keys`` hold two bytes of context and the byte after them."""
+        known, place = np.unique(keys >> 8, return_inverse=True)
+        self.pairs = np.arange(1 << 16) & 255
+        self.pairs[known] = 256 + np.arange(len(known))
+        self.counts = np.zeros((256 + len(known), 256))
+        np.add.at(self.counts, (256 + place, keys & 255), n)
+        np.add.at(self.counts, (keys >> 8 & 255, keys & 255), n)
+        self.all = np.zeros((1, 256))
+        np.add.at(self.all, (0, keys & 255), n)
+        self.shorter = np.append(np.full(256, -1), known & 255)
+        self.longer = np.zeros((len(self.counts), 256), np.int32)
+
+    def row(self, contexts: np.ndarray, size: int) -> np.ndarray:
+        """The rows of known contexts, given by their last ``size`` bytes."""
+        rows = self.pairs[contexts & 0xFFFF]
+        for i in range(2, size):
+            rows = self.longer[rows, contexts >> (8 * i) & 255]
+        return rows
+
+    def grow(self, contexts: np.ndarray, size: int) -> None:
+        """Add rows for contexts of ``size`` bytes, whose shorter contexts are in the trie."""
+        parent = self.row(contexts, size - 1)
+        rows = len(self.counts) + np.arange(len(contexts))
+        self.longer[parent, contexts >> (8 * size - 8) & 255] = rows
+        self.longer = np.concatenate([self.longer, np.zeros((len(rows), 256), np.int32)])
+        self.counts = np.concatenate([self.counts, np.zeros((len(rows), 256))])
+        self.shorter = np.append(self.shorter, parent)
+
+    def logs(self) -> np.ndarray:
+        """log10 probability of the next byte, by row."""
+        out = np.empty(self.counts.shape, np.float32)
+        for at in range(0, len(out), 1024):
+            rows, chain = np.arange(at, min(at + 1024, len(out))), []
+            while (rows >= 0).any():
+                chain.append(np.where(rows[:, None] >= 0, self.counts[rows], 0))
+                rows = np.where(rows >= 0, self.shorter[rows], -1)
+            start = np.zeros((len(rows), 256), bool)
+            start[:, START] = True  # never predicted
+            out[at : at + len(rows)] = np.log10(np.maximum(_predicted([*chain, np.repeat(self.all, len(rows), 0)], start), 1e-30))
+        return out
+
+
+def rows_of(window: tuple[np.ndarray, ...], pairs: np.ndarray, longer: np.ndarray) -> np.ndarray:
+    """The row of the longest known context at each place."""
+    d, c, b, a, _ = window
+    row = pairs[b << 8 | a]
+    three = longer[row, c]
+    four = longer[three, d]
+    return np.where(four > 0, four, np.where(three > 0, three, row))
+
+
+def fit(documents: DataFrame, counts: DataFrame) -> Trie:
+    """The trie of the training ``documents``, given their ``corpus_counts``."""
+    grams = counts.where(F.col("kind") == CONTEXT)
+    pairs = grams.groupBy(F.col("key").bitwiseAND(F.lit(0xFFFFFF)).alias("key")).agg(F.sum("n").alias("n")).toPandas()
+    trie = Trie(pairs["key"].to_numpy(np.int64), pairs["n"].to_numpy(np.int64))
+    least = max(1.0, float(pairs["n"].sum()) * CONTEXT_SHARE)
+    by_context = grams.select(F.shiftright("key", 8).alias("context"), "key", "n")
+    frequent = by_context.groupBy("context").agg(F.sum("n").alias("_n")).where(F.col("_n") >= least).select("context")
+    followers = by_context.join(F.broadcast(frequent), "context").select("key", "n").toPandas()
+    keys = followers["key"].to_numpy(np.int64)
+    trie.grow(np.unique(keys >> 8), 3)
+    np.add.at(trie.counts, (trie.row(keys >> 8, 3), keys & 255), followers["n"].to_numpy(np.int64))
+    # A context of four bytes is one of three and the byte after it; the end of a text begins none.
+    frequent = grams.where((F.col("n") >= least) & (F.col("key").bitwiseAND(F.lit(255)) != END)).select("key").toPandas()
+    first = len(trie.counts)
+    trie.grow(np.sort(frequent["key"].to_numpy(np.int64)), 4)
+    pairs_, longer = trie.pairs, trie.longer
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, held, size = np.zeros(256 * (len(longer) - first), np.int64), [], 0
+        for window in (w for batch in batches for text in text_bytes(batch.column(0)) for w in _windows(text)):
+            row = rows_of(window, pairs_, longer)
+            deep = row >= first
+            held.append((row[deep] - first) * 256 + window[4][deep])
+            size += len(row)
+            if size > CHUNK:
+                total += np.bincount(np.concatenate(held), minlength=len(total))
+                held, size = [], 0
+        if held:
+            total += np.bincount(np.concatenate(held), minlength=len(total))
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["place", "n"])
+
+    deepest = documents.select("text").mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
+    place = deepest["place"].to_numpy(np.int64)
+    np.add.at(trie.counts, (first + place // 256, place % 256), deepest["n"].to_numpy(np.int64))
+    return trie
+
+
+def text_log10(text: bytes, pairs: np.ndarray, longer: np.ndarray, logs: np.ndarray) -> float:
     """log10 probability of a whole text and its end."""
-    flat = logs.ravel()
-    return float(sum(flat[row[context] * 256 + symbol].sum(dtype=np.float64) for context, symbol in _triples(text)))
+    return float(sum(logs[rows_of(w, pairs, longer), w[4]].sum(dtype=np.float64) for w in _windows(text)))
 
 
-def scores(documents: DataFrame, counts: DataFrame) -> DataFrame:
+def scores(documents: DataFrame, counts: DataFrame, trie: Trie) -> DataFrame:
     """Rows of ``documents`` (``doc_id``, ``text``) with ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``, ``score``.
 
     Tokens are the words of a text and its end; a null or empty text is the end
@@ -145,8 +217,7 @@ def scores(documents: DataFrame, counts: DataFrame) -> DataFrame:
     words = counts.where(F.col("kind") == WORD)
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     frequent = {r.key: r.n for r in words.where(F.col("n") >= max(1, total * FREQUENT_SHARE)).collect()}
-    trie = counts.where(F.col("kind") == CONTEXT).select("key", "n").toPandas()
-    row, logs = byte_model(trie["key"].to_numpy(np.int64), trie["n"].to_numpy(np.int64))
+    pairs, longer, logs = trie.pairs.astype(np.int32), trie.longer, trie.logs()
     logs_of = {k: float(np.log10(n + 0.5)) for k, n in frequent.items()}
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,7 +234,7 @@ def scores(documents: DataFrame, counts: DataFrame) -> DataFrame:
                     else:
                         known += n
                         base += n * value
-                found.append((tally.total(), known, base, text_log10(text, row, logs), rest))
+                found.append((tally.total(), known, base, text_log10(text, pairs, longer, logs), rest))
             columns = list(zip(*found, strict=True)) or [[]] * 5
             kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.struct([("key", pa.int64()), ("n", pa.int64())]))]
             yield pa.RecordBatch.from_arrays(
@@ -197,5 +268,7 @@ def document_scores(spark: SparkSession, root: str) -> DataFrame:
     """Model and word frequency scores of every document, learned from ids whose crc32 modulo 5 is not 1."""
     (documents,) = tables(spark, root, "documents")
     held_out = remainder("doc_id", 5) == 1
-    scored = scores(documents.select("doc_id", "text"), corpus_counts(documents.where(~held_out)))
+    training = documents.where(~held_out)
+    counts = corpus_counts(training)
+    scored = scores(documents.select("doc_id", "text"), counts, fit(training, counts))
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -61,8 +61,10 @@ def test_base_score_matches_its_definition(spark):
     tokens = [[*(t or "").lower().split(), "\n"] for _, t in training]
     c = Counter(x for t in tokens for x in t)
     n, v = c.total(), len(c)
-    counts = lm.corpus_counts(spark.createDataFrame(training, "doc_id long, text string"))
-    got = sorted((r.doc_id, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 6)) for r in lm.scores(documents, counts).collect())
+    learned = spark.createDataFrame(training, "doc_id long, text string")
+    counts = lm.corpus_counts(learned)
+    scored = lm.scores(documents, counts, lm.fit(learned, counts)).collect()
+    got = sorted((r.doc_id, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 6)) for r in scored)
     expected = []
     for i, t in rows:
         own = [*(t or "").lower().split(), "\n"]
@@ -74,8 +76,8 @@ def test_base_score_matches_its_definition(spark):
 def plain_ppm(history, context, symbol):
     """Probability by escaping through shorter and shorter contexts, one symbol at a time."""
     p, excluded = 1.0, {lm.START}
-    for size in (2, 1, 0):
-        followers = Counter(s for h, s in history if h[2 - size :] == context[2 - size :] and s not in excluded)
+    for size in (4, 3, 2, 1, 0):
+        followers = Counter(s for h, s in history if h[4 - size :] == context[4 - size :] and s not in excluded)
         if not followers:
             continue
         total, distinct = followers.total(), len(followers)
@@ -86,17 +88,25 @@ def plain_ppm(history, context, symbol):
     return p / (256 - len(excluded))
 
 
-def test_byte_model_matches_plain_escapes():
-    training = [b"abracadabra", b"abc", "é".encode()]
-    history = []
-    for t in training:
-        codes = [lm.START, lm.START, *t, lm.END]
-        history += [((codes[i - 2], codes[i - 1]), codes[i]) for i in range(2, len(codes))]
-    keys = np.array([(a << 8 | b) << 8 | s for (a, b), s in history])
-    found, n = np.unique(keys, return_counts=True)
-    row, logs = lm.byte_model(found, n)
+def places(text):
+    codes = [lm.START] * 4 + [*text, lm.END]
+    return [(tuple(codes[i - 4 : i]), codes[i]) for i in range(4, len(codes))]
+
+
+def test_byte_model_matches_plain_escapes(spark):
+    training = ["abracadabra", "abc", "é", "cadabrac", "abracad"]
+    history = [p for t in training for p in places(t.encode())]
+    documents = spark.createDataFrame([(t,) for t in training], "text string").repartition(2)
+    trie = lm.fit(documents, lm.corpus_counts(documents))
+    logs = trie.logs()
     assert np.allclose((10.0 ** logs.astype(float)).sum(1), 1, atol=1e-5)
-    for text in (b"abra", b"", b"zz", b"cab"):
-        codes = [lm.START, lm.START, *text, lm.END]
-        plain = sum(math.log10(plain_ppm(history, (codes[i - 2], codes[i - 1]), codes[i])) for i in range(2, len(codes)))
-        assert math.isclose(lm.text_log10(text, row, logs), plain, rel_tol=1e-4)
+    for text in (b"abra", b"", b"zz", b"cabracad", b"dabra"):
+        plain = sum(math.log10(plain_ppm(history, *p)) for p in places(text))
+        assert math.isclose(lm.text_log10(text, trie.pairs, trie.longer, logs), plain, rel_tol=1e-4)
+
+
+def test_model_without_training_texts(spark):
+    empty = spark.createDataFrame([], "doc_id long, text string")
+    counts = lm.corpus_counts(empty)
+    scored = lm.scores(spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string"), counts, lm.fit(empty, counts)).collect()
+    assert all(r.n_known == 0 and r.score < 0 and r.base_score == 0 for r in scored)
