@@ -15,6 +15,7 @@ the training documents.
 
 from __future__ import annotations
 
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 
@@ -30,7 +31,7 @@ from panelwise.llm.common import remainder, stored, tables, text_bytes
 START, END = 0xFE, 0xFF
 END_TOKEN = b"\n"
 WORD, CONTEXT = 0, 1
-CHUNK = 1 << 21
+CHUNK = 1 << 20
 # Words with at least this share of all tokens are few enough to send to every task.
 FREQUENT_SHARE = 1 / (1 << 18)
 # Contexts of three and four bytes are kept from this share of all bytes: 16,384 of either at most.
@@ -68,7 +69,7 @@ def _counted(texts: Iterator[bytes]) -> Iterator[tuple[int, np.ndarray, np.ndarr
             found, n = np.unique(followers, return_counts=True)
             yield CONTEXT, found.astype(np.int64), n
             followers = np.zeros(0, np.int64)
-        if len(words) > 400_000:
+        if len(words) > 200_000:
             yield batch(words)
             words.clear()
     if held:
@@ -222,23 +223,28 @@ def scores(documents: DataFrame, counts: DataFrame, trie: Trie) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
+            found, ends = [], [0]
+            keys, times = array("q"), array("q")  # of words to look up later; objects would take ten times the memory
             for text in text_bytes(batch.column("text")):
                 tally = Counter(text.lower().split())
                 tally[END_TOKEN] = 1
-                known, base, rest = 0, 0.0, []
+                known, base = 0, 0.0
                 for word, n in tally.items():
                     key = _key(word)
                     if (value := logs_of.get(key)) is None:
-                        rest.append({"key": key, "n": n})
+                        keys.append(key)
+                        times.append(n)
                     else:
                         known += n
                         base += n * value
-                found.append((tally.total(), known, base, text_log10(text, pairs, longer, logs), rest))
-            columns = list(zip(*found, strict=True)) or [[]] * 5
-            kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.struct([("key", pa.int64()), ("n", pa.int64())]))]
+                found.append((tally.total(), known, base, text_log10(text, pairs, longer, logs)))
+                ends.append(len(keys))
+            columns = list(zip(*found, strict=True)) or [[]] * 4
+            kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64()]
+            words_left = pa.StructArray.from_arrays([pa.array(np.array(x, np.int64)) for x in (keys, times)], ["key", "n"])
+            rest = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), words_left)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), batch.column("doc_id"), *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True))],
+                [batch.column("row"), batch.column("doc_id"), *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True)), rest],
                 ["row", "doc_id", "n_tokens", "known", "base", "score", "rest"],
             )
 
