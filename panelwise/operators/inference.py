@@ -354,9 +354,8 @@ def ols_log_band(
     )
 
 
-def _clip_relative(m2: Column, total: Column) -> Column:
-    # A remainder within rounding error of zero is zero (e.g. constant x left).
-    return F.when(m2 > F.lit(1e-12) * total, m2).when(m2.isNotNull(), F.lit(0.0))
+# Below this share of the whole spread, what a unit leaves behind is summed again instead of subtracted.
+LEAST_REMAINDER = 1e-6
 
 
 def leave_one_out_ols(df: DataFrame, y: str, x: str, unit: str, alpha: float = 0.05) -> DataFrame:
@@ -364,8 +363,10 @@ def leave_one_out_ols(df: DataFrame, y: str, x: str, unit: str, alpha: float = 0
 
     One aggregation gives each unit's count, means and centred co-moments,
     a second the totals; removing a unit from the totals inverts the
-    pairwise combination of co-moments (Chan et al.), so no refit scans the
-    data again.  The totals reach every unit's row as one scalar subquery.
+    pairwise combination of co-moments (Chan et al.).  The totals reach every
+    unit's row as one scalar subquery.  Where a unit holds nearly all of the
+    spread, subtracting would leave rounding errors, so the others are summed
+    again; there are three such units at most.
     """
     used = df.where(F.col(y).isNotNull() & F.col(x).isNotNull() & ~F.isnan(y) & ~F.isnan(x))
     per = used.groupBy(unit).agg(
@@ -401,11 +402,20 @@ def leave_one_out_ols(df: DataFrame, y: str, x: str, unit: str, alpha: float = 0
         na.cast("long").alias("n_used"),
         mxa.alias("_mx"),
         mya.alias("_my"),
-        _clip_relative(F.when(na > 0, F.col("_sxxt") - F.col("_sxxb") - c * dx * dx), F.col("_sxxt")).alias("_sxx"),
-        _clip_relative(F.when(na > 0, F.col("_syyt") - F.col("_syyb") - c * dy * dy), F.col("_syyt")).alias("_syy"),
+        F.when(na > 0, F.when(F.col("_sxxt") > 0, F.col("_sxxt") - F.col("_sxxb") - c * dx * dx).otherwise(0.0)).alias("_sxx"),
+        F.when(na > 0, F.when(F.col("_syyt") > 0, F.col("_syyt") - F.col("_syyb") - c * dy * dy).otherwise(0.0)).alias("_syy"),
         F.when(na > 0, F.col("_sxyt") - F.col("_sxyb") - c * dx * dy).alias("_sxy"),
         "_slope_all",
+        "_sxxt",
+        "_syyt",
     )
+    dominant = (F.col("n_used") > 0) & (
+        (F.col("_sxx") < F.lit(LEAST_REMAINDER) * F.col("_sxxt")) | (F.col("_syy") < F.lit(LEAST_REMAINDER) * F.col("_syyt"))
+    )
+    left_out = m.where(dominant).select(F.col(unit).alias("_out"), "_slope_all")
+    others = used.join(F.broadcast(left_out), F.col(unit) != F.col("_out"))
+    again = ols_moments(others, y, x, ["_out", "_slope_all"]).withColumnRenamed("_out", unit)
+    m = m.where(~F.coalesce(dominant, F.lit(False))).drop("_sxxt", "_syyt").unionByName(again)
     fit = ols_from_moments(m, [unit, "_slope_all"], alpha)
     return fit.select(
         unit,

@@ -118,6 +118,16 @@ def test_leave_one_out_matches_refit(spark):
         assert got[u].p_value == pytest.approx(ref["slope"].p_value, rel=1e-7)
 
 
+def test_leave_one_out_keeps_the_fit_beside_an_extreme_unit(spark):
+    rows = [("far", 1e12, 5e11)] + [(f"u{i}", float(i), float(2 * i + i % 2)) for i in range(9)]
+    df = spark.createDataFrame(rows, "unit string, x double, y double")
+    got = {r.unit: r for r in leave_one_out_ols(df, "y", "x", "unit").collect()}
+    ref = ols_fit(df.where("unit != 'far'"), "y", "x").where("term = 'slope'").first()
+    assert len(got) == 10 and (got["far"].n_used, got["far"].slope, got["far"].p_value) == pytest.approx((9, ref.estimate, ref.p_value))
+    pair = spark.createDataFrame([("a", 1.0, 1.0), ("a", 1.0, 2.0), ("b", 3.0, 4.0)], "unit string, x double, y double")
+    assert {r.unit: (r.n_used, r.slope) for r in leave_one_out_ols(pair, "y", "x", "unit").collect()} == {"a": (1, None), "b": (2, None)}
+
+
 def test_log_band_grid(spark):
     rng = random.Random(11)
     rows = [(float(rng.uniform(20, 400)), float(rng.uniform(20, 70))) for _ in range(40)] + [(-5.0, 40.0), (0.0, 40.0)]
