@@ -45,14 +45,20 @@ def classify_by_level(
     labels: tuple[str, str] = (HIGH, LOW),
     group_col: str = "grp",
     approximate: bool = False,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Label entities high when their ``value`` at ``period`` is at or above the median.
 
     Entities with a missing value at that period are dropped, not labelled;
-    an entity exactly on the median is high.
+    an entity exactly on the median is high.  With ``by``, each of its groups
+    (few, since their medians are sent to all rows) is split at its own median.
     """
     rows = panel.where((F.col("period") == period) & F.col(value).isNotNull() & ~F.isnan(value))
-    rows = rows.select(entity, *keep, value)
+    rows = rows.select(*by, entity, *keep, value)
+    if by:
+        cuts = median_cut(rows, value, by, approximate=approximate)
+        labelled = rows.join(F.broadcast(cuts), list(by))
+        return labelled.select(*by, entity, *keep, value, _label(F.col(value), F.col("_cut"), *labels).alias(group_col))
     cut = one_row_values(median_cut(rows, value, approximate=approximate))["_cut"]
     return rows.select(entity, *keep, value, _label(F.col(value), cut, *labels).alias(group_col))
 

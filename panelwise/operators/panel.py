@@ -32,11 +32,12 @@ def build_panel(
     secondary: DataFrame,
     first_period: int,
     last_period: int,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Left-join the second source onto the primary rows of the study entities.
 
-    ``primary`` is one row per (entity_code, period) with the primary
-    measures, ``entities`` one row per entity with its attributes and
+    ``primary`` is one row per (entity_code, period), and per ``by`` where it
+    holds several states of the data, with the primary measures, ``entities`` one row per entity with its attributes and
     ``secondary`` one row per (entity_code, period).  The primary decides
     which rows exist; the window filter reaches both Parquet scans.
     """
@@ -44,7 +45,7 @@ def build_panel(
     rows = rows.join(entities, on="entity_code", how="inner")
     sec = secondary.where(F.col("period").between(first_period, last_period))
     out = rows.join(sec, on=PANEL_KEY, how="left")
-    return out.select(*PANEL_COLUMNS)
+    return out.select(*by, *PANEL_COLUMNS)
 
 
 def assert_unique_key(df: DataFrame, key: Sequence[str]) -> None:
@@ -103,7 +104,9 @@ def attribute_combinations(panel: DataFrame, attrs: Sequence[str]) -> DataFrame:
     return per_entity.groupBy(*attrs).agg(F.count(F.lit(1)).cast("long").alias("n_entities"))
 
 
-def entity_period_grid(panel: DataFrame, periods: Sequence[int], period_col: str = "ref_period") -> DataFrame:
+def entity_period_grid(
+    panel: DataFrame, periods: Sequence[int], period_col: str = "ref_period", entity: str = "entity_code"
+) -> DataFrame:
     """Every panel entity crossed with every reference period.
 
     The period list is a parameter of known, small length; each entity row
@@ -111,8 +114,8 @@ def entity_period_grid(panel: DataFrame, periods: Sequence[int], period_col: str
     no join is needed.
     """
     refs = F.array(*[F.lit(int(p)) for p in periods]).cast("array<int>")
-    entities = panel.select("entity_code").distinct()
-    return entities.select("entity_code", F.explode(refs).alias(period_col))
+    entities = panel.select(entity).distinct()
+    return entities.select(entity, F.explode(refs).alias(period_col))
 
 
 def value_at(panel: DataFrame, entity: str, period: int, value: str) -> DataFrame:

@@ -50,6 +50,8 @@ class StudyDesign:
     lookup_entity: str = "BAA"
     lookup_period: int = 2023
     as_of_release: int = 120
+    # The release to take back out of the stored values.
+    faulty_release: int = 130
     # Cohort label of entities outside every cohort.
     other_cohort: str = "other"
     extra: dict = field(default_factory=dict)
@@ -65,3 +67,10 @@ class StudyDesign:
     @property
     def letters(self) -> dict[int, str]:
         return dict(zip(self.ref_periods, self.period_letters))
+
+
+# The study up to a year that every release covers, so that releases differ only through revisions.
+UP_TO_2010 = StudyDesign(
+    last_period=2010, classify_period=2010, change_end=2010, growth_end=2010,
+    milestones=(1970, 1990, 2010), ref_periods=(1970, 1990, 2010), period_letters=("A", "B", "C"),
+)

@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwise.plans import jobs
+from panelwise.plans.design import UP_TO_2010
 from panelwise.plans.study import Study
 from panelwise.session import workspace
+from panelwise.sources import indicators as ind
+from panelwise.sources.current_store import current_store
 from panelwise.sources.raw import RawTables
 from panelwise.sources.releases import merge_landed_releases
 
@@ -352,3 +355,25 @@ def region_adjusted_inequality_test(spark: SparkSession, root: str) -> DataFrame
 def chosen_entities_study(spark: SparkSession, root: str) -> DataFrame:
     """Growth test and Gini regression on the entities of the cohort list alone."""
     return jobs.chosen_entities_run(_study(spark, root), _ws(spark, root))
+
+
+def withdraw_release(spark: SparkSession, root: str) -> DataFrame:
+    """Every current figure that reverts or disappears once the faulty release is taken back.
+
+    The store without the release is kept beside the current one, which other
+    jobs go on reading.
+    """
+    study = _study(spark, root)
+    release = study.design.faulty_release
+    corrected = current_store(spark, study.raw.indicator_raw, f"{_ws(spark, root)}/corrected_store", withdraw=[release])
+    return ind.figures_of_release(study.store, corrected, release)
+
+
+def study_by_release(spark: SparkSession, root: str) -> DataFrame:
+    """Growth test and Gini regression on the data of every past release."""
+    return Study(spark, root, UP_TO_2010).by_release()
+
+
+def loess_decompose_interpolated(spark: SparkSession, root: str) -> DataFrame:
+    """Trend of GDP per head fitted at a few vertices and interpolated between them."""
+    return _study(spark, root).loess_interpolated()

@@ -520,6 +520,25 @@ INCREMENTAL_RELEASE_MERGE_SQL = _with(
     "SELECT entity_code, indicator_code, period, value, release_id, loaded_at FROM store"
 )
 
+WITHDRAW_RELEASE_SQL = """
+WITH ranked AS (
+  SELECT entity_code, indicator_code, period, release_id, CASE WHEN isnan(value) THEN NULL ELSE value END AS value, loaded_at
+  FROM indicator_raw WHERE entity_code IS NOT NULL
+),
+before AS (
+  SELECT * FROM ranked QUALIFY row_number() OVER (PARTITION BY entity_code, indicator_code, period
+    ORDER BY release_id DESC, loaded_at DESC, value DESC NULLS LAST) = 1
+),
+after AS (
+  SELECT * FROM ranked WHERE release_id <> 130 QUALIFY row_number() OVER (PARTITION BY entity_code, indicator_code, period
+    ORDER BY release_id DESC, loaded_at DESC, value DESC NULLS LAST) = 1
+)
+SELECT b.entity_code, b.indicator_code, b.period, b.value AS old_value, a.value AS new_value,
+       a.release_id AS new_release_id, a.release_id IS NULL AS removed
+FROM before b LEFT JOIN after a USING (entity_code, indicator_code, period)
+WHERE b.release_id = 130
+"""
+
 
 def reference_queries() -> dict[str, str]:
     """Query name -> reference SQL, for every query with one."""

@@ -40,7 +40,7 @@ from panelwise.operators.panel import (
 )
 from panelwise.operators.reshape import expand_scenarios, pivot_periods, unpivot_measures
 from panelwise.operators.scenarios import scenario_means
-from panelwise.operators.smoothing import loess_decompose
+from panelwise.operators.smoothing import loess_decompose, loess_interpolated
 from panelwise.plans.design import StudyDesign
 from panelwise.session import shared_dir
 from panelwise.sources import indicators as ind
@@ -132,6 +132,36 @@ class Study:
         store = ind.current_values(self.raw.indicator_raw, max_release=release)
         return self.panel_from(store)
 
+    def by_release(self) -> DataFrame:
+        """Both hypotheses judged on the data of every logged release, one row per release.
+
+        All releases go through each step together, keyed by release and
+        entity.  Only cells that the two tests use are restated per release:
+        Gini values, and all study indicators at the two ends of the growth.
+        """
+        d = self.design
+        ends = F.col("period").isin(d.growth_start, d.growth_end, d.classify_period)
+        gini = F.col("indicator_code") == "SO.INEQ.GN"
+        used = F.col("indicator_code").isin(*ind.STUDY_INDICATORS) & (gini | ends) & F.col("period").between(d.first_period, d.last_period)
+        states = ind.values_at_releases(self.raw.indicator_raw.where(used), self.raw.release_log)
+        wide = ind.wide_pivot(states, by=["as_of"])
+        panel = build_panel(wide, self.entities(), self.industry(), d.first_period, d.last_period, by=["as_of"])
+        panel = self._keep(panel.withColumn("unit", F.struct("as_of", ENTITY)))
+        groups = cl.classify_by_level(panel, d.classify_period, "ind_pc", "unit", keep=(), labels=(d.high, d.low), by=["as_of"])
+        growth = tr.endpoint_growth(panel, groups, d.growth_start, d.growth_end, "gdp_pc", "unit")
+        welch = inf.welch_test(growth.withColumn("as_of", F.col("unit.as_of")), "growth_pct", "grp", (d.high, d.low), ["as_of"], d.alpha)
+        observed = panel.where(F.col("gini").isNotNull())
+        grid = entity_period_grid(observed, d.ref_periods, entity="unit")
+        aligned = aligned_sample(observed, grid, "gini", ["ind_pc_idx"], entity="unit").withColumn("as_of", F.col("unit.as_of"))
+        line = inf.ols_summary(aligned, "gini", "ind_pc_idx", ["as_of"], d.alpha)
+        line = line.select("as_of", "n_used", "slope", F.col("p_value").alias("slope_p_value"))
+        releases = self.raw.release_log.select("release_id", "label", F.col("release_id").alias("as_of"))
+        count = {c: F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in ("n_a", "n_b", "n_used")}
+        return releases.join(welch, "as_of", "left").join(line, "as_of", "left").select(
+            "release_id", "label", count["n_a"], count["n_b"], "mean_a", "mean_b", "t", "p_value", "reject",
+            count["n_used"], "slope", "slope_p_value",
+        )
+
     def panel_release_diff(self, release: int | None = None) -> DataFrame:
         """Panel values that differ between the panel as of ``release`` and now."""
         return panel_diff(self.panel_as_of(release), self.panel, list(ind.STUDY_INDICATORS.values()))
@@ -316,6 +346,9 @@ class Study:
     def loess(self) -> DataFrame:
         return loess_decompose(self.panel, [ENTITY], "period", "gdp_pc", self.design.span)
 
+    def loess_interpolated(self) -> DataFrame:
+        return loess_interpolated(self.panel, [ENTITY], "period", "gdp_pc", self.design.span)
+
     def loess_all_series(self) -> DataFrame:
         long = unpivot_measures(self.panel, [ENTITY, "period"], list(self.design.study_measures))
         out = loess_decompose(long, [ENTITY, "variable"], "period", "value", self.design.span)

@@ -8,6 +8,8 @@ could not be taken back out.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,29 +28,38 @@ def landed_since(indicator_raw: DataFrame, merged: DataFrame) -> DataFrame | Non
     return rows.join(new, F.col("_path") == F.col("_new"), "left_semi").drop("_path")
 
 
-def current_store(spark: SparkSession, indicator_raw: DataFrame, root: str) -> DataFrame:
+def current_store(spark: SparkSession, indicator_raw: DataFrame, root: str, withdraw: Collection[int] = ()) -> DataFrame:
     """Bring the store under ``root`` up to date with the landed deliveries and return it.
 
+    The releases in ``withdraw`` are taken out of the store for good: their
+    deliveries no longer count, neither those merged before nor those that land
+    later.  That needs one pass over all deliveries; naming them again does nothing.
+
     The list of merged files is written last and names the version of the
-    values it belongs to; a run stopped before that is repeated by the next.
-    The values are partitioned by indicator code, so that readers of a few
-    indicators skip the other folders.
+    values it belongs to and the withdrawn releases; a run stopped before that
+    leaves the store as it was and is repeated by the next.  The values are
+    partitioned by indicator code, so that readers of a few indicators skip the
+    other folders.
     """
     values, files = f"{root}/values", f"{root}/files"
-    store = None
-    if saved(spark, files):
-        ledger = read_saved(spark, files)
-        store = read_table(spark, ledger.first()["version"], STORE)
+    store, withdrawn = None, set(withdraw)
+    ledger = read_saved(spark, files) if saved(spark, files) else None
+    entry = ledger.first() if ledger is not None else None
+    if entry is not None:
+        # Ledgers written before anything could be withdrawn lack the column.
+        earlier = set(entry.asDict().get("withdrawn") or ())
         rows = landed_since(indicator_raw, ledger)
-        if rows is None:
-            store = None
-        elif rows.isEmpty():
-            return store.select(*STORE.fieldNames())
+        if rows is not None and withdrawn <= earlier:
+            store = read_table(spark, entry["version"], STORE)
+            if rows.isEmpty():
+                return store.select(*STORE.fieldNames())
+        withdrawn |= earlier
     if store is None:
-        store = ind.current_values(indicator_raw)
+        store = ind.current_values(ind.without_releases(indicator_raw, withdrawn))
     else:
-        store = ind.merge_into_store(store, ind.deliveries(rows), "n_deliveries")
+        store = ind.merge_into_store(store, ind.deliveries(ind.without_releases(rows, withdrawn)), "n_deliveries")
     save_table(store.hint("rebalance", "indicator_code"), values, ["indicator_code"])
     # A DataFrame keeps the list of files it was opened with, so these are the files just merged.
-    save_table(files_of(indicator_raw).withColumn("version", F.lit(saved(spark, values))), files)
+    merged = files_of(indicator_raw).withColumn("version", F.lit(saved(spark, values)))
+    save_table(merged.withColumn("withdrawn", F.array(*map(F.lit, sorted(withdrawn))).cast("array<bigint>")), files)
     return read_saved(spark, values, STORE).select(*STORE.fieldNames())

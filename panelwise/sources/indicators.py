@@ -18,12 +18,12 @@ from a stream, and re-applying a batch changes nothing.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelwise.functions.columns import nan_to_null
+from panelwise.functions.columns import nan_to_null, one_row_values
 
 CELL_KEY = ["entity_code", "indicator_code", "period"]
 
@@ -121,6 +121,39 @@ def current_values(indicator_raw: DataFrame, max_release: int | None = None) ->
     return reduce_to_current(rows, "n_deliveries")
 
 
+def without_releases(indicator_raw: DataFrame, releases: Collection[int]) -> DataFrame:
+    """The deliveries of all other releases."""
+    release = F.col("release_id")
+    return indicator_raw.where(release.isNull() | ~release.isin(*releases)) if releases else indicator_raw
+
+
+def figures_of_release(before: DataFrame, after: DataFrame, release: int) -> DataFrame:
+    """What each current figure of ``release`` becomes once the release is withdrawn.
+
+    ``before`` and ``after`` are the store with and without it.  A cell that no
+    other release delivered is gone (``removed``); one that falls back to a
+    missing figure stays, with a NULL value.
+    """
+    old = before.where(F.col("release_id") == release).select(*CELL_KEY, F.col("value").alias("old_value"))
+    new = after.select(*CELL_KEY, F.col("value").alias("new_value"), F.col("release_id").alias("new_release_id"))
+    return old.join(new, CELL_KEY, "left").withColumn("removed", F.col("new_release_id").isNull())
+
+
+def values_at_releases(indicator_raw: DataFrame, release_log: DataFrame) -> DataFrame:
+    """The current store as it stood at every release of the log, in column ``as_of``.
+
+    A cell's figures are first reduced to one per release that delivered it.
+    Each of them holds until the next such release, so it is repeated for the
+    logged releases of that span only, and no release needs a pass of its own.
+    """
+    figures = deliveries(indicator_raw).groupBy(*CELL_KEY, "release_id").agg(F.max(_winner_struct(F.col("value"))).alias("_w"))
+    following = F.lead("release_id").over(Window.partitionBy(*CELL_KEY).orderBy("release_id"))
+    logged = one_row_values(release_log.agg(F.collect_set("release_id").alias("ids")))["ids"]
+    spans = figures.withColumn("_until", following).withColumn("_logged", logged)
+    holds = F.filter("_logged", lambda r: (r >= F.col("release_id")) & (F.col("_until").isNull() | (r < F.col("_until"))))
+    return spans.select(F.explode(holds).alias("as_of"), *CELL_KEY, F.col("_w.value").alias("value"))
+
+
 def merge_into_store(store: DataFrame, incoming: DataFrame, count_col: str | None) -> DataFrame:
     """Upsert ``incoming`` delivery rows into a store by the winner rule."""
     cols = [*CELL_KEY, "value", "release_id", "loaded_at"]
@@ -162,8 +195,8 @@ def quarantine(indicator_raw: DataFrame, release_log: DataFrame) -> DataFrame:
     )
 
 
-def wide_pivot(store: DataFrame, indicators: dict[str, str] | None = None) -> DataFrame:
-    """One row per (entity, period) with a current row of a study indicator.
+def wide_pivot(store: DataFrame, indicators: dict[str, str] | None = None, by: Sequence[str] = ()) -> DataFrame:
+    """One row per (entity, period), and per ``by``, with a current row of a study indicator.
 
     The store has one row per cell, so each conditional max picks the single
     current value of its indicator (NULL when absent or withdrawn).
@@ -177,7 +210,7 @@ def wide_pivot(store: DataFrame, indicators: dict[str, str] | None = None) -> Da
         if name == "population":
             v = F.round(v, 0).cast("long")
         aggs.append(v.alias(name))
-    return rows.groupBy("entity_code", "period").agg(*aggs)
+    return rows.groupBy(*by, "entity_code", "period").agg(*aggs)
 
 
 def revision_history(indicator_raw: DataFrame) -> DataFrame:

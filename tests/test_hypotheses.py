@@ -9,6 +9,7 @@ from panelwise.operators import classify as cl
 from panelwise.operators.diagnostics import profile_source
 from panelwise.operators.inference import grouped_slope_test, ols_log_band, regression_report
 from panelwise.plans import jobs, queries
+from panelwise.plans.design import UP_TO_2010
 from panelwise.plans.study import Study
 from panelwise.sources.tables import read_saved
 
@@ -142,3 +143,18 @@ def test_split_of_fifteen_countries(spark):
     rows = spark.createDataFrame([(c, 2023, v) for c, v in {**HIGH, **LOW}.items()], "entity_code string, period int, ind_pc double")
     groups = {r.entity_code: r.grp for r in cl.classify_by_level(rows, 2023, "ind_pc", keep=()).collect()}
     assert groups == {**dict.fromkeys(HIGH, "high"), **dict.fromkeys(LOW, "low")}
+
+
+def test_study_by_release_equals_a_study_of_each_release(spark):
+    root = data_dir(SCALE)
+    got = {r.release_id: r for r in queries.study_by_release(spark, root).collect()}
+    study = Study(spark, root, UP_TO_2010)
+    assert set(got) == {r.release_id for r in study.raw.release_log.collect()}
+    for release in (min(got), 120, max(got)):
+        one = Study(spark, root, UP_TO_2010, panel=study.panel_as_of(release).checkpoint())
+        growth, slope = one.welch().first(), one.ols_fit().where("term = 'slope'").first()
+        r = got[release]
+        assert (r.n_a, r.n_b, r.reject, r.n_used) == (growth.n_a, growth.n_b, growth.reject, slope.n)
+        expected = [growth.mean_a, growth.mean_b, growth.t, growth.p_value, slope.estimate, slope.p_value]
+        for a, b in zip([r.mean_a, r.mean_b, r.t, r.p_value, r.slope, r.slope_p_value], expected):
+            assert a == b or a == pytest.approx(b, rel=1e-9)

@@ -45,6 +45,20 @@ def test_store_starts_anew_when_a_merged_file_goes(spark, scratch):
     assert [r[0] for r in rows_of(current_store(spark, other, store))] == ["BBB"]
 
 
+def test_withdrawn_release_stays_out(spark, scratch):
+    store = f"{scratch}/store"
+    raw = land(spark, scratch, [("AAA", 1.0, 1, 0), ("AAA", 7.0, 2, 1), ("BBB", 8.0, 2, 1), ("CCC", None, 1, 0), ("CCC", 9.0, 2, 1)])
+    before = current_store(spark, raw, store)
+    after = current_store(spark, raw, store, withdraw=[2])
+    changed = {r.entity_code: tuple(r)[3:] for r in ind.figures_of_release(before, after, 2).collect()}
+    assert changed == {"AAA": (7.0, 1.0, 1, False), "BBB": (8.0, None, None, True), "CCC": (9.0, None, 1, False)}
+    # Neither another withdrawal, nor a later merge, nor late rows of the release change that.
+    assert rows_of(current_store(spark, raw, store, withdraw=[2])) == rows_of(after)
+    raw = land(spark, scratch, [("AAA", 6.0, 2, 5), ("DDD", 3.0, 3, 5)])
+    expected = rows_of(ind.current_values(raw.where("release_id <> 2")))
+    assert rows_of(current_store(spark, raw, store)) == expected and len(expected) == 3
+
+
 @pytest.mark.parametrize("zone", ["UTC", "Asia/Tokyo", "America/Lima"])
 def test_late_rows_are_merged_in_any_zone(spark, scratch, zone):
     log = spark.createDataFrame([(1,), (2,)], "release_id long")

@@ -1,3 +1,4 @@
+import math
 import random
 
 import numpy as np
@@ -8,7 +9,7 @@ from panelwise.operators.classify import classify_by_change, classify_by_level
 from panelwise.operators.describe import describe_measures, describe_pooled
 from panelwise.operators.diagnostics import iqr_fences, missing_report, profile_table
 from panelwise.operators.nearest import nearest_period_join
-from panelwise.operators.smoothing import loess_decompose
+from panelwise.operators.smoothing import loess_decompose, loess_interpolated
 from panelwise.operators.trajectories import endpoint_growth, index_to_base
 from panelwise.sources.csv_io import read_csv, write_csv
 from panelwise.sources.schemas import PANEL
@@ -216,3 +217,67 @@ def test_one_row_values_reach_every_row_and_empty_gives_null(spark):
     assert rows.select(empty["x"].alias("e")).distinct().collect()[0].e is None
     with pytest.raises(Exception):
         rows.select(one_row_values(rows.select("x"))["x"].alias("e")).collect()
+
+
+def _vertex_fit(x, y, v, q):
+    d = np.abs(x - v)
+    h = np.sort(d)[q - 1] if q else 0.0
+    near = d < h
+    if near.sum() < 3:
+        return None
+    w = (1 - (d[near] / h) ** 3) ** 3
+    u = x[near] - v
+    X = np.column_stack([np.ones(len(u)), u, u * u])
+    beta = np.linalg.lstsq(X * np.sqrt(w)[:, None], y[near] * np.sqrt(w), rcond=None)[0]
+    return beta[0], beta[1]
+
+
+def _interpolated_numpy(x, y):
+    n, vertices = len(x), []
+
+    def cut(inside, upper):
+        if len(inside) > int(0.06 * n):
+            v = inside[(len(inside) + 1) // 2 - 1]
+            if v != upper:
+                vertices.append(v)
+                cut([p for p in inside if p <= v], v)
+                cut([p for p in inside if p > v], upper)
+
+    margin = 0.005 * (x[-1] - x[0])
+    cut(list(x), x[-1] + margin)
+    vertices = [x[0] - margin, *sorted(vertices), x[-1] + margin]
+    fits = [_vertex_fit(x, y, v, int(0.3 * n + 1e-5)) for v in vertices]
+    out = []
+    for p in x:
+        i = next(i for i in range(1, len(vertices)) if p <= vertices[i])
+        if fits[i - 1] is None or fits[i] is None:
+            out.append(None)
+            continue
+        (a, da), (b, db), w = fits[i - 1], fits[i], vertices[i] - vertices[i - 1]
+        # The cubic through both values and slopes, from its four conditions.
+        conditions = [[1, 0, 0, 0], [0, 1, 0, 0], [1, w, w * w, w**3], [0, 1, 2 * w, 3 * w * w]]
+        out.append(np.polyval(np.linalg.solve(conditions, [a, da, b, db])[::-1], p - vertices[i - 1]))
+    return out
+
+
+def test_interpolated_loess_matches_numpy_at_every_length(spark):
+    rng = random.Random(5)
+    series = {f"n{n}": sorted(rng.sample(range(1900, 2024), n)) for n in [*range(1, 60), 100]}
+    rows = [(e, yr, 100 + 3 * (yr - 1970) + rng.gauss(0, 10)) for e, years in series.items() for yr in years]
+    df = spark.createDataFrame([*rows, ("n5", 1899, None)], "entity_code string, period int, gdp_pc double")
+    out = loess_interpolated(df, ["entity_code"], "period", "gdp_pc").collect()
+    got = {(r.entity_code, r.period): r.trend for r in out}
+    assert len(out) == len(rows)
+    for e in series:
+        pts = [(p, v) for f, p, v in rows if f == e]
+        x, y = np.array([p for p, _ in pts], dtype=float), np.array([v for _, v in pts])
+        for (p, _), expected in zip(pts, _interpolated_numpy(x, y)):
+            if expected is None:
+                assert got[(e, p)] is None, (e, p)
+            else:
+                assert math.isclose(got[(e, p)], expected, rel_tol=1e-6), (e, p)
+
+
+def test_interpolated_loess_keeps_a_quadratic(spark):
+    df = spark.range(1970, 2024).select(F.lit("A").alias("e"), F.col("id").cast("int").alias("t"), F.pow(F.col("id") - 1980, F.lit(2)).alias("v"))
+    assert max(abs(r.residual) for r in loess_interpolated(df, ["e"], "t", "v").collect()) < 1e-6
