@@ -8,6 +8,8 @@ place and can be rerun.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,7 +95,7 @@ def chosen_entities_run(study: Study, workspace: str) -> DataFrame:
 
 
 def csv_round_trip(study: Study, workspace: str) -> DataFrame:
-    path = _path(workspace, "exports/panel_csv")
+    path = _path(workspace, f"exports/panel_csv-{uuid.uuid4().hex[:12]}")
     write_csv(study.panel, path)
     return read_csv(study.spark, path, PANEL)
 

@@ -399,7 +399,7 @@ class Study:
         ends = self.spark.range(d.window_first_end, d.growth_end + 1).select(
             F.col("id").cast("int").alias("end_period")
         )
-        out = F.broadcast(ends).join(out, on="end_period", how="left")
+        out = ends.join(out, on="end_period", how="left")
         return out.select(
             "end_period",
             F.coalesce("n_a", F.lit(0)).cast("long").alias("n_a"),
@@ -451,7 +451,7 @@ class Study:
         fit = inf.ols_summary(rows, "gini", "ind_pc_idx", by=["scenario"], alpha=self.design.alpha)
         # Every scenario gets a row, also an empty one.
         names = self.spark.createDataFrame([(n,) for n in self._scenarios()], "scenario string")
-        out = F.broadcast(names).join(counts, on="scenario", how="left").join(fit, on="scenario", how="left")
+        out = names.join(counts, on="scenario", how="left").join(fit, on="scenario", how="left")
         return out.select(
             "scenario",
             F.coalesce("n", F.lit(0)).cast("long").alias("n"),

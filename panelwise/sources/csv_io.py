@@ -23,8 +23,8 @@ CSV_OPTIONS = {
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a CSV folder, replacing an earlier one."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    """Write ``df`` as a new CSV folder; fail where ``path`` exists."""
+    df.write.options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

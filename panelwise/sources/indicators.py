@@ -73,30 +73,23 @@ def deliveries(indicator_raw: DataFrame) -> DataFrame:
     )
 
 
-def reduce_to_current(
-    rows: DataFrame, count_col: str | None = "n_deliveries", combine_map_side: bool = True
-) -> DataFrame:
+def reduce_to_current(rows: DataFrame, count_col: str | None = "n_deliveries") -> DataFrame:
     """Reduce delivery rows to one current row per cell.
 
     ``rows`` holds the cell key, value, release_id, loaded_at and, when it is
     itself a store, a ``count_col`` column whose values are summed; rows
     without it count one each.
 
-    By default Spark combines rows map-side before the shuffle (a partial
-    sort-based aggregation, since the winner is a struct maximum), so even a
-    delivery repeated millions of times leaves each map task as one row per
-    cell and no reducer receives a hot cell's copies.  With
-    ``combine_map_side=False`` the rows are hash-partitioned on the full cell
-    key first and reduced only on the reducer side, which skips the map-side
-    sort; that suits inputs known to hold few repeats per file.
+    Spark combines rows map-side before the shuffle (a partial sort-based
+    aggregation, since the winner is a struct maximum), so even a delivery
+    repeated millions of times leaves each map task as one row per cell and no
+    reducer receives a hot cell's copies.
     """
     has_count = count_col is not None and count_col in rows.columns
     aggs = [F.max(_winner_struct(F.col("value"))).alias("_w")]
     if count_col is not None:
         n = F.sum(count_col) if has_count else F.count(F.lit(1))
         aggs.append(n.cast("long").alias(count_col))
-    if not combine_map_side:
-        rows = rows.repartition(*CELL_KEY)
     out = rows.groupBy(*CELL_KEY).agg(*aggs)
     cols = [
         *CELL_KEY,
@@ -390,10 +383,3 @@ def name_variants(indicator_raw: DataFrame, country_meta: DataFrame) -> DataFram
     return out.select("entity_code", "n_names", matches.alias("matches_meta")).where(
         (F.col("n_names") > 1) | (F.col("matches_meta") == F.lit(False))
     )
-
-
-def select_store(df: DataFrame, with_count: bool = True) -> DataFrame:
-    cols: Sequence[str] = [*CELL_KEY, "value", "release_id", "loaded_at"]
-    if with_count:
-        cols = [*cols, "n_deliveries"]
-    return df.select(*cols)

@@ -10,8 +10,9 @@ read touches one base and fewer than ``compact_every`` deltas, and an update
 costs its own size plus, amortised, ``1/compact_every`` of a rewrite.
 
 Versions are pairs ``(major, minor)`` written as ``v=12`` or ``d=12.1``.
-Layers are only ever added.  A folder without the commit marker is ignored,
-so a stopped write is redone by the next run; whether the layer at a version
+Layers are only ever added.  A write that stopped half way is ignored and
+repeated by the next run in a folder of its own, and of a layer written twice
+the later copy counts; whether the layer at a version
 is a base or a delta follows from the committed layers before it, so a
 rerun writes the same layer again.
 
@@ -35,7 +36,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelwise.sources.tables import list_subfolders, read_table, table_complete, write_table
+from panelwise.sources.tables import list_subfolders, read_saved, save_table, saved
 
 BASE_PREFIX = "v="
 DELTA_PREFIX = "d="
@@ -103,7 +104,7 @@ class LayeredTable:
         out = []
         for name in list_subfolders(self.spark, self.root):
             for kind in (BASE_PREFIX, DELTA_PREFIX):
-                if name.startswith(kind) and table_complete(self.spark, f"{self.root}/{name}"):
+                if name.startswith(kind) and saved(self.spark, f"{self.root}/{name}"):
                     version = parse_version(name[len(kind):])
                     if before is None or version < before:
                         out.append((version, kind))
@@ -129,7 +130,7 @@ class LayeredTable:
         if not base:
             return self._resolve(later)
         base_version = base[-1][0]
-        base_rows = read_table(self.spark, self._folder(BASE_PREFIX, base_version)).select(*self.columns)
+        base_rows = read_saved(self.spark, self._folder(BASE_PREFIX, base_version)).select(*self.columns)
         if later is None:
             return base_rows
         if not self.key:
@@ -143,7 +144,7 @@ class LayeredTable:
 
     def _read_layers(self, live: list[tuple[Version, str]]) -> DataFrame:
         parts = [
-            with_layer(read_table(self.spark, self._folder(kind, v)).select(*self.columns), v)
+            with_layer(read_saved(self.spark, self._folder(kind, v)).select(*self.columns), v)
             for v, kind in live
         ]
         return reduce(DataFrame.unionByName, parts)
@@ -179,5 +180,5 @@ class LayeredTable:
         else:
             merged = self._resolve(update)
             kind = DELTA_PREFIX
-        write_table(merged.select(*self.columns), self._folder(kind, version))
+        save_table(merged.select(*self.columns), self._folder(kind, version))
         return kind

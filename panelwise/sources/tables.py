@@ -48,14 +48,6 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as a Parquet table at ``path``, replacing an earlier copy."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """Read a committed table; fail on a missing or incomplete one."""
     if not table_complete(spark, path):
