@@ -29,7 +29,6 @@ IP_PART = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 TERM = r"\p{L}{3,}"
 CONTEXT = 80
 DOUBT_BITS = 1.0
-LEAST_CONTEXTS = 3
 # Terms up to this many rows (some 10 MB) are sent to every task.
 SENT_ROWS = 200_000
 
@@ -99,28 +98,28 @@ def _terms(context: Column, offset: Column) -> Column:
 def disclosing_terms(documents: DataFrame, found: DataFrame) -> DataFrame:
     """Places of terms that disclose an entity near them: ``row``, ``doc_id``, ``digest``, ``start``, ``stop``.
 
-    A term counts as evidence only in three different contexts or more, so that
-    copies of one text prove nothing.  How often a term occurs is counted over
-    all documents.
+    The chance that a text with the term has the entity is estimated from all
+    different texts, copies counted once, and one more that has the term alone:
+    a single text gives one bit of doubt.
     """
     # Words cut off at the far end of a context are left out.
     before = F.when(F.char_length("before") > CONTEXT, F.regexp_replace("before", r"^\p{L}+", "")).otherwise(F.col("before"))
     after = F.when(F.char_length("after") > CONTEXT, F.regexp_replace("after", r"\p{L}+$", "")).otherwise(F.coalesce("after", F.lit("")))
     near = found.where("kind is not null").withColumns({"before": before, "after": after})
     places = F.concat(_terms(F.col("before"), F.col("start") - F.char_length("before")), _terms(F.col("after"), F.col("stop")))
-    near = stored(near.select("row", "doc_id", "digest", "value", F.xxhash64("before", "after").alias("context"), F.inline(places)), "entity-terms")
-    pairs = near.groupBy("value", "term").agg(F.count_distinct("row").alias("together"), F.count_distinct("context").alias("contexts"))
-    # A term is in at least as many documents as it stands near entities in: common words drop out here.
-    around = near.groupBy("term").agg(F.count_distinct("row").alias("documents"))
-    doubt = -F.log2(F.col("together") / F.greatest("documents", "together"))
-    pairs = pairs.where(F.col("contexts") >= LEAST_CONTEXTS).join(around, "term").where(doubt <= DOUBT_BITS).drop("documents")
+    near = stored(near.select("row", "doc_id", "digest", "value", F.inline(places)), "entity-terms")
+    pairs = near.groupBy("value", "term").agg(F.count_distinct("digest").alias("together"))
+    # A term is in at least as many texts as it stands near entities in: common words drop out here.
+    around = near.groupBy("term").agg(F.count_distinct("digest").alias("documents"))
+    doubt = -F.log2(F.col("together") / (F.col("documents") + 1))
+    pairs = pairs.join(around, "term").where(doubt <= DOUBT_BITS).drop("documents")
     pairs = stored(pairs, "entity-term-pairs")
     terms = pairs.select("term").distinct()
     few = pairs.count() <= SENT_ROWS
     if few:
         terms = F.broadcast(terms)
-    words = documents.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
-    known = words.join(terms, "term", "left_semi").groupBy("term").agg(F.count("*").alias("documents"))
+    words = documents.select(F.xxhash64("text").alias("digest"), F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
+    known = words.join(terms, "term", "left_semi").groupBy("term").agg(F.count_distinct("digest").alias("documents"))
     telling = stored(pairs.join(known, "term").where(doubt <= DOUBT_BITS).select("value", "term"), "disclosing-terms")
     return near.join(F.broadcast(telling) if few else telling, ["value", "term"], "left_semi").select("row", "doc_id", "digest", "start", "stop").distinct()
 

@@ -65,6 +65,7 @@ def test_a_term_that_gives_an_entity_away_is_found_and_removed(spark):
     said = ["today {} wrote from {} again", "ask {} ({}) instead", "the mail of {}: {} bounced", "so {} has {} now"]
     texts = [s.format("Grumbleton", "g@corp.example") for s in said] + [f"today the mail bounced again, ask now {i}" for i in range(20)]
     texts += ["copied words near one@corp.example always"] * 9
+    texts += ["someone wrote from there instead and has copied words near always"]  # words that also occur without an entity
     documents = spark.createDataFrame([(i, t, "kept") for i, t in enumerate(texts)], "doc_id long, text string, spans string")
     clean = {r.doc_id: r for r in sanitised(spark, documents, "").collect()}
     assert len(clean) == len(texts) and clean[0].spans == "kept"
@@ -72,9 +73,17 @@ def test_a_term_that_gives_an_entity_away_is_found_and_removed(spark):
     assert clean[4].text == texts[4] and clean[30].text == "copied words near <email> always"
 
 
+def test_entities_of_one_or_two_texts_are_judged(spark):
+    # Names and addresses are made up for the test.
+    texts = ["ask Grumbleton at g@corp.example", "ask Wimblish at w@corp.example", "now Wimblish has w@corp.example", "now ask has"] + ["ask now has"] * 3
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in sanitised(spark, documents, "").collect()}
+    assert [clean[i] for i in range(4)] == ["ask  at <email>", "ask  at <email>", "now  has <email>", "now ask has"]
+
+
 def test_overlaps_nulls_and_empty_tables(spark):
-    documents = spark.createDataFrame([(1, "call +1.2.3.4.567890 now"), (None, None), (2, "")], "doc_id long, text string")
-    assert {r.doc_id: r.text for r in sanitised(spark, documents, "").collect()} == {1: "call <phone> now", None: None, 2: ""}
+    documents = spark.createDataFrame([(1, "call +1.2.3.4.567890 now"), (None, None), (2, ""), (3, "call now")], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in sanitised(spark, documents, "").collect()} == {1: "call <phone> now", None: None, 2: "", 3: "call now"}
     assert sanitised(spark, documents.where(F.lit(False)), "").count() == 0
 
 
