@@ -1,7 +1,7 @@
 """Personal data in texts, and the terms that give it away.
 
 Emails, IP addresses, card and phone numbers are found by their form.  The words
-near them are then judged by what the corpus says about them: a term whose
+of the same texts are then judged by what the corpus says about them: a term whose
 presence leaves at most one bit of doubt about a protected entity discloses it.
 In terms of information, the pointwise mutual information of term and entity
 comes within one bit of the entity's own information content.
@@ -26,10 +26,10 @@ KINDS = [*PATTERNS, "term"]
 # A text without this cannot match.
 NEEDS = {"email": "@", "ip": "[0-9]\\.[0-9]", "card": "[0-9][\\x20-]?[0-9]", "phone": "\\+[0-9]"}
 IP_PART = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
-TERM = r"\p{L}{3,}"
-CONTEXT = 80
+# Terms are runs of letters; emails are matched as wholes, so that no part of them is taken for a term.
+WORD = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++|\p{L}{3,}"
 DOUBT_BITS = 1.0
-# Terms up to this many rows (some 10 MB) are sent to every task.
+# Terms and texts up to this many rows (some 10 MB) are sent to every task.
 SENT_ROWS = 200_000
 
 
@@ -48,9 +48,8 @@ def entities(documents: DataFrame) -> DataFrame:
     """One row for each match by form, and one without ``kind`` for each document without any.
 
     Columns: ``row`` (tells repeated ids apart), ``doc_id``, ``digest`` of the
-    text, ``kind`` (its number), ``start`` and ``stop`` in code points,
-    ``value``, and the text around it in ``before`` and ``after``.  A null text
-    is empty.
+    text, ``kind`` (its number), ``start`` and ``stop`` in code points, and
+    ``value``.  A null text is empty.
     """
     rows = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
 
@@ -63,73 +62,82 @@ def entities(documents: DataFrame) -> DataFrame:
                 F.lit(kind).alias("kind"),
                 i.alias("place"),
                 F.char_length(m["gap"]).cast("long").alias("gap"),
-                F.left(m["gap"], F.lit(CONTEXT + 1)).alias("head"),
-                F.right(m["gap"], F.lit(CONTEXT + 1)).alias("tail"),
                 m["value"].alias("value"),
             ),
         )
-        return F.when(F.col("text").rlike(NEEDS[name]), described).otherwise(F.array().cast("array<struct<kind:int,place:int,gap:bigint,head:string,tail:string,value:string>>"))
+        return F.when(F.col("text").rlike(NEEDS[name]), described).otherwise(F.array().cast("array<struct<kind:int,place:int,gap:bigint,value:string>>"))
 
     cut = rows.select("row", "doc_id", F.xxhash64("text").alias("digest"), F.inline_outer(F.concat(*(matches(i, k) for i, k in enumerate(PATTERNS)))))
     order = Window.partitionBy("row", "kind").orderBy("place")
     length = F.coalesce(F.char_length("value"), F.lit(0))
     stop = F.sum(F.col("gap") + length).over(order.rowsBetween(Window.unboundedPreceding, 0))
-    placed = cut.repartition("row").withColumns({"stop": stop, "after": F.lead("head").over(order)}).withColumn("start", F.col("stop") - length)
+    placed = cut.repartition("row").withColumn("stop", stop).withColumn("start", F.col("stop") - length)
     valid = F.col("value").isNotNull() & _valid(F.col("kind"), F.col("value"))
     # A document keeps one row where nothing is valid, so that it is reported too.
     return placed.select(
-        "row", "doc_id", "digest", *(F.when(valid, F.col(c)).alias(c) for c in ("kind", "start", "stop", "value")), F.col("tail").alias("before"), "after"
+        "row", "doc_id", "digest", *(F.when(valid, F.col(c)).alias(c) for c in ("kind", "start", "stop", "value"))
     ).withColumn("spare", F.row_number().over(Window.partitionBy("row").orderBy(F.col("kind").isNull()))).where("kind is not null or spare = 1").drop("spare")
 
 
-def _terms(context: Column, offset: Column) -> Column:
-    """Terms of a short text with their places, counted from ``offset``."""
-    found = F.arrays_zip(F.split(context, TERM, -1).alias("gap"), F.regexp_extract_all(context, F.lit(TERM), F.lit(0)).alias("term"))
-    start = F.struct(offset.alias("at"), F.array().cast("array<struct<start:bigint,stop:bigint,term:string>>").alias("out"))
+def _sent(rows: DataFrame) -> DataFrame:
+    return F.broadcast(rows) if rows.count() <= SENT_ROWS else rows
 
-    def step(done: Column, m: Column) -> Column:
-        begin = done["at"] + F.char_length(m["gap"])
-        end = begin + F.char_length(m["term"])
-        return F.struct(end.alias("at"), F.array_append(done["out"], F.struct(begin.alias("start"), end.alias("stop"), F.lower(m["term"]).alias("term"))).alias("out"))
 
-    return F.aggregate(F.filter(found, lambda m: m["term"].isNotNull()), start, step)["out"]
+def _terms(text: str) -> Column:
+    """The different terms of a text, in lower case."""
+    words = F.filter(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), lambda w: ~w.contains("@"))
+    return F.array_distinct(F.transform(words, lambda w: F.lower(w)))
 
 
 def disclosing_terms(documents: DataFrame, found: DataFrame) -> DataFrame:
-    """Places of terms that disclose an entity near them: ``row``, ``doc_id``, ``digest``, ``start``, ``stop``.
+    """``doc_id``, ``digest`` and ``terms`` (``kind``, ``start``, ``stop``) of documents with terms that disclose an entity.
 
     The chance that a text with the term has the entity is estimated from all
     different texts, copies counted once, and one more that has the term alone:
-    a single text gives one bit of doubt.
+    a single text gives one bit of doubt.  A disclosing term is found wherever
+    it occurs, also in texts without the entity.
     """
-    # Words cut off at the far end of a context are left out.
-    before = F.when(F.char_length("before") > CONTEXT, F.regexp_replace("before", r"^\p{L}+", "")).otherwise(F.col("before"))
-    after = F.when(F.char_length("after") > CONTEXT, F.regexp_replace("after", r"\p{L}+$", "")).otherwise(F.coalesce("after", F.lit("")))
-    near = found.where("kind is not null").withColumns({"before": before, "after": after})
-    places = F.concat(_terms(F.col("before"), F.col("start") - F.char_length("before")), _terms(F.col("after"), F.col("stop")))
-    near = stored(near.select("row", "doc_id", "digest", "value", F.inline(places)), "entity-terms")
-    pairs = near.groupBy("value", "term").agg(F.count_distinct("digest").alias("together"))
-    # A term is in at least as many texts as it stands near entities in: common words drop out here.
-    around = near.groupBy("term").agg(F.count_distinct("digest").alias("documents"))
+    text = F.coalesce("text", F.lit(""))
+    texts = documents.select("doc_id", F.xxhash64(text).alias("digest"), text.alias("text"))
+    held = stored(found.where("kind is not null").select("digest", "value").distinct(), "entity-texts")
+    holders = texts.join(_sent(held.select("digest").distinct()), "digest", "left_semi")
+    beside = stored(holders.select("digest", F.explode(_terms("text")).alias("term")).distinct(), "entity-terms")
+    around = stored(beside.groupBy("term").agg(F.count("*").alias("around")), "entity-term-counts")
+    # Every term is together with some entity once; only what occurs in several texts can be so more often.
+    values = held.groupBy("value").count().where("count > 1").select("value")
+    repeated = beside.join(around.where("around > 1"), "term", "left_semi")
+    pairs = held.join(_sent(values), "value", "left_semi").join(repeated, "digest").groupBy("value", "term").count()
+    most = pairs.groupBy("term").agg(F.max("count").alias("most"))
+    # A term is in at least as many texts as it is in with entities: common words drop out here.
     doubt = -F.log2(F.col("together") / (F.col("documents") + 1))
-    pairs = pairs.join(around, "term").where(doubt <= DOUBT_BITS).drop("documents")
-    pairs = stored(pairs, "entity-term-pairs")
-    terms = pairs.select("term").distinct()
-    few = pairs.count() <= SENT_ROWS
-    if few:
-        terms = F.broadcast(terms)
-    words = documents.select(F.xxhash64("text").alias("digest"), F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
-    known = words.join(terms, "term", "left_semi").groupBy("term").agg(F.count_distinct("digest").alias("documents"))
-    telling = stored(pairs.join(known, "term").where(doubt <= DOUBT_BITS).select("value", "term"), "disclosing-terms")
-    return near.join(F.broadcast(telling) if few else telling, ["value", "term"], "left_semi").select("row", "doc_id", "digest", "start", "stop").distinct()
+    likely = around.join(most, "term", "left").select("term", F.coalesce("most", F.lit(1)).alias("together"), F.col("around").alias("documents"))
+    likely = stored(likely.where(doubt <= DOUBT_BITS).drop("documents"), "likely-terms")
+    words = texts.select("digest", F.explode(_terms("text")).alias("term"))
+    seen = stored(words.join(_sent(likely.select("term")), "term", "left_semi").distinct(), "likely-term-texts")
+    known = seen.groupBy("term").agg(F.count("*").alias("documents"))
+    telling = _sent(stored(likely.join(known, "term").where(doubt <= DOUBT_BITS).select("term"), "disclosing-terms"))
+    hit = _sent(stored(seen.join(telling, "term", "left_semi").select("digest").distinct(), "disclosing-texts"))
+
+    gaps = F.transform(F.split("text", WORD, -1), lambda g: F.char_length(g).cast("long"))
+    cut = F.arrays_zip(gaps.alias("gap"), F.regexp_extract_all("text", F.lit(WORD), F.lit(0)).alias("word"))
+    rows = texts.withColumn("row", F.monotonically_increasing_id()).join(hit, "digest", "left_semi")
+    placed = rows.select("row", "doc_id", "digest", F.posexplode(cut).alias("place", "m")).select("row", "doc_id", "digest", "place", "m.*")
+    length = F.char_length("word")
+    order = Window.partitionBy("row").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    placed = placed.withColumn("stop", F.sum(F.col("gap") + F.coalesce(length, F.lit(0))).over(order)).withColumn("term", F.lower("word"))
+    span = F.struct(F.lit(len(PATTERNS)).alias("kind"), (F.col("stop") - length).alias("start"), "stop")
+    return placed.join(telling, "term", "left_semi").groupBy("doc_id", "digest").agg(F.collect_set(span).alias("terms"))
 
 
 def spans(documents: DataFrame) -> DataFrame:
     """``row``, ``doc_id``, ``digest`` and ``spans`` (``kind``, ``start``, ``stop``, in this order) of every document."""
     found = stored(entities(documents), "entities")
-    terms = disclosing_terms(documents, found).withColumn("kind", F.lit(len(PATTERNS)))
+    terms = disclosing_terms(documents, found).withColumnsRenamed({"doc_id": "id", "digest": "hash"})
     span = F.when(F.col("kind").isNotNull(), F.struct("kind", "start", "stop"))
-    return found.unionByName(terms, allowMissingColumns=True).groupBy("row", "doc_id", "digest").agg(F.array_sort(F.collect_list(span)).alias("spans"))
+    by_form = found.groupBy("row", "doc_id", "digest").agg(F.collect_list(span).alias("spans"))
+    joined = by_form.join(terms, by_form.doc_id.eqNullSafe(terms.id) & (by_form.digest == terms.hash), "left")
+    every = F.when(F.col("terms").isNull(), F.col("spans")).otherwise(F.concat("spans", "terms"))
+    return joined.select("row", "doc_id", "digest", F.array_sort(every).alias("spans"))
 
 
 def _listed(found: Column) -> Column:

@@ -81,6 +81,15 @@ def test_entities_of_one_or_two_texts_are_judged(spark):
     assert [clean[i] for i in range(4)] == ["ask  at <email>", "ask  at <email>", "now  has <email>", "now ask has"]
 
 
+def test_disclosing_terms_go_wherever_they_occur(spark):
+    # The name and the address are made up for the test.
+    far = "now ask has " * 30
+    texts = [f"Wimblish {far}w@corp.example", f"w@corp.example {far}Wimblish", "ask Wimblish now", "now ask has", "has ask now"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in sanitised(spark, documents, "").collect()}
+    assert clean == {0: f" {far}<email>", 1: f"<email> {far}", 2: "ask  now", 3: "now ask has", 4: "has ask now"}
+
+
 def test_overlaps_nulls_and_empty_tables(spark):
     documents = spark.createDataFrame([(1, "call +1.2.3.4.567890 now"), (None, None), (2, ""), (3, "call now")], "doc_id long, text string")
     assert {r.doc_id: r.text for r in sanitised(spark, documents, "").collect()} == {1: "call <phone> now", None: None, 2: "", 3: "call now"}
