@@ -119,20 +119,21 @@ def linked_fingerprints(values: DataFrame, distance: int = DISTANCE) -> DataFram
     return posted.mapInArrow(link, "a long, b long")
 
 
-def near_duplicates(documents: DataFrame, words: int = WORDS, distance: int = DISTANCE) -> DataFrame:
-    """``doc_id``, ``value`` (fingerprint) and ``component_id`` of every row of ``documents``.
+def near_duplicates(documents: DataFrame, words: int = WORDS, distance: int = DISTANCE, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id``, ``value`` (fingerprint), ``root`` and ``component_id`` of every row of ``documents``, and its columns ``keep``.
 
     ``component_id`` is the smallest id reachable over links, the row's own
     included.  Equal fingerprints are reduced to one before the search.  Texts
     without words share fingerprint 0 and link like any other; ids that occur
-    twice keep a row each; null ids are never the smallest unless alone.
+    twice keep a row each; null ids are never the smallest unless alone.  Where
+    ids repeat or are null, only ``root`` tells components apart.
     """
-    hashed = stored(documents.select("doc_id", fingerprint("text", words).alias("value")), "simhash")
+    hashed = stored(documents.select("doc_id", *keep, fingerprint("text", words).alias("value")), "simhash")
     distinct = hashed.groupBy("value").agg(F.min("doc_id").alias("least"))
     roots = components(linked_fingerprints(distinct, distance))
     grouped = distinct.join(roots, distinct.value == roots.node, "left").select("value", "least", F.coalesce("root", "value").alias("root"))
     smallest = grouped.groupBy("root").agg(F.min("least").alias("component_id"))
-    member = stored(grouped.join(smallest, "root").select("value", "component_id"), "simhash-components")
+    member = stored(grouped.join(smallest, "root").select("value", "root", "component_id"), "simhash-components")
     return hashed.join(member, "value")
 
 
@@ -145,10 +146,10 @@ def simhash_components(spark: SparkSession, root: str) -> DataFrame:
 def one_of_each(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
     """One document of each near-duplicate component, the one with the smallest id, columns unchanged.
 
-    Of rows that repeat this id one stays.
+    Ids may repeat or be null: rows are told apart by a key that is stored with them.
     """
-    # A null id gets a key of its own, so that one plain equality deals the texts out once for both steps.
-    key = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
-    kept = near_duplicates(documents).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(key.alias("key")).distinct()
-    rows = documents.select(F.struct("*").alias("row"), key.alias("key"))
-    return rows.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+    rows = stored(documents.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("key")), "keyed-documents")
+    grouped = near_duplicates(rows.select("row.doc_id", "row.text", "key"), keep=("key",))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key"))
+    kept = grouped.groupBy("root").agg(first.alias("first")).select("first.key")
+    return rows.join(kept, "key", "left_semi").select("row.*")

@@ -79,6 +79,13 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted(r.doc_id for r in kept) == [1, 7] and kept[0].asDict().keys() == {"doc_id", "text", "value"}
 
 
+def test_different_texts_stay_where_ids_repeat_or_are_null(spark):
+    texts = ["one two three four five", "rain falls over the green hill", "a stone in the river", "walks and then some more"]
+    rows = [(None, texts[0]), (None, texts[1]), (5, texts[2]), (5, texts[3]), (6, texts[3]), (None, texts[3])]
+    kept = one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(tuple, kept), key=lambda r: texts.index(r[1])) == rows[:4]
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates(empty).count() == 0 and one_of_each(spark, empty, "").count() == 0
