@@ -10,6 +10,8 @@ Vectors and layer are trained together by stochastic gradient descent.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
+from itertools import chain
 from operator import eq
 from zlib import crc32
 
@@ -23,13 +25,19 @@ from panelwise.llm.common import labelled_sample, remainder, tables, text_bytes
 BUCKETS = 1 << 16
 GOOD_FROM = 0.7
 CACHED_WORDS = 300_000
+# Bytes of a word whose n-grams are held at once; text without blanks is one long word.
+PART = 1 << 16
 
 
-def word_features(word: bytes, shortest: int = 2, longest: int = 4) -> list[int]:
-    """Buckets of a word and of its character n-grams, with marks at both ends."""
-    marked = b"<" + word[:64] + b">"
-    grams = [marked[i : i + n] for n in range(shortest, longest + 1) for i in range(len(marked) - n + 1)]
-    return [crc32(b"w" + word) % BUCKETS, *(crc32(g) % BUCKETS for g in grams)]
+def word_features(word: bytes, shortest: int = 2, longest: int = 4) -> Iterator[list[int]]:
+    """Buckets of a word and of all its character n-grams, with marks at both ends, a part of a long word at a time."""
+    marked = b"<" + word + b">"
+    whole = [crc32(b"w" + word) % BUCKETS]
+    for at in range(0, len(marked), PART):
+        part = marked[at : at + PART + longest - 1]
+        grams = [part[i : i + n] for n in range(shortest, longest + 1) for i in range(min(PART, len(part) - n + 1))]
+        yield [*whole, *(crc32(g) % BUCKETS for g in grams)]
+        whole = []
 
 
 REPEATED = crc32(b"a word and the same word again") % BUCKETS
@@ -42,7 +50,7 @@ def document_features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     words = text.split()
     counts: Counter[int] = Counter()
     for word, n in Counter(words).items():
-        for feature in word_features(word):
+        for feature in chain.from_iterable(word_features(word)):
             counts[feature] += n
     if repeats := sum(map(eq, words, words[1:])):
         counts[REPEATED] += repeats * REPEAT_WEIGHT
@@ -96,8 +104,10 @@ def quality(text: Column | str, model: tuple[np.ndarray, float]) -> Column:
                 if (value := known.get(word)) is None:
                     if len(known) >= CACHED_WORDS:
                         known.clear()
-                    ids = word_features(word)
-                    value = known[word] = (float(logits[ids].sum()), len(ids))
+                    value = (0.0, 0)
+                    for ids in word_features(word):
+                        value = (value[0] + float(logits[ids].sum()), value[1] + len(ids))
+                    known[word] = value
                 total += value[0]
                 n += value[1]
             repeats = REPEAT_WEIGHT * sum(map(eq, words, words[1:]))

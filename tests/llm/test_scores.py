@@ -45,6 +45,15 @@ def test_quality_held_out_accuracy(spark):
     assert all(0 <= r.s <= 1 for r in scored)
 
 
+def test_quality_reads_the_whole_of_a_long_word():
+    for size in (70, quality.PART - 3, quality.PART, 2 * quality.PART + 5):
+        word = b"ab" * (size // 2) + b"river"
+        marked = b"<" + word + b">"
+        plain = Counter(crc32(marked[i : i + n]) % quality.BUCKETS for n in (2, 3, 4) for i in range(len(marked) - n + 1))
+        plain[crc32(b"w" + word) % quality.BUCKETS] += 1
+        assert Counter(f for part in quality.word_features(word) for f in part) == plain
+
+
 def test_samples_of_one_class_do_not_fail():
     assert toxicity.score_text(b"river", toxicity.train(["river"], [1]))[0] < 0.1
     assert quality.train([], [])[1] == 0
