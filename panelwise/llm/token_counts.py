@@ -121,6 +121,16 @@ def edit(text: str, tree: SegmentTree, count: Counter, at: int, deleted: int, in
     return new, place - begin
 
 
+def token_count(text: Column | str, encoding: tiktoken.Encoding) -> Column:
+    """Number of tokens of each whole text; null counts as empty."""
+
+    @F.arrow_udf("long")
+    def counted(texts: pa.Array) -> pa.Array:
+        return pa.array([len(encoding.encode_ordinary(text.as_py() or "")) for text in texts], pa.int64())
+
+    return counted(text)
+
+
 def token_tree(text: Column | str, encoding: tiktoken.Encoding) -> Column:
     """Leaves of the segment tree of each text, to be kept beside it; null counts as empty."""
 

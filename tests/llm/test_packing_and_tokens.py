@@ -1,4 +1,5 @@
 import random
+from base64 import b64encode
 from itertools import combinations
 
 import tiktoken
@@ -46,6 +47,17 @@ def test_batches_hold_every_token_once(spark, monkeypatch):
     assert packing.packed(cut.where("false")).count() == 0
 
 
+def test_lengths_are_tokens_of_the_tokenizer(spark, scratch, monkeypatch):
+    with open(f"{scratch}/{packing.TOKENIZER}", "w") as lines:
+        lines.writelines(f"{b64encode(token).decode()} {rank}\n" for token, rank in ENCODING._mergeable_ranks.items())
+    monkeypatch.setenv("TOKENIZER_DIR", scratch)
+    texts = ["the thing in there", "河流穿过绿色的山丘" * 200, "", None]
+    got = packing.pack_documents(spark, spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "").collect()
+    lengths = {i: sum(r.n_tokens for r in got if r.doc_id == i) for i in range(4)}
+    assert lengths == {i: len(ENCODING.encode_ordinary(t or "")) for i, t in enumerate(texts)}
+    assert lengths[1] == 5400 and max(r.n_tokens for r in got) == packing.CONTEXT
+
+
 def test_counts_after_edits_match_encoding_again(spark):
     rng = random.Random(4)
     words = ["the", " ", "  ", "\n", "thing", "'", "ll", "l", "1234", "é", "!?", " in", "\t ", "😀"]
