@@ -30,6 +30,19 @@ def test_round_trip_rejects_marks_inside_payloads(spark, scratch):
         assert (r.bytes, r.digest) == (len(raw), sha1(raw).hexdigest()) == (r.stated_bytes, r.stated_digest[5:])
 
 
+def test_records_with_marks_do_not_depend_on_the_splits(spark, scratch):
+    # Payloads that hold marks, made up for the test.
+    rows = [(i, "u", f"{i} WARC/1. " * 2000, 1) for i in range(20)]
+    warc.write_archives(spark.createDataFrame(rows, SCHEMA).coalesce(1), f"{scratch}/archive")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        records = warc.read_archives(spark, f"{scratch}/archive")
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "70000")
+        assert sorted(r.digest for r in records.collect()) == sorted(sha1(p.encode()).hexdigest() for _, _, p, _ in rows)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_equal_payloads_are_stored_once(spark, scratch):
     long, short = "y" * 1000, "y" * 999
     rows = [(4, "u", long, 0), (9, "u", long, 0), (2, None, long, 0), (5, "u", short, 0), (6, "u", short, 0), (9, "u", long, 0)]
