@@ -104,6 +104,14 @@ class Shard:
         order = np.argsort(perfect.places(high, low))
         return cls(perfect, low[order], np.minimum(documents[order], np.iinfo(np.int32).max).astype(np.int32), last[order])
 
+    def packed(self) -> bytes:
+        return pickle.dumps((self.hash.levels, self.fingerprints, self.documents, self.last))
+
+    @classmethod
+    def unpacked(cls, content: bytes) -> Shard:
+        levels, *arrays = pickle.loads(content)
+        return cls(PerfectHash(levels), *arrays)
+
     def find(self, high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Number of documents with each line, 0 for lines that are not in the shard, and their largest id."""
         place = self.hash.places(high, low)
@@ -127,12 +135,12 @@ def shared_lines(documents: DataFrame, least_length: int = LEAST_LENGTH, least_d
 
 
 def _indexed(lines: DataFrame, shards: int) -> DataFrame:
-    """``shard``, its number, and ``content``, a pickled ``Shard``, built where its lines are."""
+    """``shard``, its number, and ``content``, a packed ``Shard``, built where its lines are."""
 
     def build(group: pa.Table) -> pa.Table:
         high, low, documents, last = (group.column(c).to_numpy() for c in ("high", "low", "documents", "last"))
         shard = Shard.of(high.view(np.uint64), low.view(np.uint64), documents, last)
-        return pa.table({"shard": group.column("shard")[:1], "content": pa.array([pickle.dumps(shard)], pa.binary())})
+        return pa.table({"shard": group.column("shard")[:1], "content": pa.array([shard.packed()], pa.binary())})
 
     return lines.withColumn("shard", F.pmod("high", F.lit(shards))).groupBy("shard").applyInArrow(build, "shard long, content binary")
 
@@ -193,7 +201,7 @@ def without_shared_lines(documents: DataFrame, least_length: int = LEAST_LENGTH,
     columns = [c for c in documents.columns if c not in counts]
     for first in range(0, of, SHARDS_AT_ONCE):
         rows = index.where(F.col("shard").between(first, first + SHARDS_AT_ONCE - 1)).collect()
-        sent = documents.sparkSession.sparkContext.broadcast({r.shard: pickle.loads(r.content) for r in rows})
+        sent = documents.sparkSession.sparkContext.broadcast({r.shard: Shard.unpacked(r.content) for r in rows})
         found = documents.select(F.struct(*columns).alias("row"), *(counts if first else ()), _dropper(sent, of, least_length).alias("cut"))
         values: Sequence[Column] = [F.col(f"cut.{c}") for c in counts]
         if first:
