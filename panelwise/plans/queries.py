@@ -45,7 +45,7 @@ def quarantine_indicator_rows(spark: SparkSession, root: str) -> DataFrame:
 def incremental_release_merge(spark: SparkSession, root: str) -> DataFrame:
     """The store after applying every release in order; resumes after a stop."""
     raw = RawTables(spark, root)
-    return merge_landed_releases(spark, raw.indicator_raw, raw.release_log, f"{_ws(spark, root)}/release_store")
+    return merge_landed_releases(raw, raw.release_log, f"{_ws(spark, root)}/release_store")
 
 
 def revision_history(spark: SparkSession, root: str) -> DataFrame:
@@ -365,7 +365,7 @@ def withdraw_release(spark: SparkSession, root: str) -> DataFrame:
     """
     study = _study(spark, root)
     release = study.design.faulty_release
-    corrected = current_store(spark, study.raw.indicator_raw, f"{_ws(spark, root)}/corrected_store", withdraw=[release])
+    corrected = current_store(study.raw, f"{_ws(spark, root)}/corrected_store", withdraw=[release])
     return ind.figures_of_release(study.store, corrected, release)
 
 

@@ -87,7 +87,7 @@ class Study:
         if self._store is not None:
             return self._store
         if self.workspace is not None:
-            return current_store(self.spark, self.raw.indicator_raw, f"{self.workspace.rstrip('/')}/current_store")
+            return current_store(self.raw, f"{self.workspace.rstrip('/')}/current_store")
         return ind.current_values(self.raw.indicator_raw)
 
     def quarantine(self) -> DataFrame:
@@ -119,7 +119,7 @@ class Study:
             return self._panel
         if self.workspace is None:
             return self._keep(self.panel_from(self.store))
-        fp = files_fingerprint(self.raw.indicator_raw, self.raw.industry_raw, self.raw.country_meta)
+        fp = files_fingerprint(self.raw.files("indicator_raw", "industry_raw", "country_meta"))
         path = f"{self.workspace.rstrip('/')}/panel/{fp}-{self.design.first_period}-{self.design.last_period}"
         if not saved(self.spark, path):
             built = self._keep(self.panel_from(self.store))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from panelwise.sources.schemas import RAW_SCHEMAS
+from panelwise.sources.tables import files_in
 
 
 @dataclass(frozen=True)
@@ -19,12 +21,17 @@ class RawTables:
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}.parquet"
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, paths: Sequence[str] = ()) -> DataFrame:
+        """A raw table, or only those of its files that ``paths`` names."""
         schema = RAW_SCHEMAS.get(name)
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(self.path(name))
+        return reader.parquet(*(paths or [self.path(name)]))
+
+    def files(self, *names: str) -> DataFrame:
+        """The files of some raw tables."""
+        return files_in(self.spark, *map(self.path, names))
 
     @property
     def indicator_raw(self) -> DataFrame:

@@ -1,19 +1,11 @@
 """Apply indicator releases one at a time to a stored current table.
 
-The store is a ``LayeredTable`` (see ``layers``): each applied release adds
-a layer at version ``(release_id, 0)`` holding only that release's cells,
-reduced to one row per cell; every few releases the layer is a full
-compacted base instead.  A late-only merge (no new release) adds version
-``(release_id, n)`` after the last release.  The newest committed version
-records the last applied release, so a stopped run resumes with the next
-release, and layers are only ever added.  Rows that land after their release
-was applied are merged by the next run.  Because the winner rule is a maximum
-under a total order, re-applying a release or a late row that loses changes
-nothing, and the order in which layers are resolved does not matter.
-
-A release costs a pass over its own rows plus, amortised, a fraction of one
-store rewrite; the release filter reaches the Parquet scan of the landing
-table.
+Every applied release is a step of the table: the table before it and the
+deliveries of the release are reduced to one row per cell and written as plain
+Parquet.  The newest whole step records the last applied release, so a stopped
+run resumes with the next one.  Rows that land after their release was applied
+are merged by the next run.  Because the winner rule is a maximum under a total
+order, re-applying a release, or a late row that loses, changes nothing.
 """
 
 from __future__ import annotations
@@ -25,19 +17,11 @@ from pyspark.sql import functions as F
 
 from panelwise.sources import indicators as ind
 from panelwise.sources.current_store import landed_since
-from panelwise.sources.layers import LayeredTable
+from panelwise.sources.raw import RawTables
 from panelwise.sources.schemas import STORE
-from panelwise.sources.tables import files_of, read_saved, remove_own_folder, save_table, saved
+from panelwise.sources.tables import last_step, read_saved, remove_own_folder, save_step, save_table, saved, step_path
 
 STORE_COLUMNS = [f.name for f in STORE.fields if f.name != "n_deliveries"]
-COMPACT_EVERY = 8
-
-
-def release_store(spark: SparkSession, store_root: str, compact_every: int = COMPACT_EVERY) -> LayeredTable:
-    """The layered current store of a release merge under ``store_root``."""
-    return LayeredTable(
-        spark, store_root, STORE_COLUMNS, lambda df: ind.reduce_to_current(df, None), compact_every, ind.CELL_KEY
-    )
 
 
 def apply_releases(
@@ -46,8 +30,6 @@ def apply_releases(
     release_log: DataFrame,
     store_root: str,
     until_release: int | None = None,
-    stage: bool = True,
-    compact_every: int = COMPACT_EVERY,
     landed: DataFrame | None = None,
 ) -> DataFrame:
     """Merge every not yet applied release, in ascending release id, and return the store.
@@ -56,76 +38,57 @@ def apply_releases(
     ``landed`` holds the deliveries that have landed since the last run; those
     of releases applied by then are merged as late rows.  Without it, late rows
     are those loaded no earlier than the newest load time in the store.
-
     ``until_release`` stops after that release (used to resume in steps).
-    With ``stage`` the deliveries of the pending releases are first written
-    once, partitioned by release, into a scratch folder of this run, so each
-    release step reads only its own partition instead of scanning the whole
-    landing table again; the scratch folder is removed at the end.  Switch
-    it off when the landing table is already partitioned by release.
-    ``compact_every`` sets how often a full base is written.
+
+    The pending deliveries are first written once, partitioned by release, so
+    that each step reads only its own; they are removed at the end.
     """
-    table = release_store(spark, store_root, compact_every)
     rows = ind.deliveries(indicator_raw)
     named = release_log.select("release_id").unionAll(rows.select("release_id")).where("release_id is not null").distinct()
-    release_ids = sorted(int(r.release_id) for r in named.collect())
-    last_version = table.last_version()
-    last = last_version[0] if last_version else None
-    pending = [r for r in release_ids if last is None or r > last]
-    if until_release is not None:
-        pending = [r for r in pending if r <= until_release]
-    late = None
+    last = last_step(spark, store_root)
+    pending = [r for r in sorted(int(r.release_id) for r in named.collect()) if (last is None or r > last) and (until_release is None or r <= until_release)]
+    store = spark.createDataFrame([], STORE) if last is None else read_saved(spark, step_path(store_root, last))
+    store = store.select(*STORE_COLUMNS)
     if last is not None:
         if landed is not None:
             late = ind.deliveries(landed).where(F.col("release_id") <= last)
         else:
             # Compared in Spark, where both times are without zone.
-            seen = table.unresolved().agg(F.max("loaded_at")).scalar()
-            late = rows.where((F.col("release_id") <= last) & (F.col("loaded_at") >= seen))
-    staged_path = None
-    if stage and pending:
-        staged_path = f"{store_root}/_staging/run-{uuid.uuid4().hex[:12]}"
-        rows.where(F.col("release_id").isin(pending)).write.partitionBy("release_id").parquet(staged_path)
-        source = spark.read.parquet(staged_path)
-    else:
-        source = rows
-    for i, rid in enumerate(pending):
-        incoming = source.where(F.col("release_id") == rid).select(*rows.columns).withColumn("release_id", F.lit(rid).cast("long"))
-        if i == 0 and late is not None:
-            incoming = incoming.unionByName(late)
-        table.append((rid, 0), incoming)
-    if not pending and late is not None and late.limit(1).count() > 0:
-        # No new release: merge late rows of applied releases as a new
-        # sub-version of the last release; earlier layers stay untouched.
-        rid, n = last_version
-        table.append((rid, n + 1), late)
-    if staged_path is not None:
-        remove_own_folder(spark, staged_path)
-    store = table.read()
-    if store is None:
-        return spark.createDataFrame([], STORE).select(*STORE_COLUMNS)
+            late = rows.where((F.col("release_id") <= last) & (F.col("loaded_at") >= store.agg(F.max("loaded_at")).scalar()))
+        if not late.isEmpty():
+            save_table(ind.merge_into_store(store, late, None), step_path(store_root, last))
+            store = read_saved(spark, step_path(store_root, last)).select(*STORE_COLUMNS)
+    if not pending:
+        return store
+    staged = f"{store_root}/_staging/run-{uuid.uuid4().hex[:12]}"
+    rows.where(F.col("release_id").isin(pending)).write.partitionBy("release_id").parquet(staged)
+    source, made = spark.read.schema(rows.schema).parquet(staged), []
+    for release in pending:
+        incoming = source.where(F.col("release_id") == release)
+        store = save_step(ind.merge_into_store(store, incoming, None), store_root, release, made).select(*STORE_COLUMNS)
+    remove_own_folder(spark, staged)
     return store
 
 
-def merge_landed_releases(spark: SparkSession, indicator_raw: DataFrame, release_log: DataFrame, root: str) -> DataFrame:
+def merge_landed_releases(raw: RawTables, release_log: DataFrame, root: str) -> DataFrame:
     """Apply the releases of a landing area to the store kept for it under ``root``.
 
     The store goes on as long as delivery files are only added: new files bring
     new releases and late rows.  Where a merged file was changed or removed, a
     new store starts, since its rows could not be taken back out.
     """
-    files = f"{root}/files"
+    spark, files = raw.spark, f"{root}/files"
+    now = raw.files("indicator_raw")
     ledger = read_saved(spark, files) if saved(spark, files) else None
-    landed = landed_since(indicator_raw, ledger) if ledger is not None else None
-    new_store = landed is None
-    store_root = f"{root}/store-{uuid.uuid4().hex[:12]}" if new_store else ledger.first()["store"]
-    now = files_of(indicator_raw).withColumn("store", F.lit(store_root))
-    if new_store:
+    landed = landed_since(raw, now, ledger) if ledger is not None else None
+    if landed is None:
+        store_root = f"{root}/store-{uuid.uuid4().hex[:12]}"
         # Noted at once: a stopped first run goes on with the next release.
-        save_table(now, files)
-        return apply_releases(spark, indicator_raw, release_log, store_root)
-    out = apply_releases(spark, indicator_raw, release_log, store_root, landed=landed)
+        save_table(now.withColumn("store", F.lit(store_root)), files)
+        return apply_releases(spark, raw.indicator_raw, release_log, store_root)
+    store_root = ledger.first()["store"]
+    out = apply_releases(spark, raw.indicator_raw, release_log, store_root, landed=landed)
     if not landed.isEmpty():
         # Noted after the merge: a stopped run merges its late rows again, which changes nothing.
-        save_table(now, files)
+        save_table(now.withColumn("store", F.lit(store_root)), files)
     return out

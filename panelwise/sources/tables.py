@@ -89,20 +89,48 @@ def read_saved(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return read_table(spark, folder, schema)
 
 
+def _steps(spark: SparkSession, root: str) -> list[int]:
+    return sorted(int(name[5:]) for name in list_subfolders(spark, root) if name.startswith("step="))
+
+
+def last_step(spark: SparkSession, root: str) -> int | None:
+    """The newest step that has been saved whole under ``root``."""
+    return next((n for n in reversed(_steps(spark, root)) if saved(spark, step_path(root, n))), None)
+
+
+def step_path(root: str, step: int) -> str:
+    """Where the table stands as it was after ``step`` of a job that updates it step by step."""
+    return f"{root.rstrip('/')}/step={step}"
+
+
+def save_step(df: DataFrame, root: str, step: int, made: list[int], schema=None) -> DataFrame:
+    """Write the table as it is after ``step`` and read it back.
+
+    ``made`` lists the steps that this run has written before; they are
+    replaced by this one and removed.
+    """
+    spark, path = df.sparkSession, step_path(root, step)
+    save_table(df, path)
+    while made:
+        remove_own_folder(spark, step_path(root, made.pop()))
+    made.append(step)
+    return read_saved(spark, path, schema)
+
+
 FILE_COLUMNS = ["path", "size", "modified"]
 
 
-def files_of(table: DataFrame) -> DataFrame:
-    """The files that hold the rows of a table read from files, found by Spark tasks."""
-    names = {"path": "file_path", "size": "file_size", "modified": "file_modification_time"}
-    return table.select(*(F.col(f"_metadata.{field}").alias(name) for name, field in names.items())).distinct()
+def files_in(spark: SparkSession, *paths: str) -> DataFrame:
+    """The files under ``paths`` with their sizes and modification times; none of them is opened."""
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+    return listed.select("path", F.col("length").alias("size"), F.col("modificationTime").alias("modified"))
 
 
-def files_fingerprint(*tables: DataFrame) -> str:
-    """A digest of the files of some tables (names, sizes, modification times).
+def files_fingerprint(files: DataFrame) -> str:
+    """A digest of a list of files.
 
     Derived tables are stored under this digest, so a changed input gets a
     fresh derived table instead of a stale one.
     """
-    sums = [files_of(t).agg(F.count("*"), F.sum(F.xxhash64(*FILE_COLUMNS).cast("decimal(38,0)"))).first() for t in tables]
-    return hashlib.sha1(repr([tuple(s) for s in sums]).encode()).hexdigest()[:20]
+    sums = files.agg(F.count("*"), F.sum(F.xxhash64(*FILE_COLUMNS).cast("decimal(38,0)"))).first()
+    return hashlib.sha1(repr(tuple(sums)).encode()).hexdigest()[:20]

@@ -1,13 +1,10 @@
 """Keep the study panel current while indicator deliveries stream in.
 
-Each micro-batch updates the indicator store (see ``upsert``) and then
-rebuilds only the panel rows of the (entity, period) cells the batch
-touched: those rows are recomputed from the new store, the second source and
-the entity attributes, and are added as layer ``batch_id`` of a layered
-panel (see ``sources.layers``) in which the newest layer wins per
-(entity, period): a batch writes only its own rows, and every few batches a
-compacted full panel.  A replayed batch writes the same layer from the same
-inputs, so restarts neither lose nor repeat updates.
+Each micro-batch updates the indicator store (see ``upsert``) and then rebuilds
+only the panel rows of the (entity, period) cells the batch touched: those rows
+are computed from the new store, the second source and the entity attributes,
+and replace the earlier ones in the next step of the panel.  A replayed batch
+finds its step written, so restarts neither lose nor repeat updates.
 """
 
 from __future__ import annotations
@@ -17,14 +14,9 @@ from pyspark.sql import functions as F
 
 from panelwise.operators.panel import PANEL_COLUMNS, PANEL_KEY, build_panel
 from panelwise.sources import indicators as ind
-from panelwise.sources.layers import LayeredTable, newest_row_per_key
-from panelwise.streaming.upsert import COMPACT_EVERY, run_store_stream
-
-
-def layered_panel(spark: SparkSession, panel_root: str, compact_every: int = COMPACT_EVERY) -> LayeredTable:
-    return LayeredTable(
-        spark, panel_root, PANEL_COLUMNS, newest_row_per_key(PANEL_KEY, PANEL_COLUMNS), compact_every, PANEL_KEY
-    )
+from panelwise.sources.schemas import PANEL
+from panelwise.sources.tables import last_step, read_saved, save_step, saved, step_path
+from panelwise.streaming.upsert import run_store_stream
 
 
 def refresh_panel_rows(
@@ -37,17 +29,21 @@ def refresh_panel_rows(
     secondary: DataFrame,
     first_period: int,
     last_period: int,
-) -> DataFrame:
-    touched = (
-        batch.where(F.col("entity_code").isNotNull() & F.col("indicator_code").isin(list(ind.STUDY_INDICATORS)))
-        .select("entity_code", "period")
-        .distinct()
-    )
-    affected_store = store.join(touched, on=PANEL_KEY, how="left_semi")
-    fresh = build_panel(ind.wide_pivot(affected_store), entities, secondary, first_period, last_period)
-    panel = layered_panel(spark, panel_root)
-    panel.append((batch_id, 0), fresh)
-    return panel.read()
+    made: list[int],
+) -> None:
+    """Write the panel with the cells of ``batch`` as they are in ``store``; ``made`` as for ``save_step``."""
+    if not saved(spark, step_path(panel_root, batch_id)):
+        touched = (
+            batch.where(F.col("entity_code").isNotNull() & F.col("indicator_code").isin(list(ind.STUDY_INDICATORS)))
+            .select("entity_code", "period")
+            .distinct()
+        )
+        fresh = build_panel(ind.wide_pivot(store.join(touched, PANEL_KEY, "left_semi")), entities, secondary, first_period, last_period)
+        last = last_step(spark, panel_root)
+        if last is not None:
+            kept = read_saved(spark, step_path(panel_root, last), PANEL).join(touched, PANEL_KEY, "left_anti")
+            fresh = kept.select(*PANEL_COLUMNS).unionByName(fresh.select(*PANEL_COLUMNS))
+        save_step(fresh.select(*PANEL_COLUMNS), panel_root, batch_id, made)
 
 
 def run_panel_stream(
@@ -64,9 +60,11 @@ def run_panel_stream(
 ) -> DataFrame:
     """Drain the landing folder, updating store and panel per batch; return the panel."""
 
+    made: list[int] = []
+
     def on_batch(batch: DataFrame, store: DataFrame, batch_id: int) -> None:
         refresh_panel_rows(
-            spark, batch, store, batch_id, panel_root, entities, secondary, first_period, last_period
+            spark, batch, store, batch_id, panel_root, entities, secondary, first_period, last_period, made
         )
 
     run_store_stream(spark, landing, store_root, checkpoint, files_per_batch, on_batch)
@@ -74,7 +72,7 @@ def run_panel_stream(
 
 
 def read_latest_panel(spark: SparkSession, panel_root: str) -> DataFrame:
-    panel = layered_panel(spark, panel_root).read()
-    if panel is None:
-        raise FileNotFoundError(f"no panel version under {panel_root}")
-    return panel
+    last = last_step(spark, panel_root)
+    if last is None:
+        raise FileNotFoundError(f"no panel under {panel_root}")
+    return read_saved(spark, step_path(panel_root, last), PANEL)

@@ -1,15 +1,12 @@
-"""Upsert streamed indicator deliveries into a layered current store.
-
-The landing folder is read as a file stream.  Each micro-batch is merged into
-the store by the winner rule (a maximum under a total order), so arrival order
-never decides and late rows are never dropped: no watermark is used.  The
-merge runs in ``foreachBatch`` and adds the batch as layer ``batch_id`` of a
-``LayeredTable``: a delta holding only the batch's cells, or every few
-batches a compacted full base, so a batch costs its own size rather than a
-store rewrite.  Structured Streaming replays an unfinished batch with the
-same id after a restart, which writes the same layer from the same input, so
-a batch is applied exactly once.  Progress (the files already read) lives in
-the stream's checkpoint.
+"""Upsert streamed indicator deliveries into a stored current table.
+
+The landing folder is read as a file stream, whose checkpoint tracks the files
+already read.  Each micro-batch is merged by the winner rule (a maximum under a
+total order), so arrival order never decides and late rows are never dropped: no
+watermark is used.  The merge reduces the stored table and the batch to one row
+per cell and writes the result as step ``batch_id`` of the table.  Structured
+Streaming replays an unfinished batch with the same id after a restart; a step
+that is already there is not merged again, so every delivery counts once.
 """
 
 from __future__ import annotations
@@ -17,44 +14,25 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from panelwise.sources import indicators as ind
-from panelwise.sources.layers import LayeredTable
 from panelwise.sources.schemas import INDICATOR_RAW, STORE
-
-STORE_COLUMNS = [f.name for f in STORE.fields]
-COMPACT_EVERY = 8
-
-
-def stream_store(spark: SparkSession, store_root: str, compact_every: int = COMPACT_EVERY) -> LayeredTable:
-    """The layered store fed by the stream, keeping the delivery count per cell."""
-    return LayeredTable(
-        spark,
-        store_root,
-        STORE_COLUMNS,
-        lambda df: ind.reduce_to_current(df, "n_deliveries"),
-        compact_every,
-        ind.CELL_KEY,
-    )
+from panelwise.sources.tables import last_step, read_saved, save_step, saved, step_path
 
 
-def read_latest(spark: SparkSession, store_root: str, before: int | None = None) -> DataFrame | None:
-    return stream_store(spark, store_root).read(None if before is None else (before, 0))
+def read_latest(spark: SparkSession, store_root: str) -> DataFrame:
+    """The store after the newest batch; empty before the first."""
+    last = last_step(spark, store_root)
+    return spark.createDataFrame([], STORE) if last is None else read_saved(spark, step_path(store_root, last), STORE)
 
 
-def merge_batch(
-    spark: SparkSession,
-    batch: DataFrame,
-    batch_id: int,
-    store_root: str,
-    compact_every: int = COMPACT_EVERY,
-) -> DataFrame:
-    """Merge one batch of raw delivery rows into the store and return the store."""
-    rows = ind.deliveries(batch).withColumn("n_deliveries", F.lit(1).cast("long"))
-    table = stream_store(spark, store_root, compact_every)
-    table.append((batch_id, 0), rows)
-    return table.read()
+def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store_root: str, made: list[int]) -> DataFrame:
+    """Merge one batch of raw delivery rows into the store and return the store; ``made`` as for ``save_step``."""
+    path = step_path(store_root, batch_id)
+    if saved(spark, path):
+        return read_saved(spark, path, STORE)
+    merged = ind.merge_into_store(read_latest(spark, store_root), ind.deliveries(batch), "n_deliveries")
+    return save_step(merged, store_root, batch_id, made, STORE)
 
 
 def run_store_stream(
@@ -64,7 +42,6 @@ def run_store_stream(
     checkpoint: str,
     files_per_batch: int = 1,
     on_batch: Callable[[DataFrame, DataFrame, int], None] | None = None,
-    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Process every file now in ``landing`` and return the current store.
 
@@ -72,9 +49,10 @@ def run_store_stream(
     available-now trigger so the call returns once the landing folder is
     drained.  ``on_batch(batch_rows, store, batch_id)`` runs after each merge.
     """
+    made: list[int] = []
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store = merge_batch(spark, batch, batch_id, store_root, compact_every)
+        store = merge_batch(spark, batch, batch_id, store_root, made)
         if on_batch is not None:
             on_batch(batch, store, batch_id)
 
@@ -94,7 +72,4 @@ def run_store_stream(
     exc = query.exception()
     if exc is not None:
         raise RuntimeError(str(exc))
-    latest = read_latest(spark, store_root)
-    if latest is None:
-        return spark.createDataFrame([], STORE)
-    return latest
+    return read_latest(spark, store_root)

@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelwise.sources import indicators as ind
-from panelwise.sources.current_store import current_store
+from panelwise.sources.current_store import current_store, landed_since
 from panelwise.sources.raw import RawTables
-from panelwise.sources.releases import apply_releases, merge_landed_releases, release_store
+from panelwise.sources.releases import apply_releases, merge_landed_releases
 from panelwise.sources.schemas import INDICATOR_RAW
-from panelwise.sources.tables import read_saved, save_table
+from panelwise.sources.tables import last_step, list_subfolders, read_saved, save_table
+from panelwise.streaming.upsert import merge_batch, read_latest
 
 T0 = dt.datetime(2020, 1, 1)
 
@@ -19,7 +20,7 @@ def land(spark, root, rows):
     """Add made-up deliveries (entity, value, release, hour) as one more file."""
     full = [(e, e, "X", 2000, v, r, T0 + dt.timedelta(hours=h), None) for e, v, r, h in rows]
     spark.createDataFrame(full, INDICATOR_RAW).coalesce(1).write.mode("append").parquet(f"{root}/indicator_raw.parquet")
-    return RawTables(spark, root).indicator_raw
+    return RawTables(spark, root)
 
 
 def rows_of(df):
@@ -29,34 +30,34 @@ def rows_of(df):
 def test_store_merges_each_file_once(spark, scratch):
     store = f"{scratch}/store"
     raw = land(spark, scratch, [("AAA", 1.0, 1, 0), ("AAA", 1.0, 1, 0), ("BBB", 2.0, 1, 0)])
-    first = current_store(spark, raw, store)
+    first = current_store(raw, store)
     before = rows_of(first)
-    assert rows_of(current_store(spark, raw, store)) == before
+    assert rows_of(current_store(raw, store)) == before
     raw = land(spark, scratch, [("AAA", 5.0, 2, 1), ("CCC", 9.0, 1, 1)])
-    merged = rows_of(current_store(spark, raw, store))
-    assert merged == rows_of(ind.current_values(raw)) and {r[0]: r[-1] for r in merged} == {"AAA": 3, "BBB": 1, "CCC": 1}
+    merged = rows_of(current_store(raw, store))
+    assert merged == rows_of(ind.current_values(raw.indicator_raw)) and {r[0]: r[-1] for r in merged} == {"AAA": 3, "BBB": 1, "CCC": 1}
     assert rows_of(first) == before  # a result read earlier stays readable
 
 
 def test_store_starts_anew_when_a_merged_file_goes(spark, scratch):
     store = f"{scratch}/store"
-    current_store(spark, land(spark, f"{scratch}/a", [("AAA", 1.0, 1, 0)]), store)
+    current_store(land(spark, f"{scratch}/a", [("AAA", 1.0, 1, 0)]), store)
     other = land(spark, f"{scratch}/b", [("BBB", 2.0, 1, 0)])
-    assert [r[0] for r in rows_of(current_store(spark, other, store))] == ["BBB"]
+    assert [r[0] for r in rows_of(current_store(other, store))] == ["BBB"]
 
 
 def test_withdrawn_release_stays_out(spark, scratch):
     store = f"{scratch}/store"
     raw = land(spark, scratch, [("AAA", 1.0, 1, 0), ("AAA", 7.0, 2, 1), ("BBB", 8.0, 2, 1), ("CCC", None, 1, 0), ("CCC", 9.0, 2, 1)])
-    before = current_store(spark, raw, store)
-    after = current_store(spark, raw, store, withdraw=[2])
+    before = current_store(raw, store)
+    after = current_store(raw, store, withdraw=[2])
     changed = {r.entity_code: tuple(r)[3:] for r in ind.figures_of_release(before, after, 2).collect()}
     assert changed == {"AAA": (7.0, 1.0, 1, False), "BBB": (8.0, None, None, True), "CCC": (9.0, None, 1, False)}
     # Neither another withdrawal, nor a later merge, nor late rows of the release change that.
-    assert rows_of(current_store(spark, raw, store, withdraw=[2])) == rows_of(after)
+    assert rows_of(current_store(raw, store, withdraw=[2])) == rows_of(after)
     raw = land(spark, scratch, [("AAA", 6.0, 2, 5), ("DDD", 3.0, 3, 5)])
-    expected = rows_of(ind.current_values(raw.where("release_id <> 2")))
-    assert rows_of(current_store(spark, raw, store)) == expected and len(expected) == 3
+    expected = rows_of(ind.current_values(raw.indicator_raw.where("release_id <> 2")))
+    assert rows_of(current_store(raw, store)) == expected and len(expected) == 3
 
 
 @pytest.mark.parametrize("zone", ["UTC", "Asia/Tokyo", "America/Lima"])
@@ -66,11 +67,11 @@ def test_late_rows_are_merged_in_any_zone(spark, scratch, zone):
     spark.conf.set("spark.sql.session.timeZone", zone)
     try:
         raw = land(spark, scratch, [("AAA", 1.0, 1, 0), ("AAA", 2.0, 2, 5)])
-        apply_releases(spark, raw, log, f"{scratch}/store")
+        apply_releases(spark, raw.indicator_raw, log, f"{scratch}/store")
         # One row three hours late, one with the newest load time seen so far.
         raw = land(spark, scratch, [("BBB", 3.0, 1, 8), ("CCC", 4.0, 1, 5)])
-        out = apply_releases(spark, raw, log, f"{scratch}/store")
-        assert rows_of(out) == rows_of(ind.current_values(raw).drop("n_deliveries"))
+        out = apply_releases(spark, raw.indicator_raw, log, f"{scratch}/store")
+        assert rows_of(out) == rows_of(ind.current_values(raw.indicator_raw).drop("n_deliveries"))
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
 
@@ -79,16 +80,16 @@ def test_release_store_goes_on_with_new_files(spark, scratch):
     log = spark.createDataFrame([(1,), (2,)], "release_id long")
     root = f"{scratch}/releases"
     raw = land(spark, scratch, [("AAA", 1.0, 1, 9), ("AAA", 7.0, 3, 9)])  # the log does not know release 3
-    first = merge_landed_releases(spark, raw, log, root)
-    assert rows_of(first) == rows_of(ind.current_values(raw).drop("n_deliveries")) and dict(first.dtypes)["release_id"] == "bigint"
+    first = merge_landed_releases(raw, log, root)
+    assert rows_of(first) == rows_of(ind.current_values(raw.indicator_raw).drop("n_deliveries")) and dict(first.dtypes)["release_id"] == "bigint"
     folder = read_saved(spark, f"{root}/files").first()["store"]
-    layers = release_store(spark, folder).layers()
-    merge_landed_releases(spark, raw, log, root)
-    assert release_store(spark, folder).layers() == layers
+    assert last_step(spark, folder) == 3 and list_subfolders(spark, folder) == ["_staging", "step=3"]
+    merge_landed_releases(raw, log, root)
+    assert list_subfolders(spark, f"{folder}/step=3") == ["n=1"]  # nothing was written
     raw = land(spark, scratch, [("BBB", 2.0, 1, 0), ("AAA", 8.0, 4, 10)])  # loaded before the newest row seen
-    assert rows_of(merge_landed_releases(spark, raw, log, root)) == rows_of(ind.current_values(raw).drop("n_deliveries"))
+    assert rows_of(merge_landed_releases(raw, log, root)) == rows_of(ind.current_values(raw.indicator_raw).drop("n_deliveries"))
     assert read_saved(spark, f"{root}/files").first()["store"] == folder
-    assert release_store(spark, folder).layers()[: len(layers)] == layers
+    assert last_step(spark, folder) == 4
 
 
 def test_a_stopped_rewrite_leaves_the_old_table(spark, scratch):
@@ -101,3 +102,24 @@ def test_a_stopped_rewrite_leaves_the_old_table(spark, scratch):
     assert read_saved(spark, path).count() == 3
     save_table(spark.range(5), path)
     assert read_saved(spark, path).count() == 5 and old.count() == 3
+
+
+def test_only_new_files_are_read(spark, scratch):
+    raw = land(spark, scratch, [("AAA", 1.0, 1, 0)])
+    save_table(raw.files("indicator_raw"), f"{scratch}/files")
+    ledger = read_saved(spark, f"{scratch}/files")
+    assert landed_since(raw, raw.files("indicator_raw"), ledger).isEmpty()
+    raw = land(spark, scratch, [("BBB", 2.0, 1, 0)])
+    new = landed_since(raw, raw.files("indicator_raw"), ledger)
+    assert len(new.inputFiles()) == 1 and [r.entity_code for r in new.collect()] == ["BBB"]
+    assert landed_since(raw, ledger.limit(0), ledger) is None
+
+
+def test_stream_steps_apply_a_batch_once(spark, scratch):
+    root, made = f"{scratch}/store", []
+    raw = land(spark, scratch, [("AAA", 1.0, 1, 0), ("AAA", 1.0, 1, 0)]).indicator_raw
+    merge_batch(spark, raw, 0, root, made)
+    merge_batch(spark, raw, 0, root, [])  # replayed after a stop
+    out = merge_batch(spark, raw.where("value > 5"), 1, root, made)
+    assert [(r.entity_code, r.n_deliveries) for r in out.collect()] == [("AAA", 2)]
+    assert list_subfolders(spark, root) == ["step=1"] and rows_of(read_latest(spark, root)) == rows_of(out)
