@@ -15,12 +15,17 @@ reads see the same partitions, also after an executor is lost.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelwise.functions.columns import one_row_values
 from panelwise.session import shared_dir
 
+# Accuracy of the sketch that brackets exact quantiles: it is off by at most one in so many values.
+SKETCH = 10_000
+
 
 def _running_counts(df: DataFrame, by: Sequence[str], order: Sequence[Column], weight: Column) -> DataFrame:
     """Add ``_before`` and ``_n``: the weight that sorts before each row in its group, and the group's whole weight.
@@ -49,6 +54,32 @@ def with_positions(df: DataFrame, order: Sequence[Column], position_col: str = "
     return _running_counts(df, [], order, F.lit(1)).withColumn(position_col, F.col("_before") + 1).drop("_w", "_before", "_n")
 
 
+def bracketed_counts(vals: DataFrame, probs: Sequence[float], by: Sequence[str]) -> DataFrame:
+    """Counts of the values ``_v`` near the quantiles ``probs`` of each group, and of all others between them.
+
+    ``_at`` orders the counts ``_w`` and tells which are of several values;
+    ``_low`` and ``_high`` are the ends of those, ``_n`` the size of the group.
+    """
+    # The sketch is off by n / SKETCH places at most.  A quantile may also need the value next to its bracket.
+    edges = [min(1.0, max(0.0, p + side * 3 / SKETCH)) for p in probs for side in (-1, 1)]
+    sketch = vals.groupBy(*by).agg(F.count("*").alias("_n"), F.percentile_approx("_v", edges, SKETCH).alias("_edges"))
+    if by:
+        bracketed = vals.alias("_r").join(sketch.alias("_s"), [F.col(f"_r.{c}").eqNullSafe(F.col(f"_s.{c}")) for c in by])
+        bracketed = bracketed.select(*[F.col(f"_r.{c}") for c in by], "_v", "_n", "_edges")
+    else:
+        whole = one_row_values(sketch)
+        bracketed = vals.select("_v", whole["_n"].alias("_n"), whole["_edges"].alias("_edges"))
+
+    edge = [F.col("_edges")[i] for i in range(len(edges))]
+    inside = reduce(Column.__or__, [F.col("_v").between(low, high) for low, high in zip(edge[::2], edge[1::2], strict=True)])
+    # A value between brackets stands right after the nearest edge below it.
+    below = F.array_max(F.array(*(F.when(high < F.col("_v"), high) for high in edge[1::2])))
+    at = F.struct(F.when(inside, F.col("_v")).otherwise(F.coalesce(below, F.lit(float("-inf")))).alias("v"), (~inside).alias("between"))
+    return bracketed.withColumn("_at", at).groupBy(*by, "_at").agg(
+        F.count("*").alias("_w"), F.first("_n").alias("_n"), F.min("_v").alias("_low"), F.max("_v").alias("_high")
+    )
+
+
 def exact_quantiles(df: DataFrame, value: str, probs: dict[str, float], by: Sequence[str] = ()) -> DataFrame:
     """Exact quantiles of ``value`` per group, by linear interpolation.
 
@@ -57,26 +88,37 @@ def exact_quantiles(df: DataFrame, value: str, probs: dict[str, float], by: Sequ
     and lo = floor(h), positions counted from 0 (the "type 7" definition,
     which averages the middle pair for the median).  Returns one row per
     group with at least one value: the ``by`` columns, ``n`` and one column
-    per entry of ``probs``.  Rows are first counted per distinct value, so a
-    value that holds most of a group is one row when values are ranked.
+    per entry of ``probs``.
+
+    A sketch first brackets the place of every quantile between two values.
+    Then each value within a bracket is counted, and all values between two
+    brackets are counted together, with the lowest and the highest of them, so
+    that only some ten-thousandths of a group are sorted to find the exact places.
     """
     by = list(by)
     for name, p in probs.items():
         if not 0.0 <= p <= 1.0:
             raise ValueError(f"probability {name}={p} outside [0, 1]")
     vals = df.select(*by, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    counts = vals.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    ranked = _running_counts(counts, by, [F.col("_v").asc()], F.col("_c"))
+    counted = bracketed_counts(vals, list(probs.values()), by)
+    order = Window.partitionBy(*by).orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = counted.withColumn("_before", F.coalesce(F.sum("_w").over(order), F.lit(0)))
 
-    def at(position: Column) -> Column:
-        return F.max(F.when((F.col("_before") <= position) & (position < F.col("_before") + F.col("_w")), F.col("_v")))
+    def found(position: Column) -> Column:
+        place = position - F.col("_before")
+        there = F.when(~F.col("_at.between") | (place == 0), F.col("_low")).when(place == F.col("_w") - 1, F.col("_high"))
+        return F.max(F.when(place.between(0, F.col("_w") - 1), there))
 
     aggs = [F.max("_n").alias("n")]
     for name, p in probs.items():
         h = (F.col("_n") - 1) * F.lit(float(p))
-        aggs += [at(F.floor(h)).alias(f"_{name}_lo"), at(F.ceil(h)).alias(f"_{name}_hi"), F.max(h - F.floor(h)).alias(f"_{name}_part")]
-    quantiles = [(F.col(f"_{q}_lo") + F.col(f"_{q}_part") * (F.col(f"_{q}_hi") - F.col(f"_{q}_lo"))).alias(q) for q in probs]
-    return ranked.groupBy(*by).agg(*aggs).select(*by, "n", *quantiles)
+        aggs += [found(F.floor(h)).alias(f"_{name}_lo"), found(F.ceil(h)).alias(f"_{name}_hi"), F.max(h - F.floor(h)).alias(f"_{name}_part")]
+
+    def known(column: str) -> Column:
+        return F.coalesce(column, F.raise_error(F.lit("a quantile lies outside its bracket")).cast("double"))
+
+    quantiles = [(known(f"_{q}_lo") + F.col(f"_{q}_part") * (known(f"_{q}_hi") - known(f"_{q}_lo"))).alias(q) for q in probs]
+    return ranked.groupBy(*by).agg(*aggs).where("n > 0").select(*by, "n", *quantiles)
 
 
 def approx_quantiles(

@@ -3,7 +3,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from panelwise.operators.ordering import approx_quantiles, exact_quantiles, with_positions
+from panelwise.operators.ordering import approx_quantiles, bracketed_counts, exact_quantiles, with_positions
 
 
 
@@ -59,7 +59,7 @@ def test_ranking_sorts_no_table_in_one_task(spark):
     for out in (with_positions(df, [F.col("v").asc()]), exact_quantiles(df, "v", {"med": 0.5})):
         lines = out._jdf.queryExecution().executedPlan().toString().splitlines()
         gathered = [lines[i + 1] for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
-        assert all("keys=[_part" in child or "partial_" in child for child in gathered), gathered
+        assert all("keys=[_part" in child or "keys=[_at" in child or "partial_" in child for child in gathered), gathered
 
 
 def test_approx_quantiles_within_rank_error(spark):
@@ -67,3 +67,14 @@ def test_approx_quantiles_within_rank_error(spark):
     df = spark.createDataFrame([(v,) for v in vals], "v double")
     r = approx_quantiles(df, "v", {"q1": 0.25, "q3": 0.75}).collect()[0]
     assert abs(r.q1 - 250) <= 1 and abs(r.q3 - 750) <= 1
+
+
+def test_a_large_group_is_narrowed_to_its_brackets(spark):
+    # Ranks far beyond the accuracy of the sketch, with a value that many rows share.
+    df = spark.range(0, 400_000, 1, 8).select(F.when(F.col("id") % 5 == 0, -1.0).otherwise(F.pmod(F.xxhash64("id"), F.lit(10**9)).cast("double")).alias("v"))
+    vals = np.array([r.v for r in df.collect()])
+    probs = {"lo": 0.0, "a": 0.1, "b": 0.25000001, "c": 0.5, "d": 0.9999, "hi": 1.0}
+    # Only what is counted near the quantiles is sorted.
+    assert bracketed_counts(df.withColumnRenamed("v", "_v"), list(probs.values()), []).count() < 0.005 * len(vals)
+    r = exact_quantiles(df, "v", probs).first()
+    assert np.allclose([r[k] for k in probs], np.quantile(vals, list(probs.values())), rtol=1e-12)
