@@ -68,6 +68,11 @@ def saved(spark: SparkSession, path: str) -> str | None:
     return next((folder for folder in complete if table_complete(spark, folder)), None)
 
 
+def new_version(spark: SparkSession, path: str) -> str:
+    """The folder for the next version of the table at ``path``."""
+    return f"{path.rstrip('/')}/n={max(_versions(spark, path), default=0) + 1}"
+
+
 def save_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write ``df`` as the new version of the table at ``path``.
 
@@ -76,9 +81,8 @@ def save_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     read earlier stay readable.  Superseded versions are left to the retention
     rules of the shared folder.
     """
-    n = max(_versions(df.sparkSession, path), default=0) + 1
     writer = df.write.partitionBy(*partition_by) if partition_by else df.write
-    writer.parquet(f"{path.rstrip('/')}/n={n}")
+    writer.parquet(new_version(df.sparkSession, path))
 
 
 def read_saved(spark: SparkSession, path: str, schema=None) -> DataFrame:

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from panelwise.sources import indicators as ind
 from panelwise.sources.current_store import current_store, landed_since
+from panelwise.sources.csv_io import read_csv, write_csv
 from panelwise.sources.raw import RawTables
 from panelwise.sources.releases import apply_releases, merge_landed_releases
 from panelwise.sources.schemas import INDICATOR_RAW
-from panelwise.sources.tables import last_step, list_subfolders, read_saved, save_table
+from panelwise.sources.tables import last_step, list_subfolders, read_saved, save_table, table_complete
 from panelwise.streaming.upsert import merge_batch, read_latest
 
 T0 = dt.datetime(2020, 1, 1)
@@ -123,3 +124,16 @@ def test_stream_steps_apply_a_batch_once(spark, scratch):
     out = merge_batch(spark, raw.where("value > 5"), 1, root, made)
     assert [(r.entity_code, r.n_deliveries) for r in out.collect()] == [("AAA", 2)]
     assert list_subfolders(spark, root) == ["step=1"] and rows_of(read_latest(spark, root)) == rows_of(out)
+
+
+def test_an_export_replaces_the_one_before(spark, scratch):
+    path, rows = f"{scratch}/csv", spark.createDataFrame([("a", 1), (" b ,", None)], "t string, n int")
+    write_csv(rows, path)
+    with pytest.raises(Exception, match="a text reads NA"):
+        write_csv(spark.createDataFrame([("NA", 1)], "t string, n int"), path)
+    assert rows_of(read_csv(spark, path, rows.schema)) == rows_of(rows)
+    write_csv(rows.limit(1), path)
+    write_csv(rows.where("n is null"), path)
+    assert rows_of(read_csv(spark, path, rows.schema)) == [(" b ,", None)]
+    whole = [name for name in list_subfolders(spark, path) if table_complete(spark, f"{path}/{name}")]
+    assert len(whole) == 1
