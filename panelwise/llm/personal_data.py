@@ -5,6 +5,11 @@ of the same texts are then judged by what the corpus says about them: a term who
 presence leaves at most one bit of doubt about a protected entity discloses it.
 In terms of information, the pointwise mutual information of term and entity
 comes within one bit of the entity's own information content.
+
+One or two texts say little about a term.  What they lack is taken from terms of
+the same kind that occur more often: where most capitalised words that repeat give
+an entity away, a capitalised word that is seen once does so too, while an
+ordinary word stays.
 """
 
 from __future__ import annotations
@@ -29,8 +34,8 @@ IP_PART = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 # Terms are runs of letters; emails are matched as wholes, so that no part of them is taken for a term.
 WORD = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++|\p{L}{3,}"
 DOUBT_BITS = 1.0
-# Terms and texts up to this many rows (some 10 MB) are sent to every task.
-SENT_ROWS = 200_000
+# The experience with a kind of terms weighs as much as so many texts.
+KIND_WEIGHT = 3
 
 
 def _valid(kind: Column, value: Column) -> Column:
@@ -79,44 +84,75 @@ def entities(documents: DataFrame) -> DataFrame:
     ).withColumn("spare", F.row_number().over(Window.partitionBy("row").orderBy(F.col("kind").isNull()))).where("kind is not null or spare = 1").drop("spare")
 
 
-def _sent(rows: DataFrame) -> DataFrame:
-    return F.broadcast(rows) if rows.count() <= SENT_ROWS else rows
+def _words(text: str) -> Column:
+    """The words of a text, without those in emails."""
+    return F.filter(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), lambda w: ~w.contains("@"))
+
+
+def _with_group(rows: DataFrame, item: str) -> DataFrame:
+    """``digest`` and ``group`` of items in several texts; items that occur in the same texts are one group."""
+    texts = F.sum(F.xxhash64("digest").cast("decimal(38,0)"))
+    groups = rows.groupBy(item).agg(F.count("*").alias("n"), texts.alias("sum")).where("n > 1")
+    return rows.join(groups.select(item, F.xxhash64("n", "sum").alias("group")), item)
 
 
-def _terms(text: str) -> Column:
-    """The different terms of a text, in lower case."""
-    words = F.filter(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), lambda w: ~w.contains("@"))
-    return F.array_distinct(F.transform(words, lambda w: F.lower(w)))
+def _doubt(together: Column, texts: Column, rate: Column | None = None) -> Column:
+    """Bits of doubt about an entity that is in ``together`` of the ``texts`` with a term.
+
+    Without the ``rate`` at which terms of its kind disclose entities, one more
+    text is counted that has the term alone.
+    """
+    share = together / (texts + 1) if rate is None else (together + KIND_WEIGHT * rate) / (texts + KIND_WEIGHT)
+    return -F.log2(share)
+
+
+def telling_terms(texts: DataFrame, held: DataFrame) -> DataFrame:
+    """The terms that disclose an entity, in column ``term``.
+
+    ``texts`` has ``digest`` and ``text`` of all documents, ``held`` the
+    different pairs of ``digest`` and ``value`` of texts with entities.  Copies
+    of a text count once.
+    """
+    # How often each term is in a text with entities, and its kind: always capitalised, or spelled in an email of the text.
+    holders = texts.join(held.select("digest").distinct(), "digest", "left_semi")
+    beside = holders.select("digest", F.explode(F.array_distinct(_words("text"))).alias("word")).groupBy("digest", F.lower("word").alias("term"))
+    beside = stored(beside.agg(F.min(F.col("word") != F.lower("word")).alias("capital")), "entity-terms")
+    spelled = held.where(F.col("value").contains("@")).select("digest", F.explode(F.regexp_extract_all(F.lower("value"), F.lit(r"\p{L}{3,}"), F.lit(0))).alias("term"))
+    near = beside.join(spelled.distinct().withColumn("spelled", F.lit(True)), ["digest", "term"], "left")
+    near = near.groupBy("term").agg(F.count("*").alias("near"), F.min("capital").alias("capital"), F.max(F.coalesce("spelled", F.lit(False))).alias("spelled"))
+
+    # How many different texts have the term: copies share the weight of one.  Tasks add up their own texts first.
+    copies = stored(texts.groupBy("digest").agg(F.count("*").alias("copies")).where("copies > 1"), "copied-texts")
+    weighed = texts.join(copies, "digest", "left").select(F.explode(F.array_distinct(F.transform(_words("text"), F.lower))).alias("term"), (1 / F.coalesce("copies", F.lit(1))).alias("weight"))
+    counts = weighed.groupBy("term").agg(F.round(F.sum("weight")).cast("long").alias("texts"))
+    terms = stored(near.join(counts, "term"), "entity-term-counts")
+
+    # The entity that a term is most often with.  Only terms that are mostly in texts with entities can disclose one.
+    often = beside.join(terms.where((F.col("near") > 1) & (_doubt(F.col("near"), F.col("texts"), F.lit(1)) <= DOUBT_BITS)).select("term"), "term", "left_semi")
+    grouped = stored(_with_group(often, "term").select("digest", "term", "group"), "entity-term-groups")
+    entities_ = _with_group(held, "value").select("digest", F.col("group").alias("entities")).distinct()
+    together = grouped.select("digest", "group").distinct().join(entities_, "digest").groupBy("group", "entities").count()
+    most = grouped.select("term", "group").distinct().join(together.groupBy("group").agg(F.max("count").alias("most")), "group").select("term", "most")
+    judged = stored(terms.join(most, "term", "left").withColumn("most", F.coalesce("most", F.lit(1))), "judged-terms")
+
+    # A word spelled in an email is taken to disclose it until the corpus says otherwise.
+    seen = judged.where("texts > 1").groupBy("capital", "spelled").agg(F.count("*").alias("n"), F.count_if(_doubt(F.col("most"), F.col("texts")) <= DOUBT_BITS).alias("telling"))
+    known = judged.join(seen, ["capital", "spelled"], "left")
+    rate = (F.coalesce("telling", F.lit(0)) + F.col("spelled").cast("int")) / (F.coalesce("n", F.lit(0)) + 1)
+    return known.where(_doubt(F.col("most"), F.col("texts"), rate) <= DOUBT_BITS).select("term")
 
 
 def disclosing_terms(documents: DataFrame, found: DataFrame) -> DataFrame:
     """``doc_id``, ``digest`` and ``terms`` (``kind``, ``start``, ``stop``) of documents with terms that disclose an entity.
 
-    The chance that a text with the term has the entity is estimated from all
-    different texts, copies counted once, and one more that has the term alone:
-    a single text gives one bit of doubt.  A disclosing term is found wherever
-    it occurs, also in texts without the entity.
+    A disclosing term is found wherever it occurs, also in texts without the entity.
     """
     text = F.coalesce("text", F.lit(""))
     texts = documents.select("doc_id", F.xxhash64(text).alias("digest"), text.alias("text"))
     held = stored(found.where("kind is not null").select("digest", "value").distinct(), "entity-texts")
-    holders = texts.join(_sent(held.select("digest").distinct()), "digest", "left_semi")
-    beside = stored(holders.select("digest", F.explode(_terms("text")).alias("term")).distinct(), "entity-terms")
-    around = stored(beside.groupBy("term").agg(F.count("*").alias("around")), "entity-term-counts")
-    # Every term is together with some entity once; only what occurs in several texts can be so more often.
-    values = held.groupBy("value").count().where("count > 1").select("value")
-    repeated = beside.join(around.where("around > 1"), "term", "left_semi")
-    pairs = held.join(_sent(values), "value", "left_semi").join(repeated, "digest").groupBy("value", "term").count()
-    most = pairs.groupBy("term").agg(F.max("count").alias("most"))
-    # A term is in at least as many texts as it is in with entities: common words drop out here.
-    doubt = -F.log2(F.col("together") / (F.col("documents") + 1))
-    likely = around.join(most, "term", "left").select("term", F.coalesce("most", F.lit(1)).alias("together"), F.col("around").alias("documents"))
-    likely = stored(likely.where(doubt <= DOUBT_BITS).drop("documents"), "likely-terms")
-    words = texts.select("digest", F.explode(_terms("text")).alias("term"))
-    seen = stored(words.join(_sent(likely.select("term")), "term", "left_semi").distinct(), "likely-term-texts")
-    known = seen.groupBy("term").agg(F.count("*").alias("documents"))
-    telling = _sent(stored(likely.join(known, "term").where(doubt <= DOUBT_BITS).select("term"), "disclosing-terms"))
-    hit = _sent(stored(seen.join(telling, "term", "left_semi").select("digest").distinct(), "disclosing-texts"))
+    telling = stored(telling_terms(texts.select("digest", "text"), held), "disclosing-terms")
+    words = texts.select("digest", F.explode(F.transform(_words("text"), F.lower)).alias("term"))
+    hit = stored(words.join(telling, "term", "left_semi").select("digest").distinct(), "disclosing-texts")
 
     gaps = F.transform(F.split("text", WORD, -1), lambda g: F.char_length(g).cast("long"))
     cut = F.arrays_zip(gaps.alias("gap"), F.regexp_extract_all("text", F.lit(WORD), F.lit(0)).alias("word"))
