@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +25,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def with_place(df: DataFrame) -> DataFrame:
+    """Each row as a struct ``row``, and its ``place``: file and number within it, the same whenever it is read.
+
+    A table that is not read straight from Parquet is stored first.
+    """
+    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("at")).alias("place")
+    try:
+        return df.select(F.struct(*df.columns).alias("row"), place)
+    except AnalysisException:
+        return stored(df, "placed-rows").select(F.struct(*df.columns).alias("row"), place)
+
+
 def remainder(id_column: Column | str, divisor: int) -> Column:
     """crc32 of the id's decimal text, modulo ``divisor``; -1 for a null id."""
     column = F.col(id_column) if isinstance(id_column, str) else id_column

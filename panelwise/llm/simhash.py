@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelwise.llm.common import stored, tables, text_bytes
+from panelwise.llm.common import stored, tables, text_bytes, with_place
 from panelwise.llm.components import components
 
 WORDS = 4
@@ -146,10 +146,12 @@ def simhash_components(spark: SparkSession, root: str) -> DataFrame:
 def one_of_each(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
     """One document of each near-duplicate component, the one with the smallest id, columns unchanged.
 
-    Ids may repeat or be null: rows are told apart by a key that is stored with them.
+    Ids may repeat or be null: rows are told apart by their place in the files
+    that hold them.  Documents that do not come straight from Parquet are written first.
     """
-    rows = stored(documents.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("key")), "keyed-documents")
-    grouped = near_duplicates(rows.select("row.doc_id", "row.text", "key"), keep=("key",))
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key"))
-    kept = grouped.groupBy("root").agg(first.alias("first")).select("first.key")
-    return rows.join(kept, "key", "left_semi").select("row.*")
+    rows = with_place(documents)
+    grouped = stored(near_duplicates(rows.select("row.doc_id", "row.text", "place"), keep=("place",)).select("doc_id", "place", "root"), "grouped-documents")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "place"))
+    kept = grouped.groupBy("root").agg(first.alias("first")).select("first.place")
+    dropped = stored(grouped.join(kept, "place", "left_anti").select("place"), "dropped-documents")
+    return rows.join(dropped, "place", "left_anti").select("row.*")

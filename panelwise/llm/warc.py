@@ -171,27 +171,34 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     ``digest``, ``stated_bytes``, ``stated_digest`` (as the headers say).
     Archives may be plain or compressed; plain ones are read in splits.
     """
-    # Splits and lines may differ when files are read again, so the pieces are stored with them.
-    pieces = stored(_pieces(spark, path), "archive-pieces")
-    parsed = stored(_placed(_parsed(pieces)), "archive-records")
+    # Splits and lines may differ when files are read again, so they are stored with what was found in them.
+    parsed = stored(_placed(stored(_parsed(_pieces(spark, path)), "archive-pieces")), "archive-records")
     runs = stored(chains(parsed.select("file", "split", "offset", (F.col("offset") + F.col("record_length")).alias("next"))), "archive-chains")
     ends = runs.groupBy("file", F.col("chain").alias("offset")).agg(F.max_by("next", "offset").alias("next"))
     kept = runs.join(reachable(ends).withColumnRenamed("offset", "chain"), ["file", "chain"], "left_semi").select("file", "offset")
     records = parsed.join(kept, ["file", "offset"], "left_semi")
     whole = records.where("digest is not null")
     if not records.where("digest is null").isEmpty():
-        whole = whole.unionByName(_parsed(_joined(pieces, parsed, kept)), allowMissingColumns=True)
+        whole = whole.unionByName(_parsed(_joined(spark, path, parsed, kept)), allowMissingColumns=True)
     return whole.select("record_type", "record_id", "refers_to", "url", "bytes", "digest", "stated_bytes", "stated_digest")
 
 
-def _joined(pieces: DataFrame, parsed: DataFrame, kept: DataFrame) -> DataFrame:
-    """Texts of the records whose payload holds marks, put together from their pieces."""
+def _joined(spark: SparkSession, path: str, parsed: DataFrame, kept: DataFrame) -> DataFrame:
+    """Texts of the records whose payload holds marks, put together from their pieces.
+
+    Only these texts are kept.  The archives are read again for them, and pieces
+    are known by their offset, which does not depend on the splits.
+    """
     marks = parsed.join(kept.withColumn("begins", F.col("offset")), ["file", "offset"], "left")
     owner = F.last("begins", ignorenulls=True).over(Window.partitionBy("file").orderBy("offset"))
-    owned = marks.select("file", "split", "line", "offset", "digest", owner.alias("record"))
+    owned = marks.select("file", "offset", "length", "digest", owner.alias("record"))
     torn = owned.where("offset = record and digest is null").select("file", "record")
-    parts = owned.join(torn, ["file", "record"], "left_semi").select("file", "split", "line", "offset", "record")
-    texts = pieces.join(parts, ["file", "split", "line"])
+    parts = stored(owned.join(torn, ["file", "record"], "left_semi").select("file", "offset", "length", "record"), "archive-parts")
+    pieces = _pieces(spark, path)
+    places = _placed(pieces.select("file", "split", "line", F.octet_length("value").alias("length")))
+    texts = stored(pieces.join(places.join(parts, ["file", "offset", "length"]), ["file", "split", "line"]).select("file", "offset", "record", "value"), "archive-texts")
+    if texts.count() != parts.count():
+        raise OSError(f"the archives under {path} changed while they were read")
     in_order = F.array_sort(F.collect_list(F.struct("offset", "value")))
     return texts.groupBy("file", "record").agg(F.array_join(F.transform(in_order, lambda p: p["value"]), MARK).alias("value"))
 
