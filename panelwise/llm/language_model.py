@@ -1,13 +1,16 @@
 """Scoring texts with a language model: prediction by partial matching over bytes.
 
-The model is a trie of byte contexts with the counts of the bytes that follow
-them in the training documents: all contexts of up to two bytes, and those of
-three and four bytes that make up a fixed share of the text, so that the trie
-has a bounded number of nodes whatever the corpus.  A byte is predicted from the
-longest known context; when it has not followed there, the model escapes to the
-next shorter one, with a probability that grows with the number of distinct
-followers (method C), and excludes the bytes it has already ruled out.  Texts
-end with an end symbol, so the scores are probabilities of whole texts.
+The model is a trie of all byte contexts of up to five bytes that occur in the
+training documents, with the counts of the bytes that follow them.  A byte is
+predicted from the longest known context; when it has not followed there, the
+model escapes to the next shorter one, with a probability that grows with the
+number of distinct followers (method C), and excludes the bytes it has already
+ruled out.  Texts end with an end symbol, so the scores are probabilities of whole
+texts.
+
+The trie grows with the training texts.  It is cut into parts by the two bytes
+before each place, and parts of bounded size go to the tasks one after the other;
+the logarithms that they give add up.
 
 Beside it stands a smoothed word frequency score, from counts of every word of
 the training documents.
@@ -15,9 +18,12 @@ the training documents.
 
 from __future__ import annotations
 
+import pickle
 from array import array
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,17 +31,18 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelwise.llm.common import remainder, stored, tables, text_bytes
+from panelwise.llm.common import remainder, stored, tables, text_bytes, with_place
 
-# Neither byte occurs in UTF-8: four starts precede a text, one end follows it.
+# Neither byte occurs in UTF-8: five starts precede a text, one end follows it.
 START, END = 0xFE, 0xFF
+SIZE = 5
 END_TOKEN = b"\n"
-WORD, CONTEXT = 0, 1
+WORD, GRAM = 0, 1
 CHUNK = 1 << 20
 # Words with at least this share of all tokens are few enough to send to every task.
 FREQUENT_SHARE = 1 / (1 << 18)
-# Contexts of three and four bytes are kept from this share of all bytes: 16,384 of either at most.
-CONTEXT_SHARE = 1 / (1 << 14)
+# About so many contexts with a follower, some 60 MB, make up one part of the trie.
+PART_GRAMS = 1 << 21
 
 
 def _key(word: bytes) -> int:
@@ -44,18 +51,30 @@ def _key(word: bytes) -> int:
     return h - (1 << 64) if h >> 63 else h
 
 
-def _windows(text: bytes) -> Iterator[tuple[np.ndarray, ...]]:
-    """The four bytes before each place of a text, farthest first, and the byte there, a chunk at a time."""
-    codes = np.frombuffer(bytes((START,) * 4) + text + bytes((END,)), np.uint8)
-    for at in range(4, len(codes), CHUNK):
-        part = codes[at - 4 : at + CHUNK].astype(np.int64)
-        n = len(part) - 4
-        yield tuple(part[i : i + n] for i in range(5))
+def _grams(text: bytes) -> Iterator[np.ndarray]:
+    """Each byte of a text and the end, with the five bytes before it, as one number; a chunk at a time."""
+    codes = np.frombuffer(bytes((START,) * SIZE) + text + bytes((END,)), np.uint8)
+    for at in range(SIZE, len(codes), CHUNK):
+        part = codes[at - SIZE : at + CHUNK].astype(np.int64)
+        n = len(part) - SIZE
+        out = part[:n].copy()
+        for i in range(1, SIZE + 1):
+            out <<= 8
+            out |= part[i : i + n]
+        yield out
+
+
+def _merged(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Different keys in order, and their counts added up."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    return keys[first], np.add.reduceat(n[order], first) if len(keys) else n
 
 
 def _counted(texts: Iterator[bytes]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     words: Counter[bytes] = Counter()
-    followers, held = np.zeros(0, np.int64), []
+    grams, n, held, size = np.zeros(0, np.int64), np.zeros(0, np.int64), [], 0
 
     def batch(counts: Counter[bytes]):
         return WORD, np.fromiter(map(_key, counts), np.int64, len(counts)), np.fromiter(counts.values(), np.int64, len(counts))
@@ -63,149 +82,181 @@ def _counted(texts: Iterator[bytes]) -> Iterator[tuple[int, np.ndarray, np.ndarr
     for text in texts:
         words.update(text.lower().split())
         words[END_TOKEN] += 1
-        held += [c << 24 | b << 16 | a << 8 | symbol for _, c, b, a, symbol in _windows(text)]
-        if sum(map(len, held)) > CHUNK:
-            followers, held = np.concatenate([followers, *held]), []
-            found, n = np.unique(followers, return_counts=True)
-            yield CONTEXT, found.astype(np.int64), n
-            followers = np.zeros(0, np.int64)
+        for part in _grams(text):
+            held.append(part)
+            size += len(part)
+            if size > 4 * CHUNK:
+                found, times = np.unique(np.concatenate(held), return_counts=True)
+                grams, n = _merged(np.concatenate([grams, found]), np.concatenate([n, times]))
+                held, size = [], 0
+        if len(grams) > 4 * CHUNK:
+            yield GRAM, grams, n
+            grams, n = grams[:0], n[:0]
         if len(words) > 200_000:
             yield batch(words)
             words.clear()
     if held:
-        found, n = np.unique(np.concatenate(held), return_counts=True)
-        yield CONTEXT, found.astype(np.int64), n
+        found, times = np.unique(np.concatenate(held), return_counts=True)
+        grams, n = _merged(np.concatenate([grams, found]), np.concatenate([n, times]))
+    yield GRAM, grams, n
     yield batch(words)
 
 
 def corpus_counts(documents: DataFrame) -> DataFrame:
-    """Counts ``n`` of every word (by its 64-bit key) and of every byte after every context of three bytes."""
+    """Counts ``n`` of every word (by its 64-bit key) and of every byte after every context of five bytes."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = (t for b in batches for t in text_bytes(b.column(0)))
-        for kind, key, n in _counted(texts):
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(key), kind, np.int32)), pa.array(key), pa.array(n)], ["kind", "key", "n"])
+        for kind, keys, n in _counted(texts):
+            for at in range(0, len(keys), 100_000):
+                part = slice(at, at + 100_000)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys[part]), kind, np.int32)), pa.array(keys[part]), pa.array(n[part])], ["kind", "key", "n"])
 
     counted = documents.select("text").mapInArrow(count, "kind int, key long, n long")
     return stored(counted.groupBy("kind", "key").agg(F.sum("n").alias("n")), "language-model")
 
 
-def _predicted(counts: list[np.ndarray], excluded: np.ndarray) -> np.ndarray:
-    """Probability of each byte from counts by ever shorter contexts, without ``excluded`` bytes."""
-    if not counts:
-        free = ~excluded
-        return free / np.maximum(free.sum(1, keepdims=True), 1)
-    n = np.where(excluded, 0, counts[0])
-    seen = n > 0
-    distinct = seen.sum(1, keepdims=True)
-    distinct = np.where((excluded | seen).all(1, keepdims=True), 0, distinct)  # nothing is left to escape to
-    total = n.sum(1, keepdims=True)
-    whole = np.maximum(total + distinct, 1)
-    escape = np.where(total == 0, 1.0, distinct / whole)
-    return np.where(seen, n / whole, escape * _predicted(counts[1:], excluded | seen))
+@dataclass
+class Level:
+    """Contexts of one size.
 
+    ``grams`` are contexts with a follower and ``n`` their counts; of each of the
+    ``contexts``, ``total`` counts all followers and ``distinct`` the different
+    ones, and ``shorter`` how often these follow the next shorter context.
+    """
 
+    grams: np.ndarray
+    n: np.ndarray
+    contexts: np.ndarray
+    total: np.ndarray
+    distinct: np.ndarray
+    shorter: np.ndarray
+
+
+def _find(values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of ``wanted`` in sorted ``values``, and whether they are there."""
+    if not len(values):
+        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+    at = np.minimum(np.searchsorted(values, wanted), len(values) - 1)
+    return at, values[at] == wanted
+
+
+def levels(grams: np.ndarray, n: np.ndarray, pairs: np.ndarray, pairs_n: np.ndarray) -> list[Level]:
+    """The trie of ``grams`` of full size, longest contexts first; contexts of one byte and none come from ``pairs``."""
+    counts = {}
+    for size in range(SIZE, -1, -1):
+        if size == 1:
+            grams, n = pairs, pairs_n
+        grams, n = _merged(grams & ((1 << 8 * (size + 1)) - 1), n)
+        counts[size] = grams, n
+    out = []
+    for size in range(SIZE, -1, -1):
+        grams, n = counts[size]
+        contexts, place = np.unique(grams >> 8, return_inverse=True)
+        shorter = np.zeros(len(grams))
+        if size:
+            keys, times = counts[size - 1]
+            at, there = _find(keys, grams & ((1 << 8 * size) - 1))
+            shorter[there] = times[at[there]]
+        sums = [np.bincount(place, weights=w, minlength=len(contexts)).astype(np.float32) for w in (n, np.ones(len(n)), shorter)]
+        out.append(Level(grams, n.astype(np.float32), contexts, *sums))
+    return out
+
+
+def log10(trie: list[Level], grams: np.ndarray) -> np.ndarray:
+    """log10 probability of the last byte of each of ``grams`` after the others."""
+    out, left = np.zeros(len(grams)), np.arange(len(grams))
+    times, kinds = np.zeros((2, len(grams)))  # of the followers that are ruled out
+    for size, level in zip(range(SIZE, -1, -1), trie, strict=True):
+        wanted = grams[left] & ((1 << 8 * (size + 1)) - 1)
+        context, known = _find(level.contexts, wanted >> 8)
+        at, seen = _find(level.grams, wanted)
+        if not len(level.contexts):
+            continue
+        new = np.where(known, level.distinct[context] - kinds, 0)
+        whole = np.where(new > 0, level.total[context] - times + new, 1)
+        out[left] += np.log10(np.where(seen, level.n[at], np.where(new > 0, new, 1)) / whole)
+        times, kinds = np.where(known, level.shorter[context], times), np.where(known, level.distinct[context], kinds)
+        left, times, kinds = left[~seen], times[~seen], kinds[~seen]
+    out[left] -= np.log10(np.maximum(255 - kinds, 1))  # every byte but the start
+    return out
+
+
+def part_of(grams: np.ndarray, parts: int) -> np.ndarray:
+    """The part of the trie that knows each gram, by the two bytes before its last."""
+    return (grams >> 8 & 0xFFFF) * 40503 % 65537 % parts
+
+
+@dataclass
 class Trie:
-    """Contexts as rows: counts of the bytes that follow, the row of the next shorter context, and those of longer ones.
+    """Parts of a trie, as rows of ``part`` and packed ``levels``, their number, and all pairs of a byte and the one before it."""
 
-    Rows 0 to 255 are the contexts of one byte; row 0 has no longer context, so
-    0 stands for none.
-    """
+    stored: DataFrame
+    parts: int
+    pairs: np.ndarray
+    pairs_n: np.ndarray
 
-    def __init__(self, keys: np.ndarray, n: np.ndarray):
-        """``keys`` hold two bytes of context and the byte after them."""
-        known, place = np.unique(keys >> 8, return_inverse=True)
-        self.pairs = np.arange(1 << 16) & 255
-        self.pairs[known] = 256 + np.arange(len(known))
-        self.counts = np.zeros((256 + len(known), 256))
-        np.add.at(self.counts, (256 + place, keys & 255), n)
-        np.add.at(self.counts, (keys >> 8 & 255, keys & 255), n)
-        self.all = np.zeros((1, 256))
-        np.add.at(self.all, (0, keys & 255), n)
-        self.shorter = np.append(np.full(256, -1), known & 255)
-        self.longer = np.zeros((len(self.counts), 256), np.int32)
-
-    def row(self, contexts: np.ndarray, size: int) -> np.ndarray:
-        """The rows of known contexts, given by their last ``size`` bytes."""
-        rows = self.pairs[contexts & 0xFFFF]
-        for i in range(2, size):
-            rows = self.longer[rows, contexts >> (8 * i) & 255]
-        return rows
-
-    def grow(self, contexts: np.ndarray, size: int) -> None:
-        """Add rows for contexts of ``size`` bytes, whose shorter contexts are in the trie."""
-        parent = self.row(contexts, size - 1)
-        rows = len(self.counts) + np.arange(len(contexts))
-        self.longer[parent, contexts >> (8 * size - 8) & 255] = rows
-        self.longer = np.concatenate([self.longer, np.zeros((len(rows), 256), np.int32)])
-        self.counts = np.concatenate([self.counts, np.zeros((len(rows), 256))])
-        self.shorter = np.append(self.shorter, parent)
-
-    def logs(self) -> np.ndarray:
-        """log10 probability of the next byte, by row."""
-        out = np.empty(self.counts.shape, np.float32)
-        for at in range(0, len(out), 1024):
-            rows, chain = np.arange(at, min(at + 1024, len(out))), []
-            while (rows >= 0).any():
-                chain.append(np.where(rows[:, None] >= 0, self.counts[rows], 0))
-                rows = np.where(rows >= 0, self.shorter[rows], -1)
-            start = np.zeros((len(rows), 256), bool)
-            start[:, START] = True  # never predicted
-            out[at : at + len(rows)] = np.log10(np.maximum(_predicted([*chain, np.repeat(self.all, len(rows), 0)], start), 1e-30))
-        return out
-
-
-def rows_of(window: tuple[np.ndarray, ...], pairs: np.ndarray, longer: np.ndarray) -> np.ndarray:
-    """The row of the longest known context at each place."""
-    d, c, b, a, _ = window
-    row = pairs[b << 8 | a]
-    three = longer[row, c]
-    four = longer[three, d]
-    return np.where(four > 0, four, np.where(three > 0, three, row))
-
-
-def fit(documents: DataFrame, counts: DataFrame) -> Trie:
-    """The trie of the training ``documents``, given their ``corpus_counts``."""
-    grams = counts.where(F.col("kind") == CONTEXT)
-    pairs = grams.groupBy(F.col("key").bitwiseAND(F.lit(0xFFFFFF)).alias("key")).agg(F.sum("n").alias("n")).toPandas()
-    trie = Trie(pairs["key"].to_numpy(np.int64), pairs["n"].to_numpy(np.int64))
-    least = max(1.0, float(pairs["n"].sum()) * CONTEXT_SHARE)
-    by_context = grams.select(F.shiftright("key", 8).alias("context"), "key", "n")
-    frequent = by_context.groupBy("context").agg(F.sum("n").alias("_n")).where(F.col("_n") >= least).select("context")
-    followers = by_context.join(F.broadcast(frequent), "context").select("key", "n").toPandas()
-    keys = followers["key"].to_numpy(np.int64)
-    trie.grow(np.unique(keys >> 8), 3)
-    np.add.at(trie.counts, (trie.row(keys >> 8, 3), keys & 255), followers["n"].to_numpy(np.int64))
-    # A context of four bytes is one of three and the byte after it; the end of a text begins none.
-    frequent = grams.where((F.col("n") >= least) & (F.col("key").bitwiseAND(F.lit(255)) != END)).select("key").toPandas()
-    first = len(trie.counts)
-    trie.grow(np.sort(frequent["key"].to_numpy(np.int64)), 4)
-    pairs_, longer = trie.pairs, trie.longer
+    def packed(self, part: int) -> bytes:
+        row = self.stored.where(F.col("part") == part).first()
+        none = np.zeros(0, np.int64)
+        return row.levels if row else _packed(levels(none, none, self.pairs, self.pairs_n))
+
+
+def _packed(trie: list[Level]) -> bytes:
+    return pickle.dumps([tuple(vars(level).values()) for level in trie])
+
+
+def unpacked(content: bytes) -> list[Level]:
+    return [Level(*fields) for fields in pickle.loads(content)]
+
+
+def fit(counts: DataFrame) -> Trie:
+    """The trie of the training documents, given their ``corpus_counts``."""
+    grams = counts.where(F.col("kind") == GRAM)
+    pairs = grams.groupBy(F.col("key").bitwiseAND(F.lit(0xFFFF)).alias("key")).agg(F.sum("n").alias("n")).toPandas().sort_values("key")
+    keys, n = pairs["key"].to_numpy(np.int64), pairs["n"].to_numpy(np.int64)
+    parts = max(1, -(-grams.count() // PART_GRAMS))
+
+    def build(group: pa.Table) -> pa.Table:
+        own = levels(group.column("key").to_numpy(), group.column("n").to_numpy(), keys, n)
+        return pa.table({"part": group.column("part")[:1], "levels": pa.array([_packed(own)], pa.binary())})
+
+    part = (F.shiftright("key", 8).bitwiseAND(F.lit(0xFFFF)) * 40503 % 65537 % parts).alias("part")
+    built = grams.select(part, "key", "n").groupBy("part").applyInArrow(build, "part long, levels binary")
+    return Trie(stored(built, "language-model-trie"), parts, keys, n)
+
+
+def text_log10(text: bytes, trie: list[Level], part: int = 0, parts: int = 1) -> float:
+    """log10 probability of the places of a text that ``part`` of the trie knows; of the whole text and its end if there is one part."""
+    total, longest = 0.0, trie[0]
+    for grams in _grams(text):
+        if parts > 1:
+            grams = grams[part_of(grams, parts) == part]
+        grams = np.sort(grams)
+        at, seen = _find(longest.grams, grams)
+        if seen.any():
+            at = at[seen]
+            context = np.searchsorted(longest.contexts, grams[seen] >> 8)
+            total += float(np.log10(longest.n[at] / (longest.total[context] + longest.distinct[context])).sum(dtype=np.float64))
+        total += float(log10(trie, grams[~seen]).sum())
+    return total
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, held, size = np.zeros(256 * (len(longer) - first), np.int64), [], 0
-        for window in (w for batch in batches for text in text_bytes(batch.column(0)) for w in _windows(text)):
-            row = rows_of(window, pairs_, longer)
-            deep = row >= first
-            held.append((row[deep] - first) * 256 + window[4][deep])
-            size += len(row)
-            if size > CHUNK:
-                total += np.bincount(np.concatenate(held), minlength=len(total))
-                held, size = [], 0
-        if held:
-            total += np.bincount(np.concatenate(held), minlength=len(total))
-        found = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["place", "n"])
 
-    deepest = documents.select("text").mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
-    place = deepest["place"].to_numpy(np.int64)
-    np.add.at(trie.counts, (first + place // 256, place % 256), deepest["n"].to_numpy(np.int64))
-    return trie
+def model_scores(rows: DataFrame, trie: Trie) -> DataFrame:
+    """``place`` and ``score``, the log10 probability of each text, for rows ``place`` and ``text``."""
+    spark, found, parts = rows.sparkSession, [], trie.parts
+    place = rows.schema["place"].dataType.simpleString()
+    for part in range(parts):
+        sent = spark.sparkContext.broadcast(trie.packed(part))
 
+        def score(batches: Iterator[pa.RecordBatch], sent=sent, part=part) -> Iterator[pa.RecordBatch]:
+            own = unpacked(sent.value)
+            for batch in batches:
+                sums = [text_log10(text, own, part, parts) for text in text_bytes(batch.column(1))]
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sums, pa.float64())], ["place", "score"])
 
-def text_log10(text: bytes, pairs: np.ndarray, longer: np.ndarray, logs: np.ndarray) -> float:
-    """log10 probability of a whole text and its end."""
-    return float(sum(logs[rows_of(w, pairs, longer), w[4]].sum(dtype=np.float64) for w in _windows(text)))
+        found.append(rows.select("place", "text").mapInArrow(score, f"place {place}, score double"))
+    return reduce(DataFrame.unionAll, found).groupBy("place").agg(F.sum("score").alias("score"))
 
 
 def scores(documents: DataFrame, counts: DataFrame, trie: Trie) -> DataFrame:
@@ -218,7 +269,6 @@ def scores(documents: DataFrame, counts: DataFrame, trie: Trie) -> DataFrame:
     words = counts.where(F.col("kind") == WORD)
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     frequent = {r.key: r.n for r in words.where(F.col("n") >= max(1, total * FREQUENT_SHARE)).collect()}
-    pairs, longer, logs = trie.pairs.astype(np.int32), trie.longer, trie.logs()
     logs_of = {k: float(np.log10(n + 0.5)) for k, n in frequent.items()}
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -237,30 +287,31 @@ def scores(documents: DataFrame, counts: DataFrame, trie: Trie) -> DataFrame:
                     else:
                         known += n
                         base += n * value
-                found.append((tally.total(), known, base, text_log10(text, pairs, longer, logs)))
+                found.append((tally.total(), known, base))
                 ends.append(len(keys))
-            columns = list(zip(*found, strict=True)) or [[]] * 4
-            kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64()]
+            columns = list(zip(*found, strict=True)) or [[]] * 3
+            kinds = [pa.int64(), pa.int64(), pa.float64()]
             words_left = pa.StructArray.from_arrays([pa.array(np.array(x, np.int64)) for x in (keys, times)], ["key", "n"])
             rest = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), words_left)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), batch.column("doc_id"), *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True)), rest],
-                ["row", "doc_id", "n_tokens", "known", "base", "score", "rest"],
+                [batch.column("place"), batch.column("doc_id"), *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True)), rest],
+                ["place", "doc_id", "n_tokens", "known", "base", "rest"],
             )
 
     doc_id = documents.schema["doc_id"].dataType.simpleString()
-    numbered = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    rows = with_place(documents.select("doc_id", "text")).select("place", "row.doc_id", "row.text")
+    place = rows.schema["place"].dataType.simpleString()
     local = stored(
-        numbered.mapInArrow(score, f"row long, doc_id {doc_id}, n_tokens long, known long, base double, score double, rest array<struct<key:long,n:long>>"),
+        rows.mapInArrow(score, f"place {place}, doc_id {doc_id}, n_tokens long, known long, base double, rest array<struct<key:long,n:long>>"),
         "language-model-scores",
     )
-    rare = local.select("row", F.inline("rest")).withColumnRenamed("n", "times")
-    rare = rare.join(words.select("key", "n"), "key", "left").groupBy("row").agg(
+    rare = local.select("place", F.inline("rest")).withColumnRenamed("n", "times")
+    rare = rare.join(words.select("key", "n"), "key", "left").groupBy("place").agg(
         F.sum(F.when(F.col("n") > 0, F.col("times"))).alias("rare_known"),
         F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_base"),
     )
     whole = float(np.log10(total + 0.5 * (distinct + 1)))
-    return local.join(rare, "row", "left").select(
+    return local.join(rare, "place", "left").join(model_scores(rows, trie), "place").select(
         "doc_id",
         "n_tokens",
         (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
@@ -276,5 +327,5 @@ def document_scores(spark: SparkSession, root: str) -> DataFrame:
     held_out = remainder("doc_id", 5) == 1
     training = documents.where(~held_out)
     counts = corpus_counts(training)
-    scored = scores(documents.select("doc_id", "text"), counts, fit(training, counts))
+    scored = scores(documents.select("doc_id", "text"), counts, fit(counts))
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -3,6 +3,7 @@ from collections import Counter
 from zlib import crc32
 
 import numpy as np
+import pytest
 
 from panelwise.llm import language_model as lm
 from panelwise.llm import quality, toxicity
@@ -72,7 +73,7 @@ def test_base_score_matches_its_definition(spark):
     n, v = c.total(), len(c)
     learned = spark.createDataFrame(training, "doc_id long, text string")
     counts = lm.corpus_counts(learned)
-    scored = lm.scores(documents, counts, lm.fit(learned, counts)).collect()
+    scored = lm.scores(documents, counts, lm.fit(counts)).collect()
     got = sorted((r.doc_id, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 6)) for r in scored)
     expected = []
     for i, t in rows:
@@ -85,8 +86,8 @@ def test_base_score_matches_its_definition(spark):
 def plain_ppm(history, context, symbol):
     """Probability by escaping through shorter and shorter contexts, one symbol at a time."""
     p, excluded = 1.0, {lm.START}
-    for size in (4, 3, 2, 1, 0):
-        followers = Counter(s for h, s in history if h[4 - size :] == context[4 - size :] and s not in excluded)
+    for size in (5, 4, 3, 2, 1, 0):
+        followers = Counter(s for h, s in history if h[5 - size :] == context[5 - size :] and s not in excluded)
         if not followers:
             continue
         total, distinct = followers.total(), len(followers)
@@ -98,24 +99,29 @@ def plain_ppm(history, context, symbol):
 
 
 def places(text):
-    codes = [lm.START] * 4 + [*text, lm.END]
-    return [(tuple(codes[i - 4 : i]), codes[i]) for i in range(4, len(codes))]
+    codes = [lm.START] * 5 + [*text, lm.END]
+    return [(tuple(codes[i - 5 : i]), codes[i]) for i in range(5, len(codes))]
 
 
-def test_byte_model_matches_plain_escapes(spark):
+@pytest.mark.parametrize("part_grams", [lm.PART_GRAMS, 5])
+def test_byte_model_matches_plain_escapes(spark, monkeypatch, part_grams):
+    monkeypatch.setattr(lm, "PART_GRAMS", part_grams)
     training = ["abracadabra", "abc", "é", "cadabrac", "abracad"]
     history = [p for t in training for p in places(t.encode())]
     documents = spark.createDataFrame([(t,) for t in training], "text string").repartition(2)
-    trie = lm.fit(documents, lm.corpus_counts(documents))
-    logs = trie.logs()
-    assert np.allclose((10.0 ** logs.astype(float)).sum(1), 1, atol=1e-5)
+    trie = lm.fit(lm.corpus_counts(documents))
+    parts = [lm.unpacked(trie.packed(i)) for i in range(trie.parts)]
     for text in (b"abra", b"", b"zz", b"cabracad", b"dabra"):
         plain = sum(math.log10(plain_ppm(history, *p)) for p in places(text))
-        assert math.isclose(lm.text_log10(text, trie.pairs, trie.longer, logs), plain, rel_tol=1e-4)
+        assert math.isclose(sum(lm.text_log10(text, part, i, trie.parts) for i, part in enumerate(parts)), plain, rel_tol=1e-4)
+    if trie.parts == 1:
+        for context in (b"abrac", b"xxabr", b"zzzzz", b"\xfe" * 5):
+            grams = np.array([int.from_bytes(context + bytes([b])) for b in range(256) if b != lm.START])
+            assert math.isclose((10 ** lm.log10(parts[0], grams)).sum(), 1, rel_tol=1e-5)
 
 
 def test_model_without_training_texts(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     counts = lm.corpus_counts(empty)
-    scored = lm.scores(spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string"), counts, lm.fit(empty, counts)).collect()
+    scored = lm.scores(spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string"), counts, lm.fit(counts)).collect()
     assert all(r.n_known == 0 and r.score < 0 and r.base_score == 0 for r in scored)
