@@ -32,7 +32,8 @@ KINDS = [*PATTERNS, "term"]
 NEEDS = {"email": "@", "ip": "[0-9]\\.[0-9]", "card": "[0-9][\\x20-]?[0-9]", "phone": "\\+[0-9]"}
 IP_PART = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 # Terms are runs of letters; emails are matched as wholes, so that no part of them is taken for a term.
-WORD = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++|\p{L}{3,}"
+EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
+WORD = EMAIL + r"|\p{L}{3,}"
 DOUBT_BITS = 1.0
 # The experience with a kind of terms weighs as much as so many texts.
 KIND_WEIGHT = 3
@@ -151,18 +152,20 @@ def disclosing_terms(documents: DataFrame, found: DataFrame) -> DataFrame:
     texts = documents.select("doc_id", F.xxhash64(text).alias("digest"), text.alias("text"))
     held = stored(found.where("kind is not null").select("digest", "value").distinct(), "entity-texts")
     telling = stored(telling_terms(texts.select("digest", "text"), held), "disclosing-terms")
-    words = texts.select("digest", F.explode(F.transform(_words("text"), F.lower)).alias("term"))
-    hit = stored(words.join(telling, "term", "left_semi").select("digest").distinct(), "disclosing-texts")
-
-    gaps = F.transform(F.split("text", WORD, -1), lambda g: F.char_length(g).cast("long"))
-    cut = F.arrays_zip(gaps.alias("gap"), F.regexp_extract_all("text", F.lit(WORD), F.lit(0)).alias("word"))
-    rows = texts.withColumn("row", F.monotonically_increasing_id()).join(hit, "digest", "left_semi")
+    words = texts.select("digest", F.explode(F.array_distinct(_words("text"))).alias("word"))
+    hit = words.join(telling, F.lower("word") == F.col("term"), "left_semi").groupBy("digest").agg(F.collect_set("word").alias("words"))
+
+    # Texts are cut at these words only; emails are matched too, so that nothing inside them counts.
+    pattern = F.concat(F.lit(rf"{EMAIL}|(?:\G|(?<!\p{{L}}))(?:"), F.array_join("words", "|"), F.lit(r")(?!\p{L})"))
+    rows = texts.withColumn("row", F.monotonically_increasing_id()).join(stored(hit, "disclosing-texts"), "digest").withColumn("pattern", pattern)
+    gaps = F.transform(F.split("text", F.col("pattern"), -1), lambda g: F.char_length(g).cast("long"))
+    cut = F.arrays_zip(gaps.alias("gap"), F.regexp_extract_all("text", F.col("pattern"), F.lit(0)).alias("word"))
     placed = rows.select("row", "doc_id", "digest", F.posexplode(cut).alias("place", "m")).select("row", "doc_id", "digest", "place", "m.*")
     length = F.char_length("word")
     order = Window.partitionBy("row").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
-    placed = placed.withColumn("stop", F.sum(F.col("gap") + F.coalesce(length, F.lit(0))).over(order)).withColumn("term", F.lower("word"))
+    placed = placed.withColumn("stop", F.sum(F.col("gap") + F.coalesce(length, F.lit(0))).over(order)).where(~F.col("word").contains("@"))
     span = F.struct(F.lit(len(PATTERNS)).alias("kind"), (F.col("stop") - length).alias("start"), "stop")
-    return placed.join(telling, "term", "left_semi").groupBy("doc_id", "digest").agg(F.collect_set(span).alias("terms"))
+    return placed.groupBy("doc_id", "digest").agg(F.collect_set(span).alias("terms"))
 
 
 def spans(documents: DataFrame) -> DataFrame:
