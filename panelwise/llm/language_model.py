@@ -41,8 +41,8 @@ WORD, GRAM = 0, 1
 CHUNK = 1 << 20
 # Words with at least this share of all tokens are few enough to send to every task.
 FREQUENT_SHARE = 1 / (1 << 18)
-# About so many contexts with a follower, some 60 MB, make up one part of the trie.
-PART_GRAMS = 1 << 21
+# About so many contexts with a follower, some 30 MB, make up one part of the trie.
+PART_GRAMS = 1 << 20
 
 
 def _key(word: bytes) -> int:
@@ -255,7 +255,8 @@ def model_scores(rows: DataFrame, trie: Trie) -> DataFrame:
                 sums = [text_log10(text, own, part, parts) for text in text_bytes(batch.column(1))]
                 yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sums, pa.float64())], ["place", "score"])
 
-        found.append(rows.select("place", "text").mapInArrow(score, f"place {place}, score double"))
+        found.append(stored(rows.select("place", "text").mapInArrow(score, f"place {place}, score double"), "language-model-part-scores"))
+        sent.destroy()
     return reduce(DataFrame.unionAll, found).groupBy("place").agg(F.sum("score").alias("score"))
 
 
