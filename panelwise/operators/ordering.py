@@ -27,7 +27,7 @@ from panelwise.session import shared_dir
 SKETCH = 10_000
 
 
-def _running_counts(df: DataFrame, by: Sequence[str], order: Sequence[Column], weight: Column) -> DataFrame:
+def running_counts(df: DataFrame, by: Sequence[str], order: Sequence[Column], weight: Column) -> DataFrame:
     """Add ``_before`` and ``_n``: the weight that sorts before each row in its group, and the group's whole weight.
 
     Rows that are equal in ``by`` and ``order`` count in no particular order.
@@ -51,7 +51,7 @@ def _running_counts(df: DataFrame, by: Sequence[str], order: Sequence[Column], w
 
 def with_positions(df: DataFrame, order: Sequence[Column], position_col: str = "position") -> DataFrame:
     """Number all rows 1..N in ``order``, without sorting the table in one task."""
-    return _running_counts(df, [], order, F.lit(1)).withColumn(position_col, F.col("_before") + 1).drop("_w", "_before", "_n")
+    return running_counts(df, [], order, F.lit(1)).withColumn(position_col, F.col("_before") + 1).drop("_w", "_before", "_n")
 
 
 def bracketed_counts(vals: DataFrame, probs: Sequence[float], by: Sequence[str]) -> DataFrame:

@@ -35,6 +35,9 @@ class StudyDesign:
     excluded_entity: str = "BAA"
     # LOESS span.
     span: float = 0.3
+    # Growth paths: fewest points between two breaks; leads and lags compared, in years.
+    shortest_run: int = 8
+    longest_lag: int = 10
     # Fitted band of the chart: grid size and the Gini range of fit rows.
     band_points: int = 80
     band_y_limits: tuple[float, float] = (25.0, 65.0)

@@ -377,3 +377,48 @@ def study_by_release(spark: SparkSession, root: str) -> DataFrame:
 def loess_decompose_interpolated(spark: SparkSession, root: str) -> DataFrame:
     """Trend of GDP per head fitted at a few vertices and interpolated between them."""
     return _study(spark, root).loess_interpolated()
+
+
+def growth_path_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """Years in which an entity's growth path broke, and its yearly growth between them."""
+    return _study(spark, root).growth_breaks()
+
+
+def gini_level_estimates(spark: SparkSession, root: str) -> DataFrame:
+    """Gini of every entity and year with its uncertainty, estimated from all its observations."""
+    return _study(spark, root).gini_levels()
+
+
+def industry_growth_lead_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Whether industrial growth comes before general growth or follows it."""
+    return _study(spark, root).industry_lead_lag()
+
+
+def income_gap_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """Population-weighted inequality between entities per year, between and within the industrial groups."""
+    return _study(spark, root).income_gap()
+
+
+def growth_permutation_test(spark: SparkSession, root: str) -> DataFrame:
+    """The growth difference judged against regroupings of all entities, without assuming normal growth."""
+    return _study(spark, root).growth_permutation()
+
+
+def growth_matched_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Growth of each high-group entity beside that of a low-group one of its region that started about equally rich."""
+    return _study(spark, root).growth_pairs()
+
+
+def panel_inequality_test(spark: SparkSession, root: str) -> DataFrame:
+    """Gini on industry, income and service exports over every observed year, with entity and year effects."""
+    return _study(spark, root).panel_slopes()
+
+
+def resistant_inequality_line(spark: SparkSession, root: str) -> DataFrame:
+    """The Gini regression so fitted that no extreme entity can pull the line."""
+    return _study(spark, root).resistant_line()
+
+
+def industry_name_match(spark: SparkSession, root: str) -> DataFrame:
+    """Second-source entities with unknown codes, matched by name to panel entities without the source."""
+    return _study(spark, root).industry_names()

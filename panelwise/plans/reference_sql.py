@@ -540,6 +540,51 @@ WHERE b.release_id = 130
 """
 
 
+GROWTH_MATCHED_PAIRS_SQL = _with("""
+, g AS (
+  SELECT g.*, m.region FROM growth g JOIN country_meta m USING (entity_code) WHERE g.gdp_start > 0
+)
+SELECT h.entity_code, h.region, l.entity_code AS match_code, l.gdp_start / h.gdp_start AS start_ratio,
+       h.growth_pct, l.growth_pct AS match_growth_pct, h.growth_pct - l.growth_pct AS difference
+FROM g h LEFT JOIN g l ON l.region = h.region AND l.grp = 'low'
+WHERE h.grp = 'high'
+QUALIFY row_number() OVER (PARTITION BY h.entity_code
+  ORDER BY greatest(l.gdp_start, h.gdp_start) / least(l.gdp_start, h.gdp_start), l.entity_code) = 1
+""")
+
+INDUSTRY_GROWTH_LEAD_LAG_SQL = _with("""
+, rate AS (
+  SELECT b.entity_code, b.period,
+         CASE WHEN a.ind_pc > 0 AND b.ind_pc > 0 THEN ln(b.ind_pc / a.ind_pc) END AS x,
+         CASE WHEN a.gdp_pc > 0 AND b.gdp_pc > 0 THEN ln(b.gdp_pc / a.gdp_pc) END AS y
+  FROM panel a JOIN panel b ON b.entity_code = a.entity_code AND b.period = a.period + 1
+), centred AS (
+  SELECT entity_code, period, x - avg(x) OVER (PARTITION BY entity_code) AS x, y - avg(y) OVER (PARTITION BY entity_code) AS y FROM rate
+), pairs AS (
+  SELECT CAST(b.period - a.period AS INTEGER) AS lag, a.entity_code, a.x, b.y FROM centred a
+  JOIN centred b ON b.entity_code = a.entity_code AND b.period - a.period BETWEEN -10 AND 10
+  WHERE a.x IS NOT NULL AND b.y IS NOT NULL
+)
+SELECT CAST(k.lag AS INTEGER) AS lag, count(p.x) AS n_pairs, count(DISTINCT p.entity_code) AS n_entities,
+       CASE WHEN stddev_pop(p.x) > 1e-12 AND stddev_pop(p.y) > 1e-12 THEN corr(p.x, p.y) END AS correlation
+FROM range(-10, 11) k(lag) LEFT JOIN pairs p ON p.lag = k.lag GROUP BY k.lag
+""")
+
+INCOME_GAP_BY_PERIOD_SQL = _with("""
+, r AS (SELECT period, entity_code, coalesce(grp, 'none') AS grp, gdp_pc AS y, population AS w FROM labelled WHERE gdp_pc > 0 AND population > 0),
+tot AS (SELECT period, count(*) AS n, sum(w) AS w, sum(w * y) / sum(w) AS m FROM r GROUP BY period),
+apart AS (
+  SELECT a.period, sum(a.w * 1.0 * b.w * abs(a.y - b.y)) AS s FROM r a JOIN r b ON b.period = a.period GROUP BY a.period
+),
+theil AS (SELECT r.period, sum(r.w / t.w * (r.y / t.m) * ln(r.y / t.m)) AS all_ FROM r JOIN tot t USING (period) GROUP BY r.period),
+grouped AS (SELECT period, grp, sum(w) AS w, sum(w * y) / sum(w) AS y FROM r GROUP BY period, grp),
+between_ AS (SELECT g.period, sum(g.w / t.w * (g.y / t.m) * ln(g.y / t.m)) AS b FROM grouped g JOIN tot t USING (period) GROUP BY g.period)
+SELECT t.period, t.n AS n_entities, CAST(t.w AS BIGINT) AS population, t.m AS mean_gdp_pc,
+       100 * a.s / (CAST(t.w AS DOUBLE) * t.w) / (2 * t.m) AS gini, h.all_ AS theil, b.b AS theil_between, h.all_ - b.b AS theil_within
+FROM tot t JOIN apart a USING (period) JOIN theil h USING (period) JOIN between_ b USING (period)
+""")
+
+
 def reference_queries() -> dict[str, str]:
     """Query name -> reference SQL, for every query with one."""
     out = {}

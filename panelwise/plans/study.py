@@ -23,7 +23,9 @@ from panelwise.operators import describe as ds
 from panelwise.operators import diagnostics as dg
 from panelwise.operators import inference as inf
 from panelwise.operators import trajectories as tr
+from panelwise.operators import comparisons as cmp
 from panelwise.operators.cohorts import aligned_sample, cohort_paths, highlight_cohorts
+from panelwise.operators.name_match import match_names
 from panelwise.operators.nearest import nearest_period_join
 from panelwise.operators.ordering import with_positions
 from panelwise.operators.panel import (
@@ -38,8 +40,11 @@ from panelwise.operators.panel import (
     source_match,
     value_at,
 )
+from panelwise.operators.panel_regression import resistant_line, two_way_slopes
+from panelwise.operators.permutation import permutation_test
 from panelwise.operators.reshape import expand_scenarios, pivot_periods, unpivot_measures
 from panelwise.operators.scenarios import scenario_means
+from panelwise.operators.series_models import growth_breaks, level_estimates
 from panelwise.operators.smoothing import loess_decompose, loess_interpolated
 from panelwise.plans.design import StudyDesign
 from panelwise.session import shared_dir
@@ -194,6 +199,23 @@ class Study:
         )
         return source_match(primary, self.industry().select(ENTITY, "period"))
 
+    def industry_names(self) -> DataFrame:
+        """Entities of the second source without a panel code, each with the likeliest panel entity that lacks the source."""
+        d = self.design
+        status = self.source_match()
+        latest = self.raw.industry_raw.where(F.col("anio").between(d.first_period, d.last_period)).groupBy(F.col("geocode").alias(ENTITY)).agg(
+            F.max_by("geoname", "anio").alias("name")
+        )
+        unknown = latest.join(status.where(F.col("status") == "secondary_only"), ENTITY, "left_semi")
+        open_codes = self.entities().select(ENTITY, F.col("entity_name").alias("name")).join(
+            status.where(F.col("status") == "primary_only"), ENTITY, "left_semi"
+        )
+        matched = self._keep(match_names(unknown, open_codes, ENTITY, "name"))
+        delivered = self.industry().select(ENTITY, "period").join(matched.select(ENTITY, "matched_code"), ENTITY)
+        wanted = self.panel.select(F.col(ENTITY).alias("matched_code"), "period")
+        fillable = delivered.join(wanted, ["matched_code", "period"]).groupBy(ENTITY).agg(F.count("*").alias("n_fillable"))
+        return matched.join(fillable, ENTITY, "left").withColumn("n_fillable", F.coalesce("n_fillable", F.lit(0)))
+
     # ------------------------------------------------------------------
     # Panel checks and shapes
 
@@ -363,6 +385,19 @@ class Study:
         vol = vol.join(self.level_groups.select(ENTITY, "grp"), on=ENTITY, how="left")
         return vol.select(ENTITY, "grp", "n_points", "mean_abs_residual")
 
+    def growth_breaks(self) -> DataFrame:
+        return growth_breaks(self.panel, "gdp_pc", self.design.shortest_run)
+
+    def gini_levels(self) -> DataFrame:
+        return level_estimates(self.panel, "gini")
+
+    def industry_lead_lag(self) -> DataFrame:
+        return cmp.lead_lag(self.panel, "ind_pc", "gdp_pc", self.design.longest_lag)
+
+    def income_gap(self) -> DataFrame:
+        d = self.design
+        return cmp.income_gap(self.labelled, "gdp_pc", "population", "grp", (d.high, d.low))
+
     # ------------------------------------------------------------------
     # Growth hypothesis
 
@@ -382,6 +417,14 @@ class Study:
         )
         return self.welch().select("*", *[v.alias(k) for k, v in one_row_values(normal).items()])
 
+    def growth_permutation(self) -> DataFrame:
+        d = self.design
+        return permutation_test(self.growth, "growth_pct", "grp", (d.high, d.low), ENTITY)
+
+    def growth_pairs(self) -> DataFrame:
+        d = self.design
+        return cmp.matched_pairs(self.growth.join(self.entities().select(ENTITY, "region"), ENTITY), "region", (d.high, d.low))
+
     def welch_by_region(self) -> DataFrame:
         d = self.design
         regions = self.entities().select(ENTITY, "region")
@@ -442,6 +485,14 @@ class Study:
         out = inf.grouped_slope_test(rows, "gini", "ind_pc_idx", "region", ENTITY, self.design.alpha)
         return out.withColumnsRenamed({"n_groups": "n_regions", "n_units": "n_entities"})
 
+    def panel_slopes(self) -> DataFrame:
+        """Slopes of Gini over every observed year, with entity and year effects."""
+        peopled = self.panel.where(F.col("population") > 0).withColumn("svc_per_head", F.col("svc_exports") / F.col("population"))
+        return two_way_slopes(peopled, "gini", ["ind_pc_idx", "gdp_pc", "svc_per_head"], alpha=self.design.alpha)
+
+    def resistant_line(self) -> DataFrame:
+        return resistant_line(self._fit_rows(), "gini", "ind_pc_idx")
+
     def ols_residuals(self) -> DataFrame:
         return inf.ols_residuals(self._fit_rows(), "gini", "ind_pc_idx", [ENTITY, "ref_period"])
 
