@@ -73,7 +73,8 @@ def _plain_levels(at, values, drift, noise, where):
 def test_levels_are_the_best_linear_estimates(spark):
     rng = np.random.default_rng(5)
     rows = []
-    for code in "ABCDEF":
+    codes = [f"E{i}" for i in range(60)]
+    for code in codes:
         level = 40 + np.cumsum(rng.normal(0, 1, 30))
         rows += [(code, 1970 + t, float(level[t] + rng.normal(0, 2)) if rng.random() < 0.5 else None) for t in range(30) if t % 7]
     rows += [("none", 1970, None), ("one", 1970, None), ("one", 1975, 33.0)]
@@ -82,7 +83,7 @@ def test_levels_are_the_best_linear_estimates(spark):
     assert shared.drift > 0 and shared.noise > 0
     found = {(r.entity_code, r.period): r for r in level_estimates(df, "gini").collect()}
     assert len(found) == len(rows)
-    for code in ["one", *"ABCDEF"]:
+    for code in ["one", *codes]:
         periods = [t for c, t, _ in rows if c == code]
         seen = [(t, v) for c, t, v in rows if c == code and v is not None]
         level, error = _plain_levels([t for t, _ in seen], np.array([v for _, v in seen]), shared.drift, shared.noise, periods)
