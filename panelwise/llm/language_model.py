@@ -39,6 +39,8 @@ SIZE = 5
 END_TOKEN = b"\n"
 WORD, GRAM = 0, 1
 CHUNK = 1 << 20
+# Bytes of short texts that are scored together.
+TOGETHER = 1 << 17
 # Words with at least this share of all tokens are few enough to send to every task.
 FREQUENT_SHARE = 1 / (1 << 18)
 # About so many contexts with a follower, some 30 MB, make up one part of the trie.
@@ -226,20 +228,54 @@ def fit(counts: DataFrame) -> Trie:
     return Trie(stored(built, "language-model-trie"), parts, keys, n)
 
 
-def text_log10(text: bytes, trie: list[Level], part: int = 0, parts: int = 1) -> float:
-    """log10 probability of the places of a text that ``part`` of the trie knows; of the whole text and its end if there is one part."""
-    total, longest = 0.0, trie[0]
-    for grams in _grams(text):
+def _places_log10(grams: np.ndarray, trie: list[Level]) -> np.ndarray:
+    """log10 probability of the last byte of each gram; most are known in full, so the longest contexts are tried first."""
+    longest, out = trie[0], np.zeros(len(grams))
+    at, seen = _find(longest.grams, grams)
+    at = at[seen]
+    context = np.searchsorted(longest.contexts, grams[seen] >> 8)
+    out[seen] = np.log10(longest.n[at] / (longest.total[context] + longest.distinct[context]))
+    out[~seen] = log10(trie, grams[~seen])
+    return out
+
+
+def texts_log10(texts: list[bytes], trie: list[Level], part: int = 0, parts: int = 1) -> np.ndarray:
+    """log10 probability of the places of each text that ``part`` of the trie knows; of the whole text and its end if there is one part.
+
+    The texts are looked up together, one after the other with starts between
+    them, since most are too short to be worth a search of their own.
+    """
+    between = bytes((END, *(START,) * SIZE))
+    ends = np.cumsum([len(text) + len(between) for text in texts])
+    totals, done = np.zeros(len(texts)), 0
+    for grams in _grams(between.join(texts)):
+        own = grams & 0xFF != START
         if parts > 1:
-            grams = grams[part_of(grams, parts) == part]
-        grams = np.sort(grams)
-        at, seen = _find(longest.grams, grams)
-        if seen.any():
-            at = at[seen]
-            context = np.searchsorted(longest.contexts, grams[seen] >> 8)
-            total += float(np.log10(longest.n[at] / (longest.total[context] + longest.distinct[context])).sum(dtype=np.float64))
-        total += float(log10(trie, grams[~seen]).sum())
-    return total
+            own &= part_of(grams, parts) == part
+        places = np.flatnonzero(own)
+        places = places[np.argsort(grams[places])]
+        owners = np.searchsorted(ends, np.arange(done, done + len(grams)), side="right")[places]
+        totals += np.bincount(owners, weights=_places_log10(grams[places], trie), minlength=len(texts))
+        done += len(grams)
+    return totals
+
+
+def text_log10(text: bytes, trie: list[Level], part: int = 0, parts: int = 1) -> float:
+    """``texts_log10`` of a single text."""
+    return float(texts_log10([text], trie, part, parts)[0])
+
+
+def _together(texts: Iterator[bytes]) -> Iterator[list[bytes]]:
+    """Successive texts in lists of about ``TOGETHER`` bytes."""
+    held, size = [], 0
+    for text in texts:
+        held.append(text)
+        size += len(text)
+        if size >= TOGETHER:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
 
 
 def model_scores(rows: DataFrame, trie: Trie) -> DataFrame:
@@ -252,8 +288,8 @@ def model_scores(rows: DataFrame, trie: Trie) -> DataFrame:
         def score(batches: Iterator[pa.RecordBatch], sent=sent, part=part) -> Iterator[pa.RecordBatch]:
             own = unpacked(sent.value)
             for batch in batches:
-                sums = [text_log10(text, own, part, parts) for text in text_bytes(batch.column(1))]
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sums, pa.float64())], ["place", "score"])
+                sums = [texts_log10(texts, own, part, parts) for texts in _together(text_bytes(batch.column(1)))]
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate([np.zeros(0), *sums]))], ["place", "score"])
 
         found.append(stored(rows.select("place", "text").mapInArrow(score, f"place {place}, score double"), "language-model-part-scores"))
         sent.destroy()

@@ -125,3 +125,13 @@ def test_model_without_training_texts(spark):
     counts = lm.corpus_counts(empty)
     scored = lm.scores(spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string"), counts, lm.fit(counts)).collect()
     assert all(r.n_known == 0 and r.score < 0 and r.base_score == 0 for r in scored)
+
+
+def test_texts_scored_together_keep_their_own_scores():
+    texts = [b"", b"the cat sat", "naïve café".encode(), b"", b"the cat sat", b"x" * 3000]
+    codes = np.concatenate([part for text in texts[:3] for part in lm._grams(text)])
+    grams, n = np.unique(codes, return_counts=True)
+    trie = lm.levels(grams, n, *lm._merged(grams & 0xFFFF, n))
+    together = lm.texts_log10(texts, trie)
+    assert np.allclose(together, [lm.text_log10(text, trie) for text in texts], rtol=1e-9)
+    assert together[1] == together[4] and (together < 0).all()
