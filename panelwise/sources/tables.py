@@ -102,6 +102,12 @@ def last_step(spark: SparkSession, root: str) -> int | None:
     return next((n for n in reversed(_steps(spark, root)) if saved(spark, step_path(root, n))), None)
 
 
+def saved_since(spark: SparkSession, root: str, step: int | None) -> list[str]:
+    """The folders of all steps that have been saved whole under ``root`` after ``step``, or of all there are."""
+    later = (saved(spark, step_path(root, n)) for n in _steps(spark, root) if step is None or n > step)
+    return [folder for folder in later if folder is not None]
+
+
 def step_path(root: str, step: int) -> str:
     """Where the table stands as it was after ``step`` of a job that updates it step by step."""
     return f"{root.rstrip('/')}/step={step}"

@@ -1,10 +1,11 @@
 """Keep the study panel current while indicator deliveries stream in.
 
-Each micro-batch updates the indicator store (see ``upsert``) and then rebuilds
-only the panel rows of the (entity, period) cells the batch touched: those rows
-are computed from the new store, the second source and the entity attributes,
-and replace the earlier ones in the next step of the panel.  A replayed batch
-finds its step written, so restarts neither lose nor repeat updates.
+Each run updates the indicator store with the deliveries that have landed (see
+``upsert``) and then rebuilds only the panel rows of the (entity, period) cells
+they touched: those rows are computed from the new store, the second source and
+the entity attributes, and replace the earlier ones in the next step of the panel.
+A run stopped in between leaves these deliveries in place for the next, so
+restarts neither lose nor repeat updates.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from panelwise.operators.panel import PANEL_COLUMNS, PANEL_KEY, build_panel
 from panelwise.sources import indicators as ind
 from panelwise.sources.schemas import PANEL
 from panelwise.sources.tables import last_step, read_saved, save_step, saved, step_path
-from panelwise.streaming.upsert import run_store_stream
+from panelwise.streaming.upsert import deliveries_since, run_store_stream
 
 
 def refresh_panel_rows(
@@ -38,8 +39,10 @@ def refresh_panel_rows(
             .select("entity_code", "period")
             .distinct()
         )
-        fresh = build_panel(ind.wide_pivot(store.join(touched, PANEL_KEY, "left_semi")), entities, secondary, first_period, last_period)
         last = last_step(spark, panel_root)
+        # The first panel has all rows of the store.
+        cells = store if last is None else store.join(touched, PANEL_KEY, "left_semi")
+        fresh = build_panel(ind.wide_pivot(cells), entities, secondary, first_period, last_period)
         if last is not None:
             kept = read_saved(spark, step_path(panel_root, last), PANEL).join(touched, PANEL_KEY, "left_anti")
             fresh = kept.select(*PANEL_COLUMNS).unionByName(fresh.select(*PANEL_COLUMNS))
@@ -58,16 +61,13 @@ def run_panel_stream(
     last_period: int,
     files_per_batch: int = 1,
 ) -> DataFrame:
-    """Drain the landing folder, updating store and panel per batch; return the panel."""
+    """Drain the landing folder, update store and panel, and return the panel."""
 
-    made: list[int] = []
+    def on_merge(store: DataFrame, step: int) -> None:
+        landed = deliveries_since(spark, store_root, last_step(spark, panel_root))
+        refresh_panel_rows(spark, landed, store, step, panel_root, entities, secondary, first_period, last_period, [])
 
-    def on_batch(batch: DataFrame, store: DataFrame, batch_id: int) -> None:
-        refresh_panel_rows(
-            spark, batch, store, batch_id, panel_root, entities, secondary, first_period, last_period, made
-        )
-
-    run_store_stream(spark, landing, store_root, checkpoint, files_per_batch, on_batch)
+    run_store_stream(spark, landing, store_root, checkpoint, files_per_batch, on_merge)
     return read_latest_panel(spark, panel_root)
 
 

@@ -12,7 +12,8 @@ from panelwise.sources.raw import RawTables
 from panelwise.sources.releases import apply_releases, merge_landed_releases
 from panelwise.sources.schemas import INDICATOR_RAW
 from panelwise.sources.tables import last_step, list_subfolders, read_saved, save_table, table_complete
-from panelwise.streaming.upsert import merge_batch, read_latest
+from panelwise.streaming import upsert
+from panelwise.streaming.upsert import merge_batch, read_latest, run_store_stream
 
 T0 = dt.datetime(2020, 1, 1)
 
@@ -137,3 +138,19 @@ def test_an_export_replaces_the_one_before(spark, scratch):
     assert rows_of(read_csv(spark, path, rows.schema)) == [(" b ,", None)]
     whole = [name for name in list_subfolders(spark, path) if table_complete(spark, f"{path}/{name}")]
     assert len(whole) == 1
+
+
+def test_a_stream_writes_its_store_once_a_run(spark, scratch, monkeypatch):
+    store, arguments = f"{scratch}/store", (f"{scratch}/indicator_raw.parquet", f"{scratch}/store", f"{scratch}/checkpoint")
+    for hour in range(3):
+        raw = land(spark, scratch, [("AAA", float(hour), 1, hour), (f"B{hour}", 1.0, 1, hour)])
+    with monkeypatch.context() as stopped:
+        stopped.setattr(upsert, "merge_batch", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            run_store_stream(spark, *arguments)
+    raw = land(spark, scratch, [("AAA", 9.0, 1, 9)])
+    merges, merge = [], merge_batch
+    monkeypatch.setattr(upsert, "merge_batch", lambda *a: merges.append(a[2]) or merge(*a))
+    for _ in range(2):
+        assert rows_of(run_store_stream(spark, *arguments)) == rows_of(ind.current_values(raw.indicator_raw))
+    assert merges == [3] and last_step(spark, store) == 3
