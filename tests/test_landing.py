@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelwise.sources import indicators as ind
+from panelwise.sources import releases
 from panelwise.sources.current_store import current_store, landed_since
 from panelwise.sources.csv_io import read_csv, write_csv
 from panelwise.sources.raw import RawTables
@@ -154,3 +155,23 @@ def test_a_stream_writes_its_store_once_a_run(spark, scratch, monkeypatch):
     for _ in range(2):
         assert rows_of(run_store_stream(spark, *arguments)) == rows_of(ind.current_values(raw.indicator_raw))
     assert merges == [3] and last_step(spark, store) == 3
+
+
+def test_releases_are_merged_into_the_store_once_a_run(spark, scratch, monkeypatch):
+    log, store = spark.createDataFrame([(r,) for r in range(1, 5)], "release_id long"), f"{scratch}/store"
+    raw = land(spark, scratch, [("AAA", float(r), r, r) for r in range(1, 5)] + [("BBB", 1.0, 2, 2)]).indicator_raw
+    save, written = save_table, []
+
+    def stops_at_the_third(df, path, *rest):
+        if path.endswith("step=3"):
+            raise InterruptedError
+        save(df, path, *rest)
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(releases, "save_table", stops_at_the_third)
+        with pytest.raises(InterruptedError):
+            apply_releases(spark, raw, log, store)
+    monkeypatch.setattr(releases, "save_table", lambda df, path, *rest: written.append(path.removeprefix(store)) or save(df, path, *rest))
+    assert rows_of(apply_releases(spark, raw.where("release_id <> 2"), log, store)) == rows_of(ind.current_values(raw).drop("n_deliveries"))
+    # What the stopped run had applied is taken up, then the other two releases together.
+    assert written == ["/step=2", "/_staging/step=3", "/_staging/step=4", "/step=4"]
