@@ -59,12 +59,14 @@ def bracketed_counts(vals: DataFrame, probs: Sequence[float], by: Sequence[str])
 
     ``_at`` orders the counts ``_w`` and tells which are of several values;
     ``_low`` and ``_high`` are the ends of those, ``_n`` the size of the group.
+    The sketches, one row per group, are sent to the values, so that these stay
+    where they are and no task gets all values of a group.
     """
     # The sketch is off by n / SKETCH places at most.  A quantile may also need the value next to its bracket.
     edges = [min(1.0, max(0.0, p + side * 3 / SKETCH)) for p in probs for side in (-1, 1)]
     sketch = vals.groupBy(*by).agg(F.count("*").alias("_n"), F.percentile_approx("_v", edges, SKETCH).alias("_edges"))
     if by:
-        bracketed = vals.alias("_r").join(sketch.alias("_s"), [F.col(f"_r.{c}").eqNullSafe(F.col(f"_s.{c}")) for c in by])
+        bracketed = vals.alias("_r").join(F.broadcast(sketch).alias("_s"), [F.col(f"_r.{c}").eqNullSafe(F.col(f"_s.{c}")) for c in by])
         bracketed = bracketed.select(*[F.col(f"_r.{c}") for c in by], "_v", "_n", "_edges")
     else:
         whole = one_row_values(sketch)

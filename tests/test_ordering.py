@@ -78,3 +78,14 @@ def test_a_large_group_is_narrowed_to_its_brackets(spark):
     assert bracketed_counts(df.withColumnRenamed("v", "_v"), list(probs.values()), []).count() < 0.005 * len(vals)
     r = exact_quantiles(df, "v", probs).first()
     assert np.allclose([r[k] for k in probs], np.quantile(vals, list(probs.values())), rtol=1e-12)
+
+
+def test_values_are_not_moved_to_a_task_for_each_group(spark):
+    values = spark.range(100).selectExpr("id % 3 as g", "double(id) as _v")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = bracketed_counts(values, [0.5], ["g"])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
