@@ -13,7 +13,7 @@ from panelwise.sources.raw import RawTables
 from panelwise.sources.releases import apply_releases, merge_landed_releases
 from panelwise.sources.schemas import INDICATOR_RAW
 from panelwise.sources.tables import last_step, list_subfolders, read_saved, save_table, table_complete
-from panelwise.streaming import upsert
+from panelwise.streaming import panel_refresh, upsert
 from panelwise.streaming.upsert import merge_batch, read_latest, run_store_stream
 
 T0 = dt.datetime(2020, 1, 1)
@@ -175,3 +175,28 @@ def test_releases_are_merged_into_the_store_once_a_run(spark, scratch, monkeypat
     assert rows_of(apply_releases(spark, raw.where("release_id <> 2"), log, store)) == rows_of(ind.current_values(raw).drop("n_deliveries"))
     # What the stopped run had applied is taken up, then the other two releases together.
     assert written == ["/step=2", "/_staging/step=3", "/_staging/step=4", "/step=4"]
+
+
+def test_a_stream_refreshes_its_panel_once_a_run(spark, scratch, monkeypatch):
+    entities = spark.createDataFrame([(e, e, "R", "I") for e in ("AAA", "BBB")], "entity_code string, entity_name string, region string, income_level string")
+    industry = spark.createDataFrame([], "entity_code string, period int, ind_pc double, ind_pc_idx double")
+    steps, save = [], panel_refresh.save_step
+    monkeypatch.setattr(panel_refresh, "save_step", lambda df, root, step, *rest: steps.append(step) or save(df, root, step, *rest))
+
+    def deliver(number, *rows):
+        gdp = land(spark, f"{scratch}/{number}", rows).indicator_raw.withColumn("indicator_code", F.lit("EC.GDP.PCK"))
+        gdp.coalesce(1).write.mode("append").parquet(f"{scratch}/gdp")
+
+    def panel():
+        out = panel_refresh.run_panel_stream(spark, f"{scratch}/gdp", f"{scratch}/store", f"{scratch}/panel", f"{scratch}/checkpoint", entities, industry, 1970, 2023)
+        return {r.entity_code: r.gdp_pc for r in out.collect()}
+
+    deliver(0, ("AAA", 1.0, 1, 0))
+    deliver(1, ("BBB", 2.0, 1, 0))
+    assert panel() == {"AAA": 1.0, "BBB": 2.0} and steps == [1]
+    deliver(2, ("AAA", 5.0, 2, 1))
+    with monkeypatch.context() as stopped:
+        stopped.setattr(panel_refresh, "refresh_panel_rows", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            panel()
+    assert panel() == {"AAA": 5.0, "BBB": 2.0} and steps == [1, 2]
