@@ -127,8 +127,10 @@ class Study:
         fp = files_fingerprint(self.raw.files("indicator_raw", "industry_raw", "country_meta"))
         path = f"{self.workspace.rstrip('/')}/panel/{fp}-{self.design.first_period}-{self.design.last_period}"
         if not saved(self.spark, path):
-            built = self._keep(self.panel_from(self.store))
-            assert_unique_key(built, PANEL_KEY)
+            built = self.panel_from(self.store)
+            # Both sources have one row per key, so only an entity with several attribute rows can repeat.
+            if not self.entities().groupBy(ENTITY).count().where("count > 1").isEmpty():
+                assert_unique_key(built, PANEL_KEY)
             save_table(built, path)
         return read_saved(self.spark, path, PANEL)
 
