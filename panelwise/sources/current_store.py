@@ -40,9 +40,7 @@ def current_store(raw: RawTables, root: str, withdraw: Collection[int] = ()) ->
 
     The list of merged files is written last and names the version of the
     values it belongs to and the withdrawn releases; a run stopped before that
-    leaves the store as it was and is repeated by the next.  The values are
-    partitioned by indicator code, so that readers of a few indicators skip the
-    other folders.
+    leaves the store as it was and is repeated by the next.
     """
     spark, values, files = raw.spark, f"{root}/values", f"{root}/files"
     # A listing is fixed when it is opened: files that land from here on wait for the next run.
@@ -64,7 +62,7 @@ def current_store(raw: RawTables, root: str, withdraw: Collection[int] = ()) ->
         store = ind.current_values(ind.without_releases(rows, withdrawn))
     else:
         store = ind.merge_into_store(store, ind.deliveries(ind.without_releases(rows, withdrawn)), "n_deliveries")
-    save_table(store.hint("rebalance", "indicator_code"), values, ["indicator_code"])
+    save_table(store, values)
     merged = now.withColumn("version", F.lit(saved(spark, values)))
     save_table(merged.withColumn("withdrawn", F.array(*map(F.lit, sorted(withdrawn))).cast("array<bigint>")), files)
     return read_saved(spark, values, STORE).select(*STORE.fieldNames())

@@ -73,6 +73,17 @@ def deliveries(indicator_raw: DataFrame) -> DataFrame:
     )
 
 
+def gathered(rows: DataFrame) -> DataFrame:
+    """``rows`` with those of an entity and period, whatever their indicator, in one place.
+
+    Most cells are delivered once or twice, so combining rows before they are
+    sent saves little and costs a sort of all rows read by a task, however many
+    these are.  Sent as they are, they are sorted once, in parts that Spark
+    sizes.  Later steps by cell, or by entity and period, need no further shuffle.
+    """
+    return rows.repartition("entity_code", "period")
+
+
 def reduce_to_current(rows: DataFrame, count_col: str | None = "n_deliveries") -> DataFrame:
     """Reduce delivery rows to one current row per cell.
 
@@ -80,17 +91,15 @@ def reduce_to_current(rows: DataFrame, count_col: str | None = "n_deliveries") -
     itself a store, a ``count_col`` column whose values are summed; rows
     without it count one each.
 
-    Spark combines rows map-side before the shuffle (a partial sort-based
-    aggregation, since the winner is a struct maximum), so even a delivery
-    repeated millions of times leaves each map task as one row per cell and no
-    reducer receives a hot cell's copies.
+    The result is ordered by indicator within each part, so that readers of a
+    few indicators skip most of a stored copy.
     """
     has_count = count_col is not None and count_col in rows.columns
     aggs = [F.max(_winner_struct(F.col("value"))).alias("_w")]
     if count_col is not None:
         n = F.sum(count_col) if has_count else F.count(F.lit(1))
         aggs.append(n.cast("long").alias(count_col))
-    out = rows.groupBy(*CELL_KEY).agg(*aggs)
+    out = gathered(rows).groupBy("indicator_code", "entity_code", "period").agg(*aggs)
     cols = [
         *CELL_KEY,
         F.col("_w.value").alias("value"),
@@ -132,6 +141,12 @@ def figures_of_release(before: DataFrame, after: DataFrame, release: int) -> Dat
     return old.join(new, CELL_KEY, "left").withColumn("removed", F.col("new_release_id").isNull())
 
 
+def release_figures(indicator_raw: DataFrame) -> DataFrame:
+    """The winning delivery ``_w`` of every cell and release."""
+    rows = gathered(deliveries(indicator_raw))
+    return rows.groupBy(*CELL_KEY, "release_id").agg(F.max(_winner_struct(F.col("value"))).alias("_w"))
+
+
 def values_at_releases(indicator_raw: DataFrame, release_log: DataFrame) -> DataFrame:
     """The current store as it stood at every release of the log, in column ``as_of``.
 
@@ -139,7 +154,7 @@ def values_at_releases(indicator_raw: DataFrame, release_log: DataFrame) -> Data
     Each of them holds until the next such release, so it is repeated for the
     logged releases of that span only, and no release needs a pass of its own.
     """
-    figures = deliveries(indicator_raw).groupBy(*CELL_KEY, "release_id").agg(F.max(_winner_struct(F.col("value"))).alias("_w"))
+    figures = release_figures(indicator_raw)
     following = F.lead("release_id").over(Window.partitionBy(*CELL_KEY).orderBy("release_id"))
     logged = one_row_values(release_log.agg(F.collect_set("release_id").alias("ids")))["ids"]
     spans = figures.withColumn("_until", following).withColumn("_logged", logged)
@@ -210,14 +225,11 @@ def revision_history(indicator_raw: DataFrame) -> DataFrame:
     """How each cell was revised: releases, first and current figure.
 
     The rows are reduced in two steps: first to the winner of each (cell,
-    release), combined map-side before the shuffle, then per cell over at
-    most one row per release.  The first figure is the winner of the lowest
-    release, the current figure the winner of the highest.  Counting
-    releases needs no set of release ids, and even a cell delivered millions
-    of times reaches its reducer as one row per release and map task.
+    release), then per cell over at most one row per release.  The first
+    figure is the winner of the lowest release, the current figure the winner
+    of the highest.  Counting releases needs no set of release ids.
     """
-    rows = deliveries(indicator_raw)
-    per_release = rows.groupBy(*CELL_KEY, "release_id").agg(F.max(_winner_struct(F.col("value"))).alias("_w"))
+    per_release = release_figures(indicator_raw)
     agg = per_release.groupBy(*CELL_KEY).agg(
         F.count(F.lit(1)).cast("long").alias("n_releases"),
         F.min("release_id").alias("first_release"),
@@ -286,14 +298,9 @@ def release_cell_changes(indicator_raw: DataFrame) -> DataFrame:
 
     Within a release the winner rule picks the release's figure; the figure
     before is that of the latest earlier release delivering the cell, i.e.
-    the cell's current value just before the release.  The per-release
-    reduction is combined map-side before its shuffle, so even a cell
-    delivered millions of times leaves each map task as one row per
-    release; the ordered window over a cell's releases then shuffles only
-    those reduced rows, at most one per release and cell.
+    the cell's current value just before the release.
     """
-    rows = deliveries(indicator_raw)
-    per = rows.groupBy(*CELL_KEY, "release_id").agg(F.max(_winner_struct(F.col("value"))).alias("_w"))
+    per = release_figures(indicator_raw)
     w = Window.partitionBy(*CELL_KEY).orderBy("release_id")
     value = F.col("_w.value")
     prev = F.lag(value).over(w)

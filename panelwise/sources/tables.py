@@ -73,7 +73,7 @@ def new_version(spark: SparkSession, path: str) -> str:
     return f"{path.rstrip('/')}/n={max(_versions(spark, path), default=0) + 1}"
 
 
-def save_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+def save_table(df: DataFrame, path: str) -> None:
     """Write ``df`` as the new version of the table at ``path``.
 
     Every version has a folder of its own and counts once it is complete, so a
@@ -81,8 +81,7 @@ def save_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     read earlier stay readable.  Superseded versions are left to the retention
     rules of the shared folder.
     """
-    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
-    writer.parquet(new_version(df.sparkSession, path))
+    df.write.parquet(new_version(df.sparkSession, path))
 
 
 def read_saved(spark: SparkSession, path: str, schema=None) -> DataFrame:

@@ -5,6 +5,7 @@ import pytest
 
 from compare import data_dir
 from panelwise.plans.study import Study
+from panelwise.sources import indicators as ind
 
 
 def _plan(df) -> str:
@@ -57,3 +58,12 @@ def test_values_are_not_shuffled_on_few_keys(spark, study, name):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     merges = [line for line in plan.splitlines() if "SortMergeJoin" in line]
     assert not [m for m in merges if "LeftOuter" not in m and m.split("SortMergeJoin")[1].startswith((" [variable", " [region", " [period"))]
+
+
+def test_deliveries_are_sorted_once_after_one_shuffle(study):
+    """Nothing is sorted where deliveries are read, and what builds on the current values shuffles them no more."""
+    raw = study.raw.indicator_raw
+    for df in (ind.current_values(raw), ind.wide_pivot(ind.current_values(raw)), ind.revision_history(raw)):
+        before, shuffle, after = _plan(df).partition("Exchange hashpartitioning(")
+        assert shuffle and "Exchange" not in after
+        assert "Sort" in before and "Sort" not in after
