@@ -67,3 +67,9 @@ def test_deliveries_are_sorted_once_after_one_shuffle(study):
         before, shuffle, after = _plan(df).partition("Exchange hashpartitioning(")
         assert shuffle and "Exchange" not in after
         assert "Sort" in before and "Sort" not in after
+
+
+def test_figures_repeated_for_every_release_are_not_shuffled(study):
+    states = ind.values_at_releases(study.raw.indicator_raw, study.raw.release_log)
+    plan = _plan(ind.wide_pivot(states, by=["as_of"])).split("Subqueries")[0]
+    assert plan.count("Exchange hashpartitioning(") == 1
