@@ -5,18 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelwise.sources.indicators import gathered
+
 
 def clean_industry(industry_raw: DataFrame, first_period: int, last_period: int) -> DataFrame:
     """One row per (entity, year) inside the window, renamed to panel names.
 
     Rows that share (geocode, anio) are copies, so any aggregate of a copy
-    group returns the copy's values; ``max`` keeps the reduction a hash
-    aggregation with a map-side partial step.
+    group returns the copy's values.  Few rows have copies, so they are sent
+    as they are: combining them where they are read would keep every row of a
+    file in memory and spill once files are large.
     """
-    rows = industry_raw.where(F.col("anio").between(first_period, last_period))
-    return rows.groupBy(
-        F.col("geocode").alias("entity_code"), F.col("anio").alias("period")
-    ).agg(
+    rows = industry_raw.where(F.col("anio").between(first_period, last_period)).select(
+        F.col("geocode").alias("entity_code"), F.col("anio").alias("period"), "gdp_indust_pc", "gdp_indust_pc_idx"
+    )
+    return gathered(rows).groupBy("entity_code", "period").agg(
         F.max("gdp_indust_pc").alias("ind_pc"),
         F.max("gdp_indust_pc_idx").alias("ind_pc_idx"),
     )

@@ -73,3 +73,10 @@ def test_figures_repeated_for_every_release_are_not_shuffled(study):
     states = ind.values_at_releases(study.raw.indicator_raw, study.raw.release_log)
     plan = _plan(ind.wide_pivot(states, by=["as_of"])).split("Subqueries")[0]
     assert plan.count("Exchange hashpartitioning(") == 1
+
+
+def test_industry_rows_are_not_held_where_they_are_read(study):
+    """Copies of the second source are combined after its only shuffle, not for each file."""
+    combined, shuffle, read = _plan(study.industry()).partition("Exchange hashpartitioning(")
+    assert shuffle and "HashAggregate" in combined
+    assert "Aggregate" not in read and "Exchange" not in read
